@@ -122,41 +122,48 @@ def forest_from_nodes(nodes: DataFrame, model_id: int | None = None) -> VotingFo
     return build_model(FOREST, [], rows)
 
 
+def score_models_wide(
+    df: DataFrame,
+    entries: list[tuple[int, _FeatureModel]],
+    keep: list[str],
+    round_linear: bool = False,
+) -> tuple[DataFrame, dict[int, str]]:
+    """Score every row with every model in one pass, one prediction column per model.
+
+    Linear and class-score models are SQL expressions; forests are Arrow
+    batch functions, evaluated together in one Python pass. No shuffle is
+    involved. With ``round_linear`` linear outputs become classes (half to
+    even). Returns the frame and model_id -> prediction column name.
+    """
+    from cellarml.functions.columns import round_half_even
+
+    staged = df.select(*keep, *FEATURES)
+    preds, names_out = [], {}
+    for model_id, model in entries:
+        p = model.prediction_expr()
+        if round_linear and isinstance(model, TermsLinearModel):
+            p = round_half_even(p)
+        names_out[model_id] = f"__p{model_id}"
+        preds.append(p.cast("double").alias(names_out[model_id]))
+    return staged.select(*keep, *preds), names_out
+
+
 def score_models(
     df: DataFrame,
     entries: list[tuple[int, _FeatureModel]],
     keep: list[str],
     round_linear: bool = False,
 ) -> DataFrame:
-    """Score every row with every model in one pass: one output row per (row, model).
+    """Score every row with every model: one output row per (row, model).
 
-    Trees are evaluated once per row in a first projection; votes, class
-    scores and linear outputs are formed in the second, and the per-model
-    predictions are unpivoted with ``explode``. No shuffle is involved.
-    With ``round_linear`` linear outputs become classes (half to even).
+    The per-model prediction columns of ``score_models_wide`` are unpivoted
+    with ``explode``; still one scan and no shuffle.
     """
-    tree_cols: list[Column] = []
-    plan = []
-    for model_id, model in entries:
-        if isinstance(model, VotingForestModel):
-            names = [f"__m{model_id}_t{i}" for i in range(len(model.trees()))]
-            tree_cols += [e.alias(n) for e, n in zip(model.tree_exprs(), names)]
-            plan.append((model_id, model, names))
-        else:
-            plan.append((model_id, model, None))
-    staged = df.select(*keep, *FEATURES, *tree_cols)
-    preds = []
-    for model_id, model, names in plan:
-        if names is not None:
-            p = scoring.majority_class(model.vote_sql([scoring.ident(n) for n in names]))
-        else:
-            p = model.prediction_expr()
-            if round_linear and isinstance(model, TermsLinearModel):
-                from cellarml.functions.columns import round_half_even
-
-                p = round_half_even(p)
-        preds.append(F.struct(F.lit(model_id).cast("bigint").alias("model_id"), p.cast("double").alias("prediction")))
-    return staged.select(*keep, F.explode(F.array(*preds)).alias("__p")).select(*keep, "__p.model_id", "__p.prediction")
+    wide, names = score_models_wide(df, entries, keep, round_linear)
+    items = [
+        F.struct(F.lit(mid).cast("bigint").alias("model_id"), F.col(col).alias("prediction")) for mid, col in names.items()
+    ]
+    return wide.select(*keep, F.explode(F.array(*items)).alias("__p")).select(*keep, "__p.model_id", "__p.prediction")
 
 
 def catalog_entries(catalog: list[CatalogModel]) -> list[tuple[int, _FeatureModel]]:

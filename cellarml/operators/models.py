@@ -124,33 +124,26 @@ class VotingForestModel(_FeatureModel):
             )
         return [by_tree[k] for k in sorted(by_tree)]
 
-    def tree_exprs(self) -> list[Column]:
-        feats = self.getOrDefault(self.featureCols)
-        return [scoring.tree_class(t, feats) for t in self.trees()]
-
-    def vote_sql(self, tree_refs: list[str] | None = None) -> dict[float, str]:
-        """Votes per class as SQL over the given tree columns (or inline trees)."""
-        trees = self.trees()
-        if tree_refs is None:
-            feats = self.getOrDefault(self.featureCols)
-            tree_refs = ["(" + scoring.tree_sql(t, feats) + ")" for t in trees]
-        return scoring.vote_sql(trees, tree_refs)
+    def node_arrays(self):
+        from cellarml.operators.forest_udf import NodeArrays
+
+        return NodeArrays(self.trees())
 
     def prediction_expr(self) -> Column:
-        return scoring.majority_class(self.vote_sql())
+        from cellarml.operators.forest_udf import prediction_column
+
+        return prediction_column(self.node_arrays(), self.getOrDefault(self.featureCols))
+
+    def votes_expr(self) -> tuple[list[float], Column]:
+        """(classes, array<int> of votes per class) for each row."""
+        from cellarml.operators.forest_udf import votes_column
+
+        arrays = self.node_arrays()
+        return [float(c) for c in arrays.classes], votes_column(arrays, self.getOrDefault(self.featureCols))
 
     def num_trees(self) -> int:
         return len({int(n[0]) for n in self.getOrDefault(self.nodes)})
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        # Trees first, votes after: each tree is walked once per row.
-        k = len(self.trees())
-        names = [f"__tree_{i}" for i in range(k)]
-        with_trees = dataset.select("*", *[e.alias(n) for e, n in zip(self.tree_exprs(), names)])
-        votes = self.vote_sql([scoring.ident(n) for n in names])
-        out = with_trees.withColumn(self.getOrDefault(self.predictionCol), scoring.majority_class(votes))
-        return out.drop(*names)
-
 
 _CLASS_FAMILY = {
     "TermsLinearModel": LINEAR,

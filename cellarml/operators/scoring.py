@@ -1,12 +1,12 @@
 """Prediction expressions for the four model families.
 
 A model's parameters are small and bounded by its shape (11 weights per
-class, at most a few thousand tree nodes), never by the data, so they are
-turned into ordinary Spark SQL expressions: literals times columns for
-linear and class-score models, nested ``CASE WHEN`` for trees. Scoring then
-runs inside whole-stage generated code with no Python worker and no
-shuffle. Expressions are built as SQL text and parsed once per model, so a
-60-tree forest costs one call into the JVM, not thousands.
+class), never by the data, so they are turned into ordinary Spark SQL
+expressions: literals times columns for
+linear and class-score models. Scoring then runs inside whole-stage
+generated code with no Python worker and no shuffle. Expressions are built
+as SQL text and parsed once per model. Forests are scored in Arrow batches
+(see ``forest_udf``).
 """
 
 from __future__ import annotations
@@ -85,43 +85,3 @@ def argmax_label(
 
 
 Tree = dict  # node_id -> (feature, threshold, left_id, right_id, prediction); feature None at leaves
-
-
-def tree_sql(tree: Tree, features: Sequence[str] = FEATURES, node_id: int = 0) -> str:
-    """The class a tree votes for: walk from the root, left when value <= threshold."""
-    feature, threshold, left, right, prediction = tree[node_id]
-    if feature is None:
-        return num(prediction)
-    x = f"CAST({ident(features[feature])} AS DOUBLE)"
-    return (
-        f"CASE WHEN {x} <= {num(threshold)} THEN {tree_sql(tree, features, left)} "
-        f"ELSE {tree_sql(tree, features, right)} END"
-    )
-
-
-def tree_class(tree: Tree, features: Sequence[str] = FEATURES) -> Column:
-    return F.expr(tree_sql(tree, features))
-
-
-def leaf_classes(tree: Tree) -> set[float]:
-    return {float(n[4]) for n in tree.values() if n[0] is None}
-
-
-def vote_sql(trees: Sequence[Tree], tree_refs: Sequence[str]) -> dict[float, str]:
-    """Votes per class as SQL; a tree only adds to the classes its leaves can give."""
-    terms: dict[float, list[str]] = {}
-    for tree, ref in zip(trees, tree_refs):
-        for c in sorted(leaf_classes(tree)):
-            terms.setdefault(c, []).append(f"CAST({ref} = {num(c)} AS INT)")
-    return {c: "(" + " + ".join(t) + ")" for c, t in sorted(terms.items())}
-
-
-def majority_sql(counts: dict[float, str]) -> str:
-    """Class with the most votes, ties to the lowest class."""
-    items = [f"named_struct('votes', {v}, 'neg_class', {num(-c)})" for c, v in counts.items()]
-    best = items[0] if len(items) == 1 else f"greatest({', '.join(items)})"
-    return f"(0.0D - ({best}).neg_class)"
-
-
-def majority_class(counts: dict[float, str]) -> Column:
-    return F.expr(majority_sql(counts))

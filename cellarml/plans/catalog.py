@@ -9,7 +9,6 @@ from cellarml import workspace
 from cellarml.functions import metrics
 from cellarml.functions.columns import is_finite, round_half_even
 from cellarml.operators import catalog as cat
-from cellarml.operators import scoring
 from cellarml.operators.forest_shape import forest_health, tree_shapes
 from cellarml.operators.models import VotingForestModel
 from cellarml.operators.samples import scorable_samples, valid_samples
@@ -65,26 +64,31 @@ def forest_predict(spark: SparkSession, base: str) -> DataFrame:
     return _score(spark, base, [FOREST]).select("model_id", "sample_id", "prediction")
 
 
-def _forest_vote_rows(spark: SparkSession, base: str) -> tuple[DataFrame, list[tuple[int, VotingForestModel, list[str]]]]:
+def _forest_votes(spark: SparkSession, base: str) -> DataFrame:
+    """(sample_id, model_id, classes, votes array, number of trees) per forest and sample."""
     forests = [(c.model_id, c.model) for c in load_catalog(spark, base, [FOREST]) if c.model is not None]
     samples = _scorable(spark, base)
-    tree_cols, plan = [], []
+    items = []
     for model_id, model in forests:
-        names = [f"__m{model_id}_t{i}" for i in range(len(model.trees()))]
-        tree_cols += [e.alias(n) for e, n in zip(model.tree_exprs(), names)]
-        plan.append((model_id, model, names))
-    return samples.select("sample_id", *tree_cols), plan
+        classes, votes = model.votes_expr()
+        items.append(
+            F.struct(
+                F.lit(model_id).cast("bigint").alias("model_id"),
+                F.array(*[F.lit(c) for c in classes]).alias("classes"),
+                votes.alias("votes"),
+                F.lit(model.num_trees()).alias("n_trees"),
+            )
+        )
+    return samples.select("sample_id", F.explode(F.array(*items)).alias("v")).select("sample_id", "v.*")
 
 
 def forest_votes(spark: SparkSession, base: str) -> DataFrame:
     """Votes per model, sample and class that received at least one vote."""
-    staged, plan = _forest_vote_rows(spark, base)
-    items = []
-    for model_id, model, names in plan:
-        for c, v in model.vote_sql([scoring.ident(n) for n in names]).items():
-            items.append(F.struct(F.lit(model_id).cast("bigint").alias("model_id"), F.lit(c).alias("class"), F.expr(v).alias("votes")))
-    out = staged.select("sample_id", F.explode(F.array(*items)).alias("v")).select("v.model_id", "sample_id", "v.class", "v.votes")
-    return out.filter(F.col("votes") > 0).select("model_id", "sample_id", "class", F.col("votes").cast("int"))
+    v = _forest_votes(spark, base)
+    out = v.select("model_id", "sample_id", "classes", F.posexplode("votes").alias("pos", "votes"))
+    return out.filter(F.col("votes") > 0).select(
+        "model_id", "sample_id", F.element_at("classes", F.col("pos") + 1).alias("class"), F.col("votes").cast("int")
+    )
 
 
 def forest_soft_vote_predict(spark: SparkSession, base: str) -> DataFrame:
@@ -95,21 +99,24 @@ def forest_soft_vote_predict(spark: SparkSession, base: str) -> DataFrame:
     10-class probability vector is returned beside the prediction; ties go
     to the lowest class, as in Spark's built-in forest scorer.
     """
-    staged, plan = _forest_vote_rows(spark, base)
-    items = []
-    for model_id, model, names in plan:
-        votes = model.vote_sql([scoring.ident(n) for n in names])
-        k = float(len(names))
-        probs = [F.expr(f"{votes[float(c)]} / {k!r}D") if float(c) in votes else F.lit(0.0) for c in range(10)]
-        items.append(
-            F.struct(
-                F.lit(model_id).cast("bigint").alias("model_id"),
-                scoring.majority_class(votes).alias("prediction"),
-                F.array(*[p.cast("double") for p in probs]).alias("probability"),
+    v = _forest_votes(spark, base)
+    probability = F.transform(
+        F.sequence(F.lit(0), F.lit(9)),
+        lambda k: F.coalesce(
+            F.aggregate(
+                F.arrays_zip("classes", "votes"),
+                F.lit(0),
+                lambda acc, cv: acc + F.when(cv["classes"] == k.cast("double"), cv["votes"]).otherwise(0),
             )
-        )
-    return staged.select("sample_id", F.explode(F.array(*items)).alias("p")).select(
-        "p.model_id", "sample_id", "p.prediction", "p.probability"
+            / F.col("n_trees"),
+            F.lit(0.0),
+        ),
+    )
+    best = F.array_max(
+        F.transform(F.arrays_zip("votes", "classes"), lambda vc: F.struct(vc["votes"].alias("v"), (-vc["classes"]).alias("nc")))
+    )
+    return v.select(
+        "model_id", "sample_id", (F.lit(0.0) - best["nc"]).alias("prediction"), probability.alias("probability")
     )
 
 
