@@ -17,6 +17,8 @@ PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 PLAIN_INTEGER = r"^-?[0-9]+$"
 # White space a line or field may carry at either end (carriage returns included).
 EDGE_SPACE = r"^\s+|\s+$"
+# A whole field in double quotes (capturing the inside), or edge white space.
+QUOTED_OR_EDGE_SPACE = r'^\s*"(.*)"\s*$|^\s+|\s+$'
 
 
 def col(c: str | Column) -> Column:
@@ -54,10 +56,12 @@ def trim_space(c: str | Column) -> Column:
 
 
 def clean_field(c: str | Column) -> Column:
-    """Trim a text field and strip one pair of surrounding double quotes."""
-    t = trim_space(c)
-    quoted = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
-    return F.when(quoted, t.substr(F.lit(2), F.length(t) - 2)).otherwise(t)
+    """Trim a text field and strip one pair of surrounding double quotes.
+
+    One regular expression does both: a field that is quoted after trimming
+    is replaced by its inside; otherwise only the edge white space goes.
+    """
+    return F.regexp_replace(col(c), QUOTED_OR_EDGE_SPACE, "$1")
 
 
 def is_plain_decimal(c: str | Column) -> Column:

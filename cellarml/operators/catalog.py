@@ -137,10 +137,17 @@ def score_models_wide(
     """
     from cellarml.functions.columns import round_half_even
 
-    staged = df.select(*keep, *FEATURES)
+    # Class scores first, as arrays, so each generated method stays small.
+    score_cols = {mid: f"__s{mid}" for mid, m in entries if isinstance(m, ClassScoreModel)}
+    staged = df.select(
+        *keep, *FEATURES, *[m.scores_expr().alias(score_cols[mid]) for mid, m in entries if mid in score_cols]
+    )
     preds, names_out = [], {}
     for model_id, model in entries:
-        p = model.prediction_expr()
+        if model_id in score_cols:
+            p = model.pick_expr(score_cols[model_id])
+        else:
+            p = model.prediction_expr()
         if round_linear and isinstance(model, TermsLinearModel):
             p = round_half_even(p)
         names_out[model_id] = f"__p{model_id}"

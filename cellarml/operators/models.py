@@ -86,6 +86,25 @@ class ClassScoreModel(_FeatureModel):
                 coefficientMatrix=[[float(w) for w in coefficient_matrix[i]] for i in order],
             )
 
+    def scores_expr(self) -> Column:
+        """array of class scores, in ascending label order."""
+        return F.expr(
+            scoring.class_scores_sql(
+                self.getOrDefault(self.intercepts), self.getOrDefault(self.coefficientMatrix), self.getOrDefault(self.featureCols)
+            )
+        )
+
+    def pick_expr(self, scores_col: str) -> Column:
+        """Prediction from a column holding ``scores_expr()``."""
+        return F.expr(
+            scoring.pick_label_sql(
+                self.getOrDefault(self.labels),
+                scoring.ident(scores_col),
+                self.getOrDefault(self.featureCols),
+                nonnegative=self.getOrDefault(self.family) == NAIVE_BAYES,
+            )
+        )
+
     def prediction_expr(self) -> Column:
         return scoring.argmax_label(
             self.getOrDefault(self.labels),
@@ -95,6 +114,11 @@ class ClassScoreModel(_FeatureModel):
             nonnegative=self.getOrDefault(self.family) == NAIVE_BAYES,
         )
 
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        name = "__class_scores"
+        out = dataset.withColumn(name, self.scores_expr())
+        return out.withColumn(self.getOrDefault(self.predictionCol), self.pick_expr(name)).drop(name)
+
 
 class VotingForestModel(_FeatureModel):
     nodes = Param(

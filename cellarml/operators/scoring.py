@@ -48,21 +48,23 @@ def linear_score(intercept: float, coefficients: Sequence[float], features: Sequ
     return F.expr(linear_sql(intercept, coefficients, features))
 
 
-def argmax_label_sql(
-    labels: Sequence[float],
-    intercepts: Sequence[float],
-    coefficients: Sequence[Sequence[float]],
-    features: Sequence[str] = FEATURES,
-    nonnegative: bool = False,
+def class_scores_sql(
+    intercepts: Sequence[float], coefficients: Sequence[Sequence[float]], features: Sequence[str] = FEATURES
 ) -> str:
-    if not labels:
+    """array(score of class 1, ..., score of class k), classes in label order."""
+    if not intercepts:
         raise ValueError("a class-score model needs at least one class")
-    scores = [
-        f"named_struct('score', {linear_sql(b, w, features)}, 'neg_label', {num(-float(c))})"
-        for c, b, w in zip(labels, intercepts, coefficients)
-    ]
-    best = scores[0] if len(scores) == 1 else f"greatest({', '.join(scores)})"
-    pred = f"(0.0D - ({best}).neg_label)"
+    return "array(" + ", ".join(linear_sql(b, w, features) for b, w in zip(intercepts, coefficients)) + ")"
+
+
+def pick_label_sql(labels: Sequence[float], scores: str, features: Sequence[str] = FEATURES, nonnegative: bool = False) -> str:
+    """Label of the largest score; labels ascend, so the first maximum is the lowest label.
+
+    With ``nonnegative`` (multinomial Naive Bayes) a row with a negative
+    feature has no prediction.
+    """
+    label_array = "array(" + ", ".join(num(c) for c in labels) + ")"
+    pred = f"element_at({label_array}, CAST(array_position({scores}, array_max({scores})) AS INT))"
     if nonnegative:
         ok = " AND ".join(f"{ident(f)} >= 0" for f in features)
         pred = f"CASE WHEN {ok} THEN {pred} END"
@@ -76,12 +78,9 @@ def argmax_label(
     features: Sequence[str] = FEATURES,
     nonnegative: bool = False,
 ) -> Column:
-    """Label of the class with the largest score, ties to the lowest label.
-
-    With ``nonnegative`` (multinomial Naive Bayes) a row with a negative
-    feature has no prediction.
-    """
-    return F.expr(argmax_label_sql(labels, intercepts, coefficients, features, nonnegative))
+    """Label of the class with the largest score, ties to the lowest label (labels ascending)."""
+    scores = "(" + class_scores_sql(intercepts, coefficients, features) + ")"
+    return F.expr(pick_label_sql(labels, scores, features, nonnegative))
 
 
 Tree = dict  # node_id -> (feature, threshold, left_id, right_id, prediction); feature None at leaves

@@ -62,19 +62,21 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def data_lines(lines: DataFrame, hdr: DataFrame) -> DataFrame:
-    """Data lines of every file with a header, beside the header's field count.
+def attach_headers(lines: DataFrame, hdr: DataFrame) -> DataFrame:
+    """Later lines of every file with a header, beside its trimmed text and field count."""
+    body = lines.filter(F.col("line_no") > 1).select("file_id", "line_no", "line")
+    return body.join(hdr.select("file_id", "header", "n_columns"), "file_id")
 
-    Output: file_id, line_no, line (as given), fields (trimmed line split on
-    ';'), n_columns.
+
+def data_lines(with_header: DataFrame) -> DataFrame:
+    """Keep data lines (non-empty, not a repeated header) and split them into fields.
+
+    Input: file_id, line_no, line, header (trimmed), n_columns. Output adds
+    ``fields``, the trimmed line split on ';'.
     """
     trimmed = trim_space("line")
-    body = lines.filter(F.col("line_no") > 1).select("file_id", "line_no", "line", trimmed.alias("trimmed"))
-    joined = body.join(hdr.select("file_id", "header", "n_columns"), "file_id")
-    kept = joined.filter((F.col("trimmed") != "") & (F.col("trimmed") != F.col("header")))
-    return kept.select(
-        "file_id", "line_no", "line", F.split(F.col("trimmed"), ";", -1).alias("fields"), "n_columns"
-    )
+    kept = with_header.filter((trimmed != "") & (trimmed != F.col("header")))
+    return kept.select("file_id", "line_no", "line", F.split(trimmed, ";", -1).alias("fields"), "n_columns")
 
 
 def field(fields: Column, position: Column | int) -> Column:
@@ -84,18 +86,23 @@ def field(fields: Column, position: Column | int) -> Column:
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its cleaned values and validity reason.
+    """Every data line of every export with its values and validity reason."""
+    lines = distinct_lines(lines)
+    return classify(attach_headers(lines, headers(lines)))
 
-    Columns: file_id, line_no, line, n_columns, usable, feature values as
-    doubles (null when not a plain decimal), quality (double, the field at
-    the header's last position), reason (null for a valid line).
+
+def classify(with_header: DataFrame) -> DataFrame:
+    """Values and validity reason of each data line, given its file's header.
+
+    Input: file_id, line_no, line, header (trimmed), n_columns. Output:
+    file_id, line_no, line, n_columns, usable, feature values as doubles
+    (null when not a plain decimal), quality (double, the field at the
+    header's last position), reason (null for a valid line).
 
     Fields are cleaned once in a first projection and checked in a second,
     which keeps each generated method small.
     """
-    lines = distinct_lines(lines)
-    hdr = headers(lines)
-    dl = data_lines(lines, hdr)
+    dl = data_lines(with_header)
     fields = F.col("fields")
     raw = [f"__v{i}" for i in range(len(FEATURES))]
     cleaned = dl.select(
@@ -162,7 +169,7 @@ def inferred_types(lines: DataFrame) -> DataFrame:
     names = hdr.select("file_id", F.posexplode("header_fields").alias("pos", "raw")).select(
         "file_id", (F.col("pos") + 1).cast("int").alias("position"), clean_field("raw").alias("name")
     )
-    dl = data_lines(lines, hdr)
+    dl = data_lines(attach_headers(lines, hdr))
     values = dl.select("file_id", F.posexplode("fields").alias("pos", "raw")).select(
         "file_id", (F.col("pos") + 1).cast("int").alias("position"), clean_field("raw").alias("v")
     ).filter(F.col("v") != "")
