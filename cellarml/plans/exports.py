@@ -82,3 +82,88 @@ def export_sample_files(spark: SparkSession, base: str, output: str | None = Non
         write_samples(valid.filter(F.col("split") == split), folder)
         back.append(read_samples(spark, folder).select(F.lit(split).alias("split"), *FEATURES, LABEL))
     return back[0].unionByName(back[1])
+
+
+# Reference SQL (DuckDB) over the same tables, stating what the jobs above return.
+_TRIM = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+_CLEAN = r"""regexp_replace({x}, '^\s*"(.*)"\s*$|^\s+|\s+$', '\1', 'g')"""
+_DEC = "coalesce(regexp_full_match({x}, '-?[0-9]+(\\.[0-9]+)?'), false)"
+_NAMES = [
+    "fixed_acidity", "volatile_acidity", "citric_acid", "residual_sugar", "chlorides", "free_sulfur_dioxide",
+    "total_sulfur_dioxide", "density", "ph", "sulphates", "alcohol",
+]
+
+_PARSED_SQL = (
+    """
+lines AS (SELECT DISTINCT ON (file_id, line_no) file_id, line_no, line FROM sample_lines),
+hdr AS (
+  SELECT file_id, """ + _TRIM.format(x="line") + """ AS header, len(string_split(line, ';')) AS n_columns
+  FROM lines WHERE line_no = 1
+),
+body AS (
+  SELECT l.file_id, l.line_no, l.line, h.n_columns, """ + _TRIM.format(x="l.line") + """ AS t, h.header
+  FROM lines l JOIN hdr h USING (file_id) WHERE l.line_no > 1
+),
+dl AS (SELECT file_id, line_no, line, n_columns, string_split(t, ';') AS f FROM body WHERE t <> '' AND t <> header),
+c AS (
+  SELECT file_id, line_no, line, n_columns, len(f) AS n_fields, """
+    + ", ".join(_CLEAN.format(x=f"f[{i + 1}]") + f" AS c{i + 1}" for i in range(11))
+    + ", " + _CLEAN.format(x="f[len(f)]") + " AS c_last, " + _CLEAN.format(x="f[n_columns]") + """ AS c_hdr
+  FROM dl
+),
+p AS (
+  SELECT file_id, line_no, line, n_columns, n_columns >= 12 AS usable, """
+    + ", ".join(f"CASE WHEN {_DEC.format(x=f'c{i + 1}')} THEN CAST(c{i + 1} AS DOUBLE) END AS {n}" for i, n in enumerate(_NAMES))
+    + ", CASE WHEN " + _DEC.format(x="c_hdr") + """ THEN CAST(c_hdr AS DOUBLE) END AS quality,
+    CASE
+      WHEN n_columns < 12 THEN 'bad_file'
+      WHEN n_fields <> n_columns THEN 'field_count'
+      WHEN NOT (""" + " AND ".join(_DEC.format(x=f"c{i + 1}") for i in range(11)) + " AND " + _DEC.format(x="c_last") + """) THEN 'not_numeric'
+      WHEN NOT (CAST(c_last AS DOUBLE) BETWEEN 0 AND 9 AND CAST(c_last AS DOUBLE) = floor(CAST(c_last AS DOUBLE))) THEN 'label_range'
+    END AS reason
+  FROM c
+)"""
+)
+
+CSV_SCAN_SQL = "WITH " + _PARSED_SQL + "\nSELECT file_id, line_no, " + ", ".join(_NAMES) + ", quality FROM p WHERE usable"
+
+INGEST_SAMPLE_FILES_SQL = (
+    "WITH " + _PARSED_SQL + "\nSELECT p.file_id, p.line_no, r.role, " + ", ".join(f"p.{n}" for n in _NAMES)
+    + ", CAST(p.quality AS INTEGER) AS quality FROM p JOIN (SELECT DISTINCT ON (file_id) file_id, role FROM sample_files) r"
+    + " USING (file_id) WHERE p.reason IS NULL"
+)
+
+QUARANTINE_REPORT_SQL = "WITH " + _PARSED_SQL + "\nSELECT file_id, reason, count(*) AS n FROM p WHERE reason IS NOT NULL GROUP BY ALL"
+
+FILE_HEADER_CHECK_SQL = "WITH " + _PARSED_SQL + """,
+cnt AS (SELECT file_id, count(*) AS n_data_lines, sum(CASE WHEN reason IS NULL THEN 1 ELSE 0 END) AS n_valid FROM p GROUP BY ALL)
+SELECT f.file_id, f.role, CAST(coalesce(h.n_columns, 0) AS INTEGER) AS n_columns, coalesce(h.n_columns, 0) >= 12 AS usable,
+       CAST(coalesce(cnt.n_data_lines, 0) AS BIGINT) AS n_data_lines, CAST(coalesce(cnt.n_valid, 0) AS BIGINT) AS n_valid
+FROM sample_files f LEFT JOIN hdr h USING (file_id) LEFT JOIN cnt USING (file_id)
+"""
+
+CSV_INFER_SCHEMA_SQL = "WITH " + _PARSED_SQL + """,
+names AS (
+  SELECT file_id, CAST(generate_subscripts(hf, 1) AS INTEGER) AS position, unnest(hf) AS raw
+  FROM (SELECT file_id, string_split(line, ';') AS hf FROM lines WHERE line_no = 1)
+),
+vals AS (
+  SELECT file_id, CAST(generate_subscripts(f, 1) AS INTEGER) AS position, unnest(f) AS raw FROM dl
+),
+cv AS (SELECT file_id, position, """ + _CLEAN.format(x="raw") + """ AS v FROM vals),
+st AS (
+  SELECT file_id, position, count(*) AS n,
+    bool_and(coalesce(regexp_full_match(v, '-?[0-9]+'), false) AND TRY_CAST(v AS INTEGER) IS NOT NULL) AS all_int,
+    bool_and(""" + _DEC.format(x="v") + """) AS all_dec
+  FROM cv WHERE v <> '' GROUP BY ALL
+)
+SELECT n.file_id, n.position, """ + _CLEAN.format(x="n.raw") + """ AS name,
+  CASE WHEN st.n IS NULL THEN 'string' WHEN st.all_int THEN 'int' WHEN st.all_dec THEN 'double' ELSE 'string' END AS inferred_type
+FROM names n LEFT JOIN st USING (file_id, position)
+"""
+
+EXPORT_SAMPLE_FILES_SQL = """
+WITH d AS (SELECT DISTINCT ON (sample_id) * FROM wine_samples)
+SELECT split, """ + ", ".join(_NAMES) + """, quality FROM d
+WHERE """ + " AND ".join(f"coalesce(isfinite({n}), false)" for n in _NAMES) + """ AND quality BETWEEN 0 AND 9
+"""
