@@ -61,18 +61,36 @@ def build_model(family: str, terms: list, nodes: list) -> _FeatureModel | None:
             [list(t["coefficients"]) for t in rows],
         )
     if family == FOREST:
-        if not nodes:
+        usable = well_formed_nodes(nodes)
+        if not usable:
             return None
         return VotingForestModel(
             [
                 [n["tree_id"], n["node_id"], None if n["is_leaf"] else n["feature"], n["threshold"],
                  n["left_id"], n["right_id"], n["prediction"]]
-                for n in nodes
+                for n in usable
             ]
         )
     return None
 
 
+def well_formed_nodes(nodes: list) -> list:
+    """Node rows of the trees that are well formed; other trees cast no vote."""
+    from types import SimpleNamespace
+
+    from cellarml.operators.forest_shape import check_tree
+
+    by_tree: dict = {}
+    for n in nodes:
+        by_tree.setdefault(n["tree_id"], []).append(n)
+    keep = []
+    for rows in by_tree.values():
+        records = {int(r["node_id"]): SimpleNamespace(**r.asDict()) for r in rows}
+        if check_tree(records)[0]:
+            keep += rows
+    return keep
+
+
 def load_catalog(models: DataFrame, terms: DataFrame, nodes: DataFrame, families: list[str] | None = None) -> list[CatalogModel]:
     """Build every catalog model (of the given families) from its parameters.
 

@@ -182,3 +182,195 @@ def model_integrity_check(spark: SparkSession, base: str) -> DataFrame:
     return j.select(
         "model_id", "family", n_terms.alias("n_terms"), n_trees.alias("n_trees"), F.coalesce(ok & terms_ok, F.lit(False)).alias("ok")
     )
+
+
+# Reference SQL (DuckDB) over the same tables, stating what the jobs above return.
+_F = [
+    "fixed_acidity", "volatile_acidity", "citric_acid", "residual_sugar", "chlorides", "free_sulfur_dioxide",
+    "total_sulfur_dioxide", "density", "ph", "sulphates", "alcohol",
+]
+_DOT = "t.intercept + " + " + ".join(f"t.coefficients[{i + 1}] * s.{f}" for i, f in enumerate(_F))
+_SCORABLE_SQL = (
+    "s AS (SELECT DISTINCT ON (sample_id) * FROM wine_samples WHERE "
+    + " AND ".join(f"coalesce(isfinite({f}), false)" for f in _F)
+    + ")"
+)
+_TERMS_SQL = "t AS (SELECT DISTINCT model_id, label, intercept, coefficients FROM model_terms)"
+_FAMILY_SQL = "fam AS (SELECT model_id, family FROM models)"
+
+_LINEAR_SQL = f"""
+lin AS (
+  SELECT t.model_id, s.sample_id, {_DOT} AS prediction
+  FROM s, t JOIN fam USING (model_id) WHERE fam.family = 'LinearRegressionModel'
+)"""
+
+_CLASS_SQL = f"""
+marg AS (
+  SELECT t.model_id, fam.family, s.sample_id, t.label, {_DOT} AS margin,
+         least({", ".join(f"s.{f}" for f in _F)}) AS min_feature
+  FROM s, t JOIN fam USING (model_id) WHERE fam.family IN ('LogisticRegressionModel', 'NaiveBayesModel')
+),
+best AS (SELECT *, max(margin) OVER (PARTITION BY model_id, sample_id) AS top FROM marg),
+cls AS (
+  SELECT model_id, sample_id,
+    CASE WHEN any_value(family) = 'NaiveBayesModel' AND any_value(min_feature) < 0 THEN NULL ELSE min(label) END AS prediction
+  FROM best WHERE margin = top GROUP BY ALL
+)"""
+
+_SHAPE_SQL = """
+n AS (SELECT DISTINCT ON (model_id, tree_id, node_id) * FROM forest_nodes),
+sizes AS (
+  SELECT model_id, tree_id, count(*) AS n_nodes, CAST(sum(CASE WHEN is_leaf THEN 1 ELSE 0 END) AS BIGINT) AS n_leaves
+  FROM n GROUP BY ALL
+),
+node_ok AS (
+  SELECT a.model_id, a.tree_id, a.node_id,
+    CASE WHEN a.is_leaf THEN a.prediction IS NOT NULL AND a.left_id IS NULL AND a.right_id IS NULL
+         ELSE coalesce(a.feature BETWEEN 0 AND 10, false) AND a.threshold IS NOT NULL
+              AND l.node_id IS NOT NULL AND r.node_id IS NOT NULL END AS ok
+  FROM n a
+  LEFT JOIN n l ON l.model_id = a.model_id AND l.tree_id = a.tree_id AND l.node_id = a.left_id
+  LEFT JOIN n r ON r.model_id = a.model_id AND r.tree_id = a.tree_id AND r.node_id = a.right_id
+),
+reach AS (
+  SELECT model_id, tree_id, node_id, 0 AS d FROM n WHERE node_id = 0
+  UNION ALL
+  SELECT c.model_id, c.tree_id, unnest([c.left_id, c.right_id]) AS node_id, w.d + 1
+  FROM reach w
+  JOIN n c ON c.model_id = w.model_id AND c.tree_id = w.tree_id AND c.node_id = w.node_id
+  JOIN sizes z ON z.model_id = w.model_id AND z.tree_id = w.tree_id
+  WHERE NOT c.is_leaf AND w.d <= z.n_nodes
+),
+visits AS (SELECT model_id, tree_id, node_id, count(*) AS k, max(d) AS d FROM reach GROUP BY ALL),
+per_node AS (
+  SELECT o.model_id, o.tree_id, o.ok AND coalesce(v.k, 0) = 1 AS good, CASE WHEN x.is_leaf THEN v.d END AS leaf_depth
+  FROM node_ok o JOIN n x USING (model_id, tree_id, node_id)
+  LEFT JOIN visits v USING (model_id, tree_id, node_id)
+),
+shape AS (
+  SELECT z.model_id, z.tree_id, z.n_nodes, z.n_leaves,
+    bool_and(p.good) AND max(CASE WHEN EXISTS (SELECT 1 FROM n r WHERE r.model_id = z.model_id AND r.tree_id = z.tree_id
+                                                 AND r.node_id = 0) THEN 1 ELSE 0 END) = 1 AS well_formed,
+    max(p.leaf_depth) AS depth0
+  FROM sizes z JOIN per_node p USING (model_id, tree_id) GROUP BY ALL
+)"""
+
+_FOREST_SQL = (
+    _SHAPE_SQL
+    + ","
+    + """
+fn AS (
+  SELECT n.* FROM n JOIN shape USING (model_id, tree_id)
+  WHERE shape.well_formed AND n.model_id IN (SELECT model_id FROM models WHERE family = 'RandomForestModel')
+),
+walk AS (
+  SELECT s.sample_id, fn.model_id, fn.tree_id, fn.node_id, ["""
+    + ", ".join(f"s.{f}" for f in _F)
+    + """] AS x
+  FROM s, fn WHERE fn.node_id = 0
+  UNION ALL
+  SELECT w.sample_id, w.model_id, w.tree_id,
+         CASE WHEN w.x[c.feature + 1] <= c.threshold THEN c.left_id ELSE c.right_id END, w.x
+  FROM walk w JOIN fn c ON c.model_id = w.model_id AND c.tree_id = w.tree_id AND c.node_id = w.node_id
+  WHERE NOT c.is_leaf
+),
+leaves AS (
+  SELECT w.model_id, w.sample_id, c.prediction AS class
+  FROM walk w JOIN fn c ON c.model_id = w.model_id AND c.tree_id = w.tree_id AND c.node_id = w.node_id
+  WHERE c.is_leaf
+),
+votes AS (SELECT model_id, sample_id, class, CAST(count(*) AS INTEGER) AS votes FROM leaves GROUP BY ALL),
+top AS (SELECT *, max(votes) OVER (PARTITION BY model_id, sample_id) AS most FROM votes),
+forest AS (SELECT model_id, sample_id, min(class) AS prediction FROM top WHERE votes = most GROUP BY ALL)"""
+)
+
+_ALL_SQL = "WITH RECURSIVE " + ",".join([_SCORABLE_SQL, _TERMS_SQL, _FAMILY_SQL, _LINEAR_SQL, _CLASS_SQL, _FOREST_SQL]) + """,
+allp AS (SELECT * FROM lin UNION ALL SELECT * FROM cls UNION ALL SELECT * FROM forest)
+"""
+
+LINEAR_PREDICT_SQL = "WITH " + ",".join([_SCORABLE_SQL, _TERMS_SQL, _FAMILY_SQL, _LINEAR_SQL]) + """
+SELECT model_id, sample_id, prediction, round_even(prediction, 0) + 0e0 AS predicted_class FROM lin
+"""
+
+LOGISTIC_PREDICT_SQL = "WITH " + ",".join([_SCORABLE_SQL, _TERMS_SQL, _FAMILY_SQL, _CLASS_SQL]) + """
+SELECT model_id, sample_id, prediction FROM cls
+WHERE model_id IN (SELECT model_id FROM models WHERE family = 'LogisticRegressionModel')
+"""
+
+NAIVE_BAYES_PREDICT_SQL = "WITH " + ",".join([_SCORABLE_SQL, _TERMS_SQL, _FAMILY_SQL, _CLASS_SQL]) + """
+SELECT model_id, sample_id, prediction FROM cls
+WHERE model_id IN (SELECT model_id FROM models WHERE family = 'NaiveBayesModel')
+"""
+
+FOREST_PREDICT_SQL = "WITH RECURSIVE " + ",".join([_SCORABLE_SQL, _FOREST_SQL]) + """
+SELECT model_id, sample_id, prediction FROM forest
+"""
+
+FOREST_VOTES_SQL = "WITH RECURSIVE " + ",".join([_SCORABLE_SQL, _FOREST_SQL]) + """
+SELECT model_id, sample_id, class, votes FROM votes
+"""
+
+BATCH_SCORE_SAMPLES_SQL = _ALL_SQL + "SELECT model_id, sample_id, prediction FROM allp"
+
+STREAM_SCORE_SAMPLES_SQL = "WITH RECURSIVE " + ",".join([_SCORABLE_SQL, _FOREST_SQL]) + """
+SELECT sample_id, prediction FROM forest WHERE model_id = 201
+"""
+
+_VALID_JOIN = """
+v AS (SELECT sample_id, split, quality FROM s WHERE quality BETWEEN 0 AND 9),
+sc AS (SELECT p.model_id, v.split, CAST(v.quality AS DOUBLE) AS label, p.prediction FROM allp p JOIN v USING (sample_id)
+       WHERE p.prediction IS NOT NULL)
+"""
+
+SAVED_MODEL_MSE_SQL = _ALL_SQL.rstrip() + "," + _VALID_JOIN + """
+SELECT model_id, split, count(*) AS n, avg((label - prediction) * (label - prediction)) AS mse FROM sc GROUP BY ALL
+"""
+
+MODEL_LEADERBOARD_SQL = _ALL_SQL.rstrip() + "," + _VALID_JOIN + """,
+e AS (SELECT model_id, label, prediction AS raw, round_even(prediction, 0) + 0e0 AS prediction FROM sc WHERE split = 'validation'),
+conf AS (SELECT model_id, label, prediction, count(*) AS n FROM e GROUP BY ALL),
+sup AS (SELECT model_id, label, sum(n) AS support, sum(CASE WHEN label = prediction THEN n ELSE 0 END) AS tp FROM conf GROUP BY ALL),
+prd AS (SELECT model_id, prediction AS label, sum(n) AS predicted FROM conf GROUP BY ALL),
+m AS (
+  SELECT s2.*, CASE WHEN coalesce(p.predicted, 0) > 0 THEN s2.tp / p.predicted ELSE 0e0 END AS pr, s2.tp / s2.support AS re
+  FROM sup s2 LEFT JOIN prd p ON p.model_id = s2.model_id AND p.label = s2.label
+),
+f AS (SELECT *, CASE WHEN pr + re > 0 THEN 2e0 * pr * re / (pr + re) ELSE 0e0 END AS f1 FROM m),
+w AS (SELECT model_id, CAST(sum(support) AS BIGINT) AS n, sum(re * support) / sum(support) AS accuracy,
+             sum(pr * support) / sum(support) AS weighted_precision, sum(f1 * support) / sum(support) AS weighted_f1
+      FROM f GROUP BY ALL),
+err AS (SELECT model_id, avg((label - raw) * (label - raw)) AS mse FROM e GROUP BY ALL)
+SELECT w.model_id, models.family, w.n, w.accuracy, w.weighted_precision, w.weighted_f1, err.mse
+FROM w JOIN err USING (model_id) JOIN models USING (model_id)
+"""
+
+MODEL_SAVE_RELOAD_SQL = _ALL_SQL + """
+SELECT m.model_id, m.family, CAST(count(p.sample_id) AS BIGINT) AS n_scored, CAST(count(p.sample_id) AS BIGINT) AS n_same
+FROM models m LEFT JOIN allp p USING (model_id) GROUP BY ALL
+"""
+
+
+
+FOREST_SHAPE_SQL = "WITH RECURSIVE " + _SHAPE_SQL + """
+SELECT model_id, tree_id, n_nodes, n_leaves, CASE WHEN well_formed THEN CAST(depth0 AS INTEGER) END AS depth, well_formed
+FROM shape
+"""
+
+MODEL_INTEGRITY_CHECK_SQL = "WITH RECURSIVE " + _SHAPE_SQL + """,
+t AS (SELECT DISTINCT model_id, label, intercept, coefficients FROM model_terms),
+ts AS (
+  SELECT model_id, count(*) AS n_terms, count(label) AS n_labeled, count(DISTINCT label) AS n_labels,
+    bool_and(coalesce(isfinite(intercept), false) AND coalesce(len(coefficients) = 11, false)
+             AND coalesce(list_bool_and(list_transform(coefficients, lambda x: coalesce(isfinite(x), false))), false)) AS rows_ok
+  FROM t GROUP BY ALL
+),
+tr AS (SELECT model_id, count(*) AS n_trees, bool_and(well_formed) AS all_ok FROM shape GROUP BY ALL)
+SELECT m.model_id, m.family, CAST(coalesce(ts.n_terms, 0) AS BIGINT) AS n_terms, CAST(coalesce(tr.n_trees, 0) AS BIGINT) AS n_trees,
+  coalesce(CASE
+    WHEN m.family = 'LinearRegressionModel' THEN coalesce(ts.n_terms, 0) = 1 AND ts.n_labeled = 0 AND coalesce(tr.n_trees, 0) = 0
+    WHEN m.family IN ('LogisticRegressionModel', 'NaiveBayesModel') THEN coalesce(ts.n_terms, 0) >= 2
+         AND ts.n_labeled = ts.n_terms AND ts.n_labels = ts.n_terms AND coalesce(tr.n_trees, 0) = 0
+    WHEN m.family = 'RandomForestModel' THEN coalesce(ts.n_terms, 0) = 0 AND coalesce(tr.n_trees, 0) >= 1 AND tr.all_ok
+    ELSE false END AND coalesce(ts.rows_ok, true), false) AS ok
+FROM models m LEFT JOIN ts USING (model_id) LEFT JOIN tr USING (model_id)
+"""
