@@ -88,14 +88,15 @@ def gradient_descent(gram: Gram, iterations: int = 1000, step: float = 0.001, to
     """
     w = np.zeros(len(gram.b))
     t = 0
-    for t in range(1, iterations + 1):
-        nxt = w - (step / math.sqrt(t)) * (gram.G @ w - gram.b)
-        if not np.all(np.isfinite(nxt)):
-            raise ArithmeticError(f"gradient descent diverged at step {t}; lower the step size")
-        done = t >= 2 and np.linalg.norm(nxt - w) < tol * max(np.linalg.norm(nxt), 1.0)
-        w = nxt
-        if done:
-            break
+    with np.errstate(over="ignore", invalid="ignore"):
+        for t in range(1, iterations + 1):
+            nxt = w - (step / math.sqrt(t)) * (gram.G @ w - gram.b)
+            if not np.all(np.isfinite(nxt)):
+                raise ArithmeticError(f"gradient descent diverged at step {t}; lower the step size")
+            done = t >= 2 and np.linalg.norm(nxt - w) < tol * max(np.linalg.norm(nxt), 1.0)
+            w = nxt
+            if done:
+                break
     return w, t
 
 
