@@ -19,8 +19,9 @@ LATE_AFTER_HOURS = 48
 
 
 def distinct_log(log: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per log_id; repeated log_ids are whole-row copies, so a hash ``distinct`` suffices."""
     keep = ["log_id"] + [c for c in columns if c != "log_id"]
-    return log.select(*keep).dropDuplicates(["log_id"])
+    return log.select(*keep).distinct()
 
 
 def evaluable_log(log: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -71,7 +72,7 @@ def metrics_by_winery(log: DataFrame, samples: DataFrame) -> DataFrame:
     combined map-side before the small confusion table is shuffled.
     """
     rows = evaluable_log(log, ["sample_id"])
-    wineries = samples.select("sample_id", "winery").dropDuplicates(["sample_id"])
+    wineries = samples.select("sample_id", "winery").distinct()
     joined = rows.join(wineries, "sample_id")
     conf = metrics.confusion_counts(joined, ["winery", "model_version"], round_prediction=True)
     return metrics.accuracy_and_f1(conf, ["winery", "model_version"]).select(
@@ -81,7 +82,7 @@ def metrics_by_winery(log: DataFrame, samples: DataFrame) -> DataFrame:
 
 def prediction_label_pairs(log: DataFrame, samples: DataFrame) -> DataFrame:
     d = distinct_log(log, ["sample_id", "model_version", "prediction", "label"])
-    quality = samples.select("sample_id", F.col("quality").alias("sample_quality")).dropDuplicates(["sample_id"])
+    quality = samples.select("sample_id", F.col("quality").alias("sample_quality")).distinct()
     return d.join(quality, "sample_id").select(
         "log_id", "sample_id", "model_version", "prediction", F.col("label").alias("logged_label"), "sample_quality"
     )

@@ -1,8 +1,12 @@
 """Lab-sample hygiene and profiling.
 
-The store may hold the same sample more than once (whole-row copies), so
-every job first keeps one row per sample_id. Columns are pruned before the
-de-duplication so the shuffle carries only what the job needs.
+The store may hold the same sample more than once. Rows that share a
+sample_id are whole-row copies, so one row per sample is a ``distinct`` over
+the columns a job needs: a hash aggregate that drops copies map-side before
+the shuffle and never sorts (``dropDuplicates`` on a key would keep the
+other columns with ``first``, which Spark can only do by sorting when they
+include strings). Columns are pruned first so the shuffle carries only
+what the job uses.
 """
 
 from __future__ import annotations
@@ -15,11 +19,11 @@ from cellarml.schema import FEATURES, LABEL
 
 
 def distinct_samples(samples: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per sample_id. Copies are whole-row equal, so any row will do."""
+    """One row per sample_id (copies are whole-row equal), with the given columns."""
     if columns is not None:
         keep = ["sample_id"] + [c for c in columns if c != "sample_id"]
         samples = samples.select(*keep)
-    return samples.dropDuplicates(["sample_id"])
+    return samples.distinct()
 
 
 def scorable_samples(samples: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -53,7 +57,7 @@ def invalid_reason() -> F.Column:
 def quarantine_invalid(samples: DataFrame) -> DataFrame:
     """Invalid distinct samples with the first reason each fails."""
     reasons = samples.select("sample_id", invalid_reason().alias("reason")).filter(F.col("reason").isNotNull())
-    return reasons.dropDuplicates(["sample_id"])
+    return reasons.distinct()
 
 
 def labeled_examples(samples: DataFrame) -> DataFrame:

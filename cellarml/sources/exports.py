@@ -44,7 +44,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     The shuffle is keyed by file and line number together, so a large file
     is spread over many partitions.
     """
-    return lines.select("file_id", "line_no", "line").dropDuplicates(["file_id", "line_no"])
+    return lines.select("file_id", "line_no", "line").distinct()
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def headers(lines: DataFrame) -> DataFrame:
     Line numbers are unique per file (repeated rows are copies), so
     ``line_no = 1`` picks one header row per file; duplicates are collapsed.
     """
-    h = lines.filter(F.col("line_no") == 1).select("file_id", "line").dropDuplicates(["file_id"])
+    h = lines.filter(F.col("line_no") == 1).select("file_id", "line").distinct()
     return h.select(
         "file_id",
         trim_space("line").alias("header"),
@@ -215,4 +215,4 @@ def quarantine_counts(lines: DataFrame) -> DataFrame:
 
 def with_role(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Attach each file's role (train or validation) from the file catalog."""
-    return rows.join(files.select("file_id", "role").dropDuplicates(["file_id"]), "file_id")
+    return rows.join(files.select("file_id", "role").distinct(), "file_id")

@@ -88,7 +88,7 @@ def start(
     until_caught_up: bool = True,
 ):
     """Run the ingest stream; sinks ``{root}/ingested_samples`` and ``{root}/ingest_quarantine``."""
-    roles = files.select("file_id", "role").dropDuplicates(["file_id"]).persist()
+    roles = files.select("file_id", "role").distinct().persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = ex.classify(batch).persist()
