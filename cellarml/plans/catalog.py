@@ -147,6 +147,35 @@ def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def forest_feature_usage(spark: SparkSession, base: str) -> DataFrame:
+    """How each stored forest uses each measured feature in its splits.
+
+    One row per forest model and feature used by at least one split of a
+    well-formed tree: n_splits, share of the model's splits, the number of
+    trees using it, and the smallest and largest threshold. Trees that are
+    not well formed are left out, as they are when scoring.
+    """
+    nodes = read_table(spark, base, "forest_nodes").select(
+        "model_id", "tree_id", "node_id", "is_leaf", "feature", "threshold"
+    ).distinct()
+    good = tree_shapes(read_table(spark, base, "forest_nodes")).filter("well_formed").select("model_id", "tree_id")
+    splits = nodes.join(good, ["model_id", "tree_id"], "left_semi").filter(~F.col("is_leaf"))
+    names = spark.createDataFrame(list(enumerate(FEATURES)), "feature int, feature_name string")
+    per = splits.groupBy("model_id", "feature").agg(
+        F.count(F.lit(1)).alias("n_splits"),
+        F.countDistinct("tree_id").alias("n_trees"),
+        F.min("threshold").alias("min_threshold"),
+        F.max("threshold").alias("max_threshold"),
+    )
+    from pyspark.sql import Window
+
+    share = F.col("n_splits") / F.sum("n_splits").over(Window.partitionBy("model_id"))
+    return per.join(F.broadcast(names), "feature").select(
+        "model_id", F.col("feature_name").alias("feature"), "n_splits", share.alias("share"), "n_trees",
+        "min_threshold", "max_threshold",
+    )
+
+
 def forest_shape(spark: SparkSession, base: str) -> DataFrame:
     """Nodes, leaves, depth and well-formedness of every stored tree."""
     return tree_shapes(read_table(spark, base, "forest_nodes"))
@@ -374,3 +403,20 @@ SELECT m.model_id, m.family, CAST(coalesce(ts.n_terms, 0) AS BIGINT) AS n_terms,
     ELSE false END AND coalesce(ts.rows_ok, true), false) AS ok
 FROM models m LEFT JOIN ts USING (model_id) LEFT JOIN tr USING (model_id)
 """
+
+FOREST_FEATURE_USAGE_SQL = "WITH RECURSIVE " + _SHAPE_SQL + """,
+sp AS (
+  SELECT n.model_id, n.feature, n.tree_id, n.threshold FROM n JOIN shape USING (model_id, tree_id)
+  WHERE shape.well_formed AND NOT n.is_leaf
+),
+per AS (
+  SELECT model_id, feature, count(*) AS n_splits, count(DISTINCT tree_id) AS n_trees,
+         min(threshold) AS min_threshold, max(threshold) AS max_threshold
+  FROM sp GROUP BY ALL
+),
+names AS (SELECT * FROM (VALUES """ + ", ".join(f"({i}, '{f}')" for i, f in enumerate(_F)) + """) AS t(feature, feature_name))
+SELECT per.model_id, names.feature_name AS feature, per.n_splits,
+       per.n_splits / sum(per.n_splits) OVER (PARTITION BY per.model_id) AS share, per.n_trees,
+       per.min_threshold, per.max_threshold
+FROM per JOIN names USING (feature)
+"""
