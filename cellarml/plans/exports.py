@@ -76,11 +76,9 @@ def export_sample_files(spark: SparkSession, base: str, output: str | None = Non
     """
     root = output or workspace.table_path(spark, "sample_exports")
     valid = valid_samples(read_table(spark, base, "wine_samples"), ["split"])
-    back = []
-    for split in ("train", "validation"):
-        folder = f"{root}/{split}"
-        write_samples(valid.filter(F.col("split") == split), folder)
-        back.append(read_samples(spark, folder).select(F.lit(split).alias("split"), *FEATURES, LABEL))
+    # One pass writes both folders (split=train, split=validation); each file has a header.
+    write_samples(valid, root, partition_by="split")
+    back = [read_samples(spark, f"{root}/split={s}").select(F.lit(s).alias("split"), *FEATURES, LABEL) for s in ("train", "validation")]
     return back[0].unionByName(back[1])
 
 

@@ -19,12 +19,16 @@ from cellarml.streaming import ingest, monitoring, requests, scoring
 STREAMED_FOREST = 201
 
 
+# Bumped whenever a stream's state layout changes, so an old checkpoint is never resumed.
+STATE_LAYOUT = 2
+
+
 def _root(spark: SparkSession, name: str, base: str) -> str:
-    # One checkpoint per job and source folder: a rerun on the same tables resumes.
+    # One checkpoint per job, state layout and source folder: a rerun on the same tables resumes.
     import hashlib
 
     tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:10]
-    return workspace.stream_path(spark, f"{name}-{tag}")
+    return workspace.stream_path(spark, f"{name}-v{STATE_LAYOUT}-{tag}")
 
 
 def stream_ingest_sample_files(spark: SparkSession, base: str) -> DataFrame:
@@ -59,6 +63,6 @@ def stream_confusion_counts(spark: SparkSession, base: str) -> DataFrame:
 def stream_score_requests(spark: SparkSession, base: str) -> DataFrame:
     """Scoring requests answered as they arrive, as the batch request job answers them."""
     root = _root(spark, "score-requests", base)
-    server = RequestServer(spark, base, persist=True)
+    server = RequestServer(spark, base, materialize_to=f"{root}/export_rows")
     requests.start(read_table_stream(spark, base, "score_requests", 1), server.answer, root)
     return requests.answers(spark, root)

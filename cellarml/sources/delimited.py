@@ -40,7 +40,16 @@ def infer_samples(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     return spark.read.option("header", True).option("sep", sep).option("inferSchema", True).csv(path)
 
 
-def write_samples(df: DataFrame, path: str, sep: str = ";") -> None:
-    """Write samples as delimited text with a header, replacing the folder's files."""
+def write_samples(df: DataFrame, path: str, sep: str = ";", partition_by: str | None = None) -> None:
+    """Write samples as delimited text with a header, replacing the folder's files.
+
+    With ``partition_by`` one pass writes a sub-folder per value of that
+    column (e.g. ``split=train``), each in the same layout.
+    """
     cols = [F.col(f).cast("double").alias(f) for f in FEATURES] + [F.col(LABEL).cast("int").alias(LABEL)]
-    df.select(*cols).write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+    if partition_by:
+        cols.append(F.col(partition_by))
+    writer = df.select(*cols).write.mode("overwrite").option("header", True).option("sep", sep)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.csv(path)

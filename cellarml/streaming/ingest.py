@@ -1,11 +1,16 @@
 """Continuous ingest of export lines as files arrive.
 
 Lines may arrive in any order and any batches: a file's data lines can
-come before its header. A small stateful step keyed by file_id attaches
-the header to each data line; it keeps only the header per file, and
-buffers a file's lines only while its header has not arrived yet. All
-parsing and validation then runs with the same column expressions as the
-batch ingest, so the stream and the batch job give the same rows.
+come before its header. A small stateful step attaches the header to each
+data line; it keeps only the header in state, and buffers lines only while
+their file's header has not arrived yet. All parsing and validation then
+runs with the same column expressions as the batch ingest, so the stream
+and the batch job give the same rows.
+
+The state is keyed by (file_id, salt): a data line's salt is a hash of its
+line number modulo ``SALTS``, and each header is copied to every salt of its
+file. A file holding a large share of all lines is thereby spread over
+``SALTS`` groups instead of one task.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ from cellarml.streaming import sinks
 
 ship_by_value(__name__)
 
+SALTS = 32
+
 HEADED_SCHEMA = "file_id long, line_no int, line string, header string, n_columns int"
 STATE_SCHEMA = "header string, n_columns int, pending_no array<int>, pending_line array<string>"
 ROW_SCHEMA = "file_id long, line_no int, role string, " + ", ".join(f"{f} double" for f in FEATURES) + ", quality int"
@@ -44,6 +51,7 @@ def attach_header(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     header, n_columns, pending_no, pending_line = state.get if state.exists else (None, None, [], [])
     pending_no, pending_line = list(pending_no or []), list(pending_line or [])
     for pdf in batches:
+        pdf = pdf[["line_no", "line"]]
         first = pdf[pdf["line_no"] == 1]
         if header is None and len(first):
             raw = str(first["line"].iloc[0])
@@ -69,13 +77,17 @@ def attach_header(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     state.update((header, n_columns, pending_no, pending_line))
 
 
-def headed_lines(lines: DataFrame) -> DataFrame:
+def headed_lines(lines: DataFrame, salts: int = SALTS) -> DataFrame:
     """Stream of (file_id, line_no, line, header, n_columns) for lines after the header.
 
     Repeated (file_id, line_no) rows are copies and are dropped first.
     """
     distinct = lines.select("file_id", "line_no", "line").dropDuplicates(["file_id", "line_no"])
-    return distinct.groupBy("file_id").applyInPandasWithState(
+    salt_list = F.when(F.col("line_no") == 1, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
+        F.array(F.pmod(F.xxhash64("line_no"), F.lit(salts)).cast("int"))
+    )
+    salted = distinct.select("file_id", "line_no", "line", F.explode(salt_list).alias("salt"))
+    return salted.groupBy("file_id", "salt").applyInPandasWithState(
         attach_header, HEADED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 

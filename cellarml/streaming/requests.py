@@ -1,7 +1,7 @@
 """Serving scoring requests as they arrive.
 
 The catalog models are loaded once when the stream starts and the export
-files are parsed once (persisted); each micro-batch of new requests is
+files are parsed once into a table; each micro-batch of new requests is
 validated and answered with the batch request logic. A request_id is
 answered once: seen ids are kept in the stream's state.
 """
