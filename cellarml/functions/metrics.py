@@ -125,6 +125,19 @@ def weighted_metrics(classes: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def with_weighted(classes: DataFrame, keys: list[str]) -> DataFrame:
+    """Class rows with their group's weighted F1 and precision repeated on each row.
+
+    A window over the (small) class table, so the scored rows behind it are
+    computed once rather than once per side of a self-join.
+    """
+    group = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    n = F.sum("support").over(group)
+    return classes.withColumn("weighted_f1", F.sum(F.col("f_measure") * F.col("support")).over(group) / n).withColumn(
+        "weighted_precision", F.sum(F.col("precision") * F.col("support")).over(group) / n
+    )
+
+
 def accuracy_and_f1(confusion: DataFrame, keys: list[str]) -> DataFrame:
     """n, accuracy and weighted F1 per group, from confusion counts."""
     summary = weighted_metrics(class_metrics(confusion, keys), keys)

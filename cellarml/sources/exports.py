@@ -69,20 +69,27 @@ def attach_headers(lines: DataFrame, hdr: DataFrame) -> DataFrame:
 
 
 def data_lines(with_header: DataFrame) -> DataFrame:
-    """Keep data lines (non-empty, not a repeated header) and split them into fields.
+    """Keep data lines (non-empty, not a repeated header) and split them into cleaned fields.
 
     Input: file_id, line_no, line, header (trimmed), n_columns. Output adds
-    ``fields``, the trimmed line split on ';'.
+    ``fields``: the trimmed line split on ';', each field trimmed and
+    stripped of one pair of double quotes. Only a line holding a quote or
+    white space needs per-field cleaning; the others are split as they are.
     """
     trimmed = trim_space("line")
     kept = with_header.filter((trimmed != "") & (trimmed != F.col("header")))
-    return kept.select("file_id", "line_no", "line", F.split(trimmed, ";", -1).alias("fields"), "n_columns")
+    raw = F.split(F.col("trimmed"), ";", -1)
+    needs_cleaning = F.col("trimmed").rlike(r'[\s"]')
+    fields = F.when(needs_cleaning, F.transform(raw, clean_field)).otherwise(raw)
+    return kept.select("file_id", "line_no", "line", trimmed.alias("trimmed"), "n_columns").select(
+        "file_id", "line_no", "line", fields.alias("fields"), "n_columns"
+    )
 
 
 def field(fields: Column, position: Column | int) -> Column:
-    """Cleaned field at a 1-based position, null when the line is too short."""
+    """Field at a 1-based position, null when the line is too short."""
     pos = F.lit(position) if isinstance(position, int) else position
-    return clean_field(F.try_element_at(fields, pos))
+    return F.try_element_at(fields, pos)
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -91,6 +98,10 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     return classify(attach_headers(lines, headers(lines)))
 
 
+# The first 11 fields and the last, joined by ';', all plain decimal numbers.
+_ALL_DECIMAL = r"^(-?[0-9]+(\.[0-9]+)?;){11}-?[0-9]+(\.[0-9]+)?$"
+
+
 def classify(with_header: DataFrame) -> DataFrame:
     """Values and validity reason of each data line, given its file's header.
 
@@ -99,39 +110,55 @@ def classify(with_header: DataFrame) -> DataFrame:
     (null when not a plain decimal), quality (double, the field at the
     header's last position), reason (null for a valid line).
 
-    Fields are cleaned once in a first projection and checked in a second,
-    which keeps each generated method small.
+    One regular expression checks the 12 bound fields of a line at once;
+    fields are checked one by one only on lines that fail it.
     """
     dl = data_lines(with_header)
     fields = F.col("fields")
-    raw = [f"__v{i}" for i in range(len(FEATURES))]
-    cleaned = dl.select(
+    n = len(FEATURES)
+    bound = F.concat_ws(";", F.slice(fields, 1, n), F.element_at(fields, -1))
+    staged = dl.select(
         "file_id",
         "line_no",
         "line",
         "n_columns",
         F.size(fields).alias("n_fields"),
-        *[field(fields, i + 1).alias(r) for i, r in enumerate(raw)],
-        field(fields, F.size(fields)).alias("__last_own"),
+        *[field(fields, i + 1).alias(f"__v{i}") for i in range(n)],
+        F.element_at(fields, -1).alias("__last_own"),
         field(fields, F.col("n_columns")).alias("__last"),
+        (F.size(fields) >= n + 1).alias("__wide"),
+        bound.rlike(_ALL_DECIMAL).alias("__all_decimal"),
     )
+    all_decimal = F.col("__wide") & F.col("__all_decimal")
+
+    def decimal(c: str) -> Column:
+        return F.coalesce(F.col(c).rlike(PLAIN_DECIMAL), F.lit(False))
+
+    def value(c: str) -> Column:
+        return F.when(all_decimal | decimal(c), F.col(c).try_cast("double"))
+
     usable = F.col("n_columns") >= MIN_COLUMNS
-    decimal = {c: F.coalesce(F.col(c).rlike(PLAIN_DECIMAL), F.lit(False)) for c in raw + ["__last_own", "__last"]}
-    all_numeric = F.lit(True)
-    for c in raw + ["__last_own"]:
-        all_numeric = all_numeric & decimal[c]
     q = F.col("__last_own").try_cast("double")
     whole_in_range = (q >= 0) & (q <= 9) & (q == F.floor(q))
     reason = (
         F.when(~usable, F.lit("bad_file"))
         .when(F.col("n_fields") != F.col("n_columns"), F.lit("field_count"))
-        .when(~all_numeric, F.lit("not_numeric"))
+        .when(~all_decimal, F.lit("not_numeric"))
         .when(~whole_in_range, F.lit("label_range"))
     )
-    values = [F.when(decimal[r], F.col(r).try_cast("double")).alias(f) for r, f in zip(raw, FEATURES)]
-    quality = F.when(decimal["__last"], F.col("__last").try_cast("double")).alias("quality")
-    return cleaned.select(
-        "file_id", "line_no", "line", "n_columns", usable.alias("usable"), *values, quality, reason.alias("reason")
+    # The header's last position is the line's last field unless the field count differs.
+    quality = F.when(
+        (F.col("n_fields") == F.col("n_columns")) & all_decimal, F.col("__last").try_cast("double")
+    ).otherwise(F.when(decimal("__last"), F.col("__last").try_cast("double")))
+    return staged.select(
+        "file_id",
+        "line_no",
+        "line",
+        "n_columns",
+        usable.alias("usable"),
+        *[value(f"__v{i}").alias(f) for i, f in enumerate(FEATURES)],
+        quality.alias("quality"),
+        reason.alias("reason"),
     )
 
 
@@ -170,8 +197,8 @@ def inferred_types(lines: DataFrame) -> DataFrame:
         "file_id", (F.col("pos") + 1).cast("int").alias("position"), clean_field("raw").alias("name")
     )
     dl = data_lines(attach_headers(lines, hdr))
-    values = dl.select("file_id", F.posexplode("fields").alias("pos", "raw")).select(
-        "file_id", (F.col("pos") + 1).cast("int").alias("position"), clean_field("raw").alias("v")
+    values = dl.select("file_id", F.posexplode("fields").alias("pos", "v")).select(
+        "file_id", (F.col("pos") + 1).cast("int").alias("position"), "v"
     ).filter(F.col("v") != "")
     is_int = F.col("v").rlike(PLAIN_INTEGER) & F.col("v").try_cast("int").isNotNull()
     is_dec = F.col("v").rlike(PLAIN_DECIMAL)
