@@ -64,15 +64,5 @@ def clean_field(c: str | Column) -> Column:
     return F.regexp_replace(col(c), QUOTED_OR_EDGE_SPACE, "$1")
 
 
-def is_plain_decimal(c: str | Column) -> Column:
-    return col(c).rlike(PLAIN_DECIMAL)
-
-
-def decimal_or_null(c: str | Column) -> Column:
-    """The field's value as a double when it is a plain decimal number, else null."""
-    c = col(c)
-    return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast("double"))
-
-
 def feature_array(features: list[str] = FEATURES) -> Column:
     return F.array(*[F.col(f).cast("double") for f in features])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarml.operators.models import (
@@ -18,9 +18,8 @@ from cellarml.operators.models import (
     ClassScoreModel,
     TermsLinearModel,
     VotingForestModel,
-    _FeatureModel,
+    FeatureModel,
 )
-from cellarml.operators import scoring
 from cellarml.schema import FEATURES, FOREST, LINEAR, LOGISTIC, NAIVE_BAYES
 
 # Upper bounds on catalog rows collected to the driver.
@@ -33,7 +32,7 @@ class CatalogModel:
     model_id: int
     family: str
     path: str
-    model: _FeatureModel | None
+    model: FeatureModel | None
 
 
 def _bounded_collect(df: DataFrame, limit: int, what: str) -> list:
@@ -43,7 +42,7 @@ def _bounded_collect(df: DataFrame, limit: int, what: str) -> list:
     return rows
 
 
-def build_model(family: str, terms: list, nodes: list) -> _FeatureModel | None:
+def build_model(family: str, terms: list, nodes: list) -> FeatureModel | None:
     """A model from its parameter rows, or None when they cannot form one."""
     if family == LINEAR:
         if not terms:
@@ -142,7 +141,7 @@ def forest_from_nodes(nodes: DataFrame, model_id: int | None = None) -> VotingFo
 
 def score_models_wide(
     df: DataFrame,
-    entries: list[tuple[int, _FeatureModel]],
+    entries: list[tuple[int, FeatureModel]],
     keep: list[str],
     round_linear: bool = False,
 ) -> tuple[DataFrame, dict[int, str]]:
@@ -175,7 +174,7 @@ def score_models_wide(
 
 def score_models(
     df: DataFrame,
-    entries: list[tuple[int, _FeatureModel]],
+    entries: list[tuple[int, FeatureModel]],
     keep: list[str],
     round_linear: bool = False,
 ) -> DataFrame:
@@ -191,5 +190,5 @@ def score_models(
     return wide.select(*keep, F.explode(F.array(*items)).alias("__p")).select(*keep, "__p.model_id", "__p.prediction")
 
 
-def catalog_entries(catalog: list[CatalogModel]) -> list[tuple[int, _FeatureModel]]:
+def catalog_entries(catalog: list[CatalogModel]) -> list[tuple[int, FeatureModel]]:
     return [(c.model_id, c.model) for c in catalog if c.model is not None]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from cellarml.operators.catalog import CatalogModel
-from cellarml.operators.models import _FeatureModel, load_model, save_model
+from cellarml.operators.models import FeatureModel, load_model, save_model
 
 SCHEME = "store://"
 
@@ -39,6 +39,6 @@ def publish(catalog: list[CatalogModel], root: str, overwrite: bool = False) ->
     return out
 
 
-def load_many(spark: SparkSession, locations: dict[int, tuple[str, str | None]]) -> dict[int, _FeatureModel]:
+def load_many(spark: SparkSession, locations: dict[int, tuple[str, str | None]]) -> dict[int, FeatureModel]:
     """Load each model once: model_id -> (directory, requested family or None)."""
     return {mid: load_model(spark, where, family) for mid, (where, family) in locations.items()}

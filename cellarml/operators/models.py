@@ -34,7 +34,7 @@ def _identity(x):
     return x
 
 
-class _FeatureModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+class FeatureModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     featureCols = Param(Params._dummy(), "featureCols", "feature columns in model order", TypeConverters.toListString)
     predictionCol = Param(Params._dummy(), "predictionCol", "output column", TypeConverters.toString)
     family = Param(Params._dummy(), "family", "model family name", TypeConverters.toString)
@@ -50,7 +50,7 @@ class _FeatureModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return dataset.withColumn(self.getOrDefault(self.predictionCol), self.prediction_expr())
 
 
-class TermsLinearModel(_FeatureModel):
+class TermsLinearModel(FeatureModel):
     intercept = Param(Params._dummy(), "intercept", "intercept", TypeConverters.toFloat)
     coefficients = Param(Params._dummy(), "coefficients", "one weight per feature", TypeConverters.toListFloat)
 
@@ -67,7 +67,7 @@ class TermsLinearModel(_FeatureModel):
         )
 
 
-class ClassScoreModel(_FeatureModel):
+class ClassScoreModel(FeatureModel):
     labels = Param(Params._dummy(), "labels", "class labels", TypeConverters.toListFloat)
     intercepts = Param(Params._dummy(), "intercepts", "per-class intercept or log prior", TypeConverters.toListFloat)
     coefficientMatrix = Param(Params._dummy(), "coefficientMatrix", "per-class weights", _identity)
@@ -120,7 +120,7 @@ class ClassScoreModel(_FeatureModel):
         return out.withColumn(self.getOrDefault(self.predictionCol), self.pick_expr(name)).drop(name)
 
 
-class VotingForestModel(_FeatureModel):
+class VotingForestModel(FeatureModel):
     nodes = Param(
         Params._dummy(),
         "nodes",
@@ -196,7 +196,7 @@ def saved_family(spark: SparkSession, path: str) -> str:
     return _CLASS_FAMILY[cls]
 
 
-def save_model(model: _FeatureModel, path: str, overwrite: bool = False) -> None:
+def save_model(model: FeatureModel, path: str, overwrite: bool = False) -> None:
     """Save a model directory; an existing directory is an error unless ``overwrite``."""
     writer = model.write()
     if overwrite:
@@ -204,7 +204,7 @@ def save_model(model: _FeatureModel, path: str, overwrite: bool = False) -> None
     writer.save(path)
 
 
-def load_model(spark: SparkSession, path: str, model_type: str | None = None) -> _FeatureModel:
+def load_model(spark: SparkSession, path: str, model_type: str | None = None) -> FeatureModel:
     """Load a saved model; with ``model_type``, refuse a model of another family."""
     family = saved_family(spark, path)
     if model_type is not None:

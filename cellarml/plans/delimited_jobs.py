@@ -7,7 +7,6 @@ a fixed schema, trains, reports on validation and saves the model.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from cellarml import workspace
 from cellarml.functions import metrics

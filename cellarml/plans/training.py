@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellarml import workspace
 from cellarml.functions import metrics
-from cellarml.functions.columns import round_half_even
 from cellarml.operators import training as tr
 from cellarml.operators.catalog import score_models
 from cellarml.operators.models import save_model
 from cellarml.operators.samples import valid_samples
-from cellarml.schema import FEATURES, FOREST, LABEL, LINEAR, LOGISTIC, NAIVE_BAYES
+from cellarml.schema import FOREST, LABEL, LINEAR, LOGISTIC, NAIVE_BAYES
 from cellarml.sources.tables import read_table
 
 

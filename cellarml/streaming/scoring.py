@@ -9,7 +9,6 @@ state, and copies carry the same features, so the first copy decides.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellarml.functions.columns import features_finite
 from cellarml.operators.models import VotingForestModel

@@ -86,3 +86,14 @@ def test_delimited_round_trip(spark, scratch):
     back = read_samples(spark, f"{scratch}/train")
     assert back.schema == df.schema
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_type_inferring_read(spark, scratch):
+    from cellarml.sources.delimited import infer_samples
+
+    path = f"{scratch}/inferred.csv"
+    with open(path, "w") as fh:
+        fh.write('"fixed acidity";"ph";"quality"\n7.4;3.5;5\n7,8;3.2;6\n')
+    df = infer_samples(spark, path)
+    types = dict(df.dtypes)
+    assert types == {"fixed acidity": "string", "ph": "double", "quality": "int"}
