@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal, getcontext
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -27,14 +28,22 @@ from cellarml.schema import FEATURES, LABEL, LOGISTIC, NAIVE_BAYES, NUM_CLASSES
 
 GRAM_COLUMNS = FEATURES + [LABEL]
 
+getcontext().prec = 60
+
 
 def _pairs(k: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(k) for j in range(i, k)]
 
 
+# Values enter the cross products as DECIMAL(20, 10): exact for measurements with up
+# to 10 decimals, and decimal sums do not depend on the order rows are added in, so
+# the sums (and every fit derived from them) are the same on every run and layout.
+EXACT_VALUE = "decimal(20,10)"
+
+
 def gram_aggregate(rows: DataFrame) -> DataFrame:
-    """One row: n and sum(x_i * x_j) for i <= j over the features and the label."""
-    x = [F.col(c).cast("double") for c in GRAM_COLUMNS]
+    """One row: n and sum(x_i * x_j) for i <= j over the features and the label (exact decimals)."""
+    x = [F.col(c).cast(EXACT_VALUE) for c in GRAM_COLUMNS]
     sums = [F.sum(x[i] * x[j]).alias(f"s_{i}_{j}") for i, j in _pairs(len(x))]
     return rows.agg(F.count(F.lit(1)).alias("n"), *sums)
 
@@ -43,7 +52,11 @@ def gram_table(rows: DataFrame) -> DataFrame:
     """One row per pair i <= j: value = sum(x_i * x_j) / n, with n repeated."""
     wide = gram_aggregate(rows)
     items = [
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.try_divide(F.col(f"s_{i}_{j}"), F.col("n")).alias("value"))
+        F.struct(
+            F.lit(i).alias("i"),
+            F.lit(j).alias("j"),
+            F.try_divide(F.col(f"s_{i}_{j}").cast("double"), F.col("n")).alias("value"),
+        )
         for i, j in _pairs(len(GRAM_COLUMNS))
     ]
     return wide.select(F.explode(F.array(*items)).alias("g"), "n").select(
@@ -70,7 +83,8 @@ class Gram:
         k = len(GRAM_COLUMNS)
         m = np.zeros((k, k))
         for i, j in _pairs(k):
-            m[i, j] = m[j, i] = r[f"s_{i}_{j}"] / n
+            # Exact decimal sum divided exactly, then rounded once to a double.
+            m[i, j] = m[j, i] = float(Decimal(r[f"s_{i}_{j}"]) / Decimal(n))
         return cls(n, m)
 
     def mse(self, w: np.ndarray, intercept: float = 0.0) -> float:

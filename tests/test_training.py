@@ -135,3 +135,12 @@ def test_forest_describe_laws(spark, tables):
         ok, depth = check_tree({k: SimpleNamespace(**v.asDict()) for k, v in t.items()})
         assert ok and depth <= 4
         assert all(v["prediction"] in {float(c) for c in range(10)} for v in t.values() if v["is_leaf"])
+
+
+def test_linear_fit_does_not_depend_on_partitioning(spark, tables):
+    from cellarml.operators.samples import valid_samples
+    from cellarml.sources.tables import read_table
+
+    rows = valid_samples(read_table(spark, tables, "wine_samples"), ["split"]).filter(F.col("split") == "train")
+    results = [tr.train_linear(rows.repartition(k))[1] for k in (1, 4, 13)]
+    assert all(r == results[0] for r in results)
