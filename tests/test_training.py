@@ -144,3 +144,22 @@ def test_linear_fit_does_not_depend_on_partitioning(spark, tables):
     rows = valid_samples(read_table(spark, tables, "wine_samples"), ["split"]).filter(F.col("split") == "train")
     results = [tr.train_linear(rows.repartition(k))[1] for k in (1, 4, 13)]
     assert all(r == results[0] for r in results)
+
+
+def test_described_forest_reproduces_forest_train(spark, tables):
+    from cellarml.operators.catalog import score_models
+    from cellarml.operators.models import VotingForestModel
+    from cellarml.operators.samples import valid_samples
+    from cellarml.sources.tables import read_table
+
+    predicted = {r["sample_id"]: r["prediction"] for r in jobs.forest_train(spark, tables).collect()}
+    nodes = jobs.forest_describe(spark, tables).collect()
+    model = VotingForestModel([[n.tree_id, n.node_id, n.feature, n.threshold, n.left_id, n.right_id, n.prediction] for n in nodes])
+    val = valid_samples(read_table(spark, tables, "wine_samples"), ["split"]).filter(F.col("split") == "validation")
+    walked = {r["sample_id"]: r["prediction"] for r in score_models(val, [(0, model)], ["sample_id"]).collect()}
+    assert walked == predicted
+    train = valid_samples(read_table(spark, tables, "wine_samples"), ["split"]).filter(F.col("split") == "train").toPandas()
+    for n in nodes:
+        if not n.is_leaf:
+            values = train[FEATURES[n.feature]]
+            assert values.min() <= n.threshold <= values.max()
