@@ -133,3 +133,7 @@ GRAM_SUMS_SQL = "WITH " + _VALID_SQL + ",\nt AS (SELECT * FROM v WHERE split = '
     for j, b in enumerate(_PROFILE_COLUMNS)
     if i <= j
 )
+
+LABELED_FEATURES_SQL = "WITH " + _VALID_SQL + f"""
+SELECT sample_id, split, [{_FEATURES_SQL}] AS features, CAST(quality AS DOUBLE) AS label FROM v
+"""

@@ -131,3 +131,26 @@ def retrain_and_compare(spark: SparkSession, base: str, model_root: str | None =
     summary = metrics.accuracy_and_f1(conf, ["model_id"])
     names = spark.createDataFrame([(i, f) for i, f, _ in models], "model_id long, family string")
     return summary.join(F.broadcast(names), "model_id").select("family", "n", "accuracy", "weighted_f1")
+
+
+# Reference SQL (DuckDB): the closed-form Naive Bayes parameters with smoothing 1.
+_NB_FEATURES = [
+    "fixed_acidity", "volatile_acidity", "citric_acid", "residual_sugar", "chlorides", "free_sulfur_dioxide",
+    "total_sulfur_dioxide", "density", "ph", "sulphates", "alcohol",
+]
+NAIVE_BAYES_TRAIN_SQL = (
+    """
+WITH d AS (SELECT DISTINCT ON (sample_id) * FROM wine_samples),
+t AS (SELECT * FROM d WHERE split = 'train' AND quality BETWEEN 0 AND 9 AND """
+    + " AND ".join(f"coalesce(isfinite({f}), false) AND {f} >= 0" for f in _NB_FEATURES)
+    + """),
+c AS (SELECT CAST(quality AS DOUBLE) AS label, count(*) AS n_c, """
+    + ", ".join(f"sum({f}) AS s{i}" for i, f in enumerate(_NB_FEATURES))
+    + """ FROM t GROUP BY quality),
+k AS (SELECT sum(n_c) AS n, count(*) AS k FROM c)
+SELECT label, ln(n_c + 1) - ln(n + k) AS intercept, ["""
+    + ", ".join(f"ln(s{i} + 1) - ln(" + " + ".join(f"s{j}" for j in range(11)) + " + 11)" for i in range(11))
+    + """] AS coefficients
+FROM c, k
+"""
+)

@@ -163,3 +163,51 @@ def test_described_forest_reproduces_forest_train(spark, tables):
         if not n.is_leaf:
             values = train[FEATURES[n.feature]]
             assert values.min() <= n.threshold <= values.max()
+
+
+def test_forest_training_job_laws(spark, data_root):
+    import os
+
+    from cellarml.plans import jobs as export_jobs
+    from cellarml.sources import exports as ex
+    from cellarml.sources.tables import read_table
+
+    tables = os.path.join(data_root, "sf0.01")
+    result = export_jobs.run_forest_training(spark, tables)
+    classes = result.reports["class_metrics"].collect()
+    rows = ex.with_role(ex.valid_rows(ex.parsed_lines(read_table(spark, tables, "sample_lines"))), read_table(spark, tables, "sample_files"))
+    labels = [r["quality"] for r in rows.filter(F.col("role") == "validation").collect()]
+    assert sum(r["support"] for r in classes) == len(labels)
+    assert all(0 <= r[m] <= 1 for r in classes for m in ("precision", "recall", "f_measure"))
+    w = result.reports["weighted_metrics"].first()
+    assert w["weighted_recall"] > max(labels.count(c) for c in set(labels)) / len(labels)
+    assert result.reports["forest_nodes"].select("tree_id").distinct().count() == 60
+
+
+def test_linear_training_job_matches_row_by_row_loop(spark, tables):
+    from cellarml.plans import jobs as export_jobs
+    from cellarml.sources import exports as ex
+    from cellarml.sources.tables import read_table
+
+    out = export_jobs.linear_training_job(spark, tables).first()
+    rows = ex.with_role(ex.valid_rows(ex.parsed_lines(read_table(spark, tables, "sample_lines"))), read_table(spark, tables, "sample_files"))
+    from decimal import Decimal
+
+    train = rows.filter(F.col("role") == "train").collect()
+    cols = [[Decimal(repr(float(r[f]))) for f in FEATURES] + [Decimal(int(r["quality"]))] for r in train]
+    n = len(cols)
+    # Exact cross-product sums, row by row, rounded once: the documented meaning of G and b.
+    S = [[sum(c[i] * c[j] for c in cols) for j in range(12)] for i in range(12)]
+    G = np.array([[float(S[i][j] / n) for j in range(11)] for i in range(11)])
+    b = np.array([float(S[i][11] / n) for i in range(11)])
+    y = [c[11] for c in cols]
+    w = np.zeros(11)
+    for t in range(1, 1001):
+        nxt = w - 0.001 / math.sqrt(t) * (G @ w - b)
+        done = t >= 2 and np.linalg.norm(nxt - w) < 0.001 * max(np.linalg.norm(nxt), 1.0)
+        w = nxt
+        if done:
+            break
+    assert out["n"] == len(y)
+    assert out["iterations"] == t
+    assert np.allclose(out["weights"], w, rtol=1e-12)
