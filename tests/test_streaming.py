@@ -102,3 +102,48 @@ def test_window_metrics_set_late_rows_aside(spark, scratch):
     assert got[0]["mse"] == (0.0 + 0.25) / 2
     late = monitoring.late_rows(spark, root).collect()
     assert [(r["log_id"], r["delay_hours"]) for r in late] == [(2, 50.0)]
+
+
+def _split_table(src_file, folder, parts):
+    """Copy a table into ``parts`` files (rows dealt round-robin), to arrive as separate batches."""
+    table = pq.read_table(src_file)
+    os.makedirs(folder, exist_ok=True)
+    idx = list(range(table.num_rows))
+    for k in range(parts):
+        pq.write_table(table.take(idx[k::parts]), os.path.join(folder, f"part{k}.parquet"))
+
+
+def test_request_stream_equals_batch_answers(spark, tables, scratch):
+    from cellarml.plans.jobs import RequestServer, evaluate_saved_by_type
+    from cellarml.streaming import requests
+
+    src = f"{scratch}/requests"
+    _split_table(os.path.join(tables, "score_requests.parquet"), src, 3)
+    schema = spark.read.parquet(src).schema
+    server = RequestServer(spark, tables, materialize_to=f"{scratch}/served")
+    root = f"{scratch}/answers"
+    for _ in range(2):
+        requests.start(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src), server.answer, root)
+    got = sorted(requests.answers(spark, root).collect(), key=str)
+    want = sorted(evaluate_saved_by_type(spark, tables).collect(), key=str)
+    assert got == want
+
+
+def test_sample_stream_scores_each_sample_once(spark, tables, scratch):
+    from cellarml.operators.catalog import forest_from_nodes
+    from cellarml.plans.catalog import forest_predict
+    from cellarml.streaming import scoring
+
+    src = f"{scratch}/samples"
+    _split_table(os.path.join(tables, "wine_samples.parquet"), src, 2)
+    # A second copy of one part arrives later: its samples are repeats.
+    pq.write_table(pq.read_table(os.path.join(src, "part0.parquet")), os.path.join(src, "zlate.parquet"))
+    schema = spark.read.parquet(src).schema
+    forest = forest_from_nodes(spark.read.parquet(os.path.join(tables, "forest_nodes.parquet")), 201)
+    root = f"{scratch}/scored"
+    for _ in range(2):
+        scoring.start(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src), forest, root)
+    got = {r["sample_id"]: r["prediction"] for r in scoring.predictions(spark, root).collect()}
+    assert len(got) == scoring.predictions(spark, root).count()
+    want = {r["sample_id"]: r["prediction"] for r in forest_predict(spark, tables).filter("model_id = 201").collect()}
+    assert got == want
