@@ -15,53 +15,98 @@
 from __future__ import annotations
 
 import math
-from decimal import Decimal, getcontext
+from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarml.operators.models import ClassScoreModel, TermsLinearModel, VotingForestModel
+from cellarml.functions.shipping import ship_by_value
 from cellarml.schema import FEATURES, LABEL, LOGISTIC, NAIVE_BAYES, NUM_CLASSES
 
-GRAM_COLUMNS = FEATURES + [LABEL]
+ship_by_value(__name__)
 
-getcontext().prec = 60
+GRAM_COLUMNS = FEATURES + [LABEL]
 
 
 def _pairs(k: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(k) for j in range(i, k)]
 
 
-# Values enter the cross products as DECIMAL(20, 10): exact for measurements with up
-# to 10 decimals, and decimal sums do not depend on the order rows are added in, so
-# the sums (and every fit derived from them) are the same on every run and layout.
-EXACT_VALUE = "decimal(20,10)"
+# Exact cross-product sums. Measurements are recorded with at most a few decimals, so
+# each value is taken as an integer count of millionths (checked per row: the value
+# must equal that count / 1e6 exactly and stay below 2000). Within each Arrow batch the
+# integers are split into 16-bit halves, H and L, and the cross products come from four
+# small matrix products (H'H, H'L, L'H, L'L) whose entries stay below 2^53, so they are
+# exact in float64; the batch totals are exact integers, and Spark adds them up as
+# DECIMAL(38, 0). Integer sums do not depend on the order rows are added in, so the
+# sums -- and every fit derived from them -- are the same on every run and layout. If
+# any value is not of that form, a second pass sums exact decimals instead.
+SCALE = 10**6
+MAX_ABS = 2000.0
+HALF = 16
+MAX_BATCH_ROWS = 1 << 20
+DECIMAL_VALUE = "decimal(20,10)"
+
+
+def _batch_sums(batches):
+    k = len(GRAM_COLUMNS)
+    pairs = _pairs(k)
+    for pdf in batches:
+        x = pdf.to_numpy(dtype=np.float64, na_value=np.nan)
+        for start in range(0, len(x), MAX_BATCH_ROWS):
+            chunk = x[start : start + MAX_BATCH_ROWS]
+            scaled = np.rint(chunk * SCALE)
+            with np.errstate(invalid="ignore"):
+                fits = np.all((np.abs(chunk) < MAX_ABS) & (scaled / SCALE == chunk), axis=1)
+            ints = scaled[fits].astype(np.int64)
+            hi = (ints >> HALF).astype(np.float64)
+            lo = (ints & ((1 << HALF) - 1)).astype(np.float64)
+            hh, hl, ll = hi.T @ hi, hi.T @ lo, lo.T @ lo
+            row = {"n": [len(chunk)], "n_unfit": [int((~fits).sum())]}
+            for i, j in pairs:
+                total = (int(hh[i, j]) << (2 * HALF)) + ((int(hl[i, j]) + int(hl[j, i])) << HALF) + int(ll[i, j])
+                row[f"s_{i}_{j}"] = [str(total)]
+            yield pd.DataFrame(row)
+
+
+def _integer_sums(rows: DataFrame) -> DataFrame:
+    names = [f"s_{i}_{j}" for i, j in _pairs(len(GRAM_COLUMNS))]
+    schema = "n long, n_unfit long, " + ", ".join(f"{c} string" for c in names)
+    values = rows.select(*[F.col(c).cast("double").alias(c) for c in GRAM_COLUMNS])
+    partial = values.mapInPandas(_batch_sums, schema)
+    return partial.agg(
+        F.sum("n").alias("n"),
+        F.sum("n_unfit").alias("n_unfit"),
+        *[F.sum(F.col(c).cast("decimal(38,0)")).alias(c) for c in names],
+    )
+
+
+def exact_sums(rows: DataFrame) -> tuple[int, dict[tuple[int, int], Fraction]]:
+    """n and the exact sums of x_i * x_j (i <= j) over the features and the label."""
+    r = _integer_sums(rows).first()
+    n = int(r["n"] or 0)
+    if n and not r["n_unfit"]:
+        unit = SCALE * SCALE
+        return n, {(i, j): Fraction(int(r[f"s_{i}_{j}"]), unit) for i, j in _pairs(len(GRAM_COLUMNS))}
+    d = _decimal_sums(rows).first()
+    return int(d["n"]), {(i, j): Fraction(str(d[f"s_{i}_{j}"] or 0)) for i, j in _pairs(len(GRAM_COLUMNS))}
 
 
-def gram_aggregate(rows: DataFrame) -> DataFrame:
-    """One row: n and sum(x_i * x_j) for i <= j over the features and the label (exact decimals)."""
-    x = [F.col(c).cast(EXACT_VALUE) for c in GRAM_COLUMNS]
-    sums = [F.sum(x[i] * x[j]).alias(f"s_{i}_{j}") for i, j in _pairs(len(x))]
-    return rows.agg(F.count(F.lit(1)).alias("n"), *sums)
+def _decimal_sums(rows: DataFrame) -> DataFrame:
+    x = [F.col(c).cast(DECIMAL_VALUE) for c in GRAM_COLUMNS]
+    return rows.agg(F.count(F.lit(1)).alias("n"), *[F.sum(x[i] * x[j]).alias(f"s_{i}_{j}") for i, j in _pairs(len(x))])
 
 
 def gram_table(rows: DataFrame) -> DataFrame:
-    """One row per pair i <= j: value = sum(x_i * x_j) / n, with n repeated."""
-    wide = gram_aggregate(rows)
-    items = [
-        F.struct(
-            F.lit(i).alias("i"),
-            F.lit(j).alias("j"),
-            F.try_divide(F.col(f"s_{i}_{j}").cast("double"), F.col("n")).alias("value"),
-        )
-        for i, j in _pairs(len(GRAM_COLUMNS))
-    ]
-    return wide.select(F.explode(F.array(*items)).alias("g"), "n").select(
-        F.col("g.i").cast("int").alias("i"), F.col("g.j").cast("int").alias("j"), F.col("g.value").alias("value"), "n"
-    )
+    """One row per pair i <= j: value = sum(x_i * x_j) / n (exact, rounded once), n repeated."""
+    n, sums = exact_sums(rows)
+    data = [(i, j, float(v / n) if n else None, n) for (i, j), v in sorted(sums.items())]
+    return rows.sparkSession.createDataFrame(data, "i int, j int, value double, n bigint")
 
 
 class Gram:
@@ -76,15 +121,14 @@ class Gram:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Gram":
-        r = gram_aggregate(rows).first()
-        n = int(r["n"])
+        n, sums = exact_sums(rows)
         if n == 0:
             raise ValueError("no training rows")
         k = len(GRAM_COLUMNS)
         m = np.zeros((k, k))
-        for i, j in _pairs(k):
-            # Exact decimal sum divided exactly, then rounded once to a double.
-            m[i, j] = m[j, i] = float(Decimal(r[f"s_{i}_{j}"]) / Decimal(n))
+        for (i, j), v in sums.items():
+            # Exact sum divided exactly, then rounded once to a double.
+            m[i, j] = m[j, i] = float(v / n)
         return cls(n, m)
 
     def mse(self, w: np.ndarray, intercept: float = 0.0) -> float:

@@ -211,3 +211,22 @@ def test_linear_training_job_matches_row_by_row_loop(spark, tables):
     assert out["n"] == len(y)
     assert out["iterations"] == t
     assert np.allclose(out["weights"], w, rtol=1e-12)
+
+
+@pytest.mark.parametrize("extra_digits", [False, True])
+def test_exact_sums_match_fractions(spark, extra_digits):
+    from fractions import Fraction
+
+    rng = random.Random(9)
+    rows = []
+    for _ in range(50):
+        x = [round(rng.uniform(-5, 400), 6) for _ in range(11)]
+        rows.append((*x, rng.randint(0, 9)))
+    if extra_digits:
+        # A value with seven decimals cannot be counted in millionths: the decimal pass is used.
+        rows[0] = (0.1234567,) + rows[0][1:]
+    n, sums = tr.exact_sums(spark.createDataFrame(rows, COLS))
+    assert n == len(rows)
+    vals = [[Fraction(repr(float(v))) for v in r] for r in rows]
+    for (i, j), got in sums.items():
+        assert got == sum(v[i] * v[j] for v in vals)
