@@ -168,6 +168,19 @@ class VotingForestModel(FeatureModel):
     def num_trees(self) -> int:
         return len({int(n[0]) for n in self.getOrDefault(self.nodes)})
 
+    def describe(self, spark: SparkSession) -> DataFrame:
+        """The forest as a node table: tree_id, node_id, is_leaf, feature, threshold,
+        left_id, right_id, prediction (split fields null at leaves, prediction null at splits)."""
+        rows = [
+            (int(t), int(n), f is None, None if f is None else int(f), None if f is None else float(thr),
+             None if f is None else int(l), None if f is None else int(r), None if f is not None else float(p))
+            for t, n, f, thr, l, r, p in self.getOrDefault(self.nodes)
+        ]
+        return spark.createDataFrame(
+            rows,
+            "tree_id int, node_id int, is_leaf boolean, feature int, threshold double, left_id int, right_id int, prediction double",
+        )
+
 
 _CLASS_FAMILY = {
     "TermsLinearModel": LINEAR,

@@ -215,3 +215,26 @@ def gram_sums(samples: DataFrame) -> DataFrame:
 
     v = valid_samples(samples, ["split"]).filter(F.col("split") == "train")
     return gram_table(v)
+
+
+def to_labeled(df: DataFrame, feature_cols: list[str] | None = None, label_col: str | None = None) -> DataFrame:
+    """Bind a table by position: the first 11 columns are the features, the last is the label.
+
+    Output: ``features`` (array of 11 doubles in model order) and ``label``
+    (double). Columns in between (a 13th colour column) are ignored. A
+    table with 11 or fewer columns is refused, because its label would also
+    be a feature; so is a label named among the features. Names with
+    blanks, dots or quotes work, since columns are taken by position.
+    """
+    cols = df.columns
+    features = list(feature_cols) if feature_cols is not None else cols[: len(FEATURES)]
+    label = label_col if label_col is not None else cols[-1]
+    if feature_cols is None and len(cols) <= len(FEATURES):
+        raise ValueError(f"table has {len(cols)} columns; at least {len(FEATURES) + 1} are needed so the label is not a feature")
+    if len(features) != len(FEATURES):
+        raise ValueError(f"expected {len(FEATURES)} feature columns, got {len(features)}")
+    if label in features:
+        raise ValueError(f"label column {label!r} is also a feature")
+    feats = [F.col(f"`{c.replace('`', '``')}`").cast("double") for c in features]
+    lab = F.col(f"`{label.replace('`', '``')}`").cast("double")
+    return df.select(F.array(*feats).alias("features"), lab.alias("label"))

@@ -97,3 +97,19 @@ def test_type_inferring_read(spark, scratch):
     df = infer_samples(spark, path)
     types = dict(df.dtypes)
     assert types == {"fixed acidity": "string", "ph": "double", "quality": "int"}
+
+
+def test_to_labeled_binds_by_position(spark):
+    import pytest
+
+    from cellarml.operators.samples import to_labeled
+
+    names = [f'col.{i} "x"' for i in range(12)]
+    wide = spark.createDataFrame([tuple(float(i) for i in range(12)) + ("red", 5)], ", ".join(f"`{n}` double" for n in names) + ", colour string, q int")
+    row = to_labeled(wide).first()
+    assert row["features"] == [float(i) for i in range(11)] and row["label"] == 5.0
+    narrow = spark.createDataFrame([tuple(float(i) for i in range(11))], ", ".join(f"c{i} double" for i in range(11)))
+    with pytest.raises(ValueError, match="label"):
+        to_labeled(narrow)
+    with pytest.raises(ValueError, match="also a feature"):
+        to_labeled(wide, feature_cols=names[:11], label_col=names[0])

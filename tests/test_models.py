@@ -81,3 +81,14 @@ def test_naive_bayes_null_on_negative_feature(spark):
     out = {r["id"]: r["prediction"] for r in _models()["NaiveBayesModel"].transform(_samples(spark)).collect()}
     assert out[3] is None
     assert all(v is not None for k, v in out.items() if k != 3)
+
+
+def test_forest_describe_round_trip(spark):
+    model = VotingForestModel(FOREST)
+    nodes = model.describe(spark).collect()
+    again = VotingForestModel([[n.tree_id, n.node_id, n.feature, n.threshold, n.left_id, n.right_id, n.prediction] for n in nodes])
+    df = _samples(spark)
+    assert [r.prediction for r in model.transform(df).orderBy("id").collect()] == [
+        r.prediction for r in again.transform(df).orderBy("id").collect()
+    ]
+    assert sum(n.is_leaf for n in nodes) == 4
