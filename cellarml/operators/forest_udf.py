@@ -118,6 +118,24 @@ def votes_udf(arrays: NodeArrays):
     return forest_votes
 
 
+def probability_udf(arrays: NodeArrays, num_classes: int = 10):
+    """Share of trees voting for each class 0..num_classes-1, as array<double>."""
+    positions = arrays.classes.astype(np.int64)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def forest_probability(*columns: pd.Series) -> pd.Series:
+        votes = arrays.votes(_matrix(columns))
+        shares = np.zeros((votes.shape[0], num_classes))
+        shares[:, positions] = votes / len(arrays.roots)
+        return pd.Series(list(shares))
+
+    return forest_probability
+
+
+def probability_column(arrays: NodeArrays, features: list[str]) -> Column:
+    return probability_udf(arrays)(*[F.col(f).cast("double") for f in features])
+
+
 def prediction_column(arrays: NodeArrays, features: list[str]) -> Column:
     return prediction_udf(arrays)(*[F.col(f).cast("double") for f in features])
 

@@ -98,25 +98,21 @@ def forest_soft_vote_predict(spark: SparkSession, base: str) -> DataFrame:
     10-class probability vector is returned beside the prediction; ties go
     to the lowest class, as in Spark's built-in forest scorer.
     """
-    v = _forest_votes(spark, base)
-    probability = F.transform(
-        F.sequence(F.lit(0), F.lit(9)),
-        lambda k: F.coalesce(
-            F.aggregate(
-                F.arrays_zip("classes", "votes"),
-                F.lit(0),
-                lambda acc, cv: acc + F.when(cv["classes"] == k.cast("double"), cv["votes"]).otherwise(0),
-            )
-            / F.col("n_trees"),
-            F.lit(0.0),
-        ),
-    )
-    best = F.array_max(
-        F.transform(F.arrays_zip("votes", "classes"), lambda vc: F.struct(vc["votes"].alias("v"), (-vc["classes"]).alias("nc")))
-    )
-    return v.select(
-        "model_id", "sample_id", (F.lit(0.0) - best["nc"]).alias("prediction"), probability.alias("probability")
-    )
+    from cellarml.operators.forest_udf import probability_column
+
+    forests = [(c.model_id, c.model) for c in load_catalog(spark, base, [FOREST]) if c.model is not None]
+    samples = _scorable(spark, base)
+    items = [
+        F.struct(
+            F.lit(model_id).cast("bigint").alias("model_id"),
+            probability_column(model.node_arrays(), FEATURES).alias("probability"),
+        )
+        for model_id, model in forests
+    ]
+    probs = samples.select("sample_id", F.explode(F.array(*items)).alias("p")).select("p.model_id", "sample_id", "p.probability")
+    # array_position finds the first (lowest) class holding the largest share.
+    best = F.array_position("probability", F.array_max("probability")) - 1
+    return probs.select("model_id", "sample_id", best.cast("double").alias("prediction"), "probability")
 
 
 def saved_model_mse(spark: SparkSession, base: str) -> DataFrame:

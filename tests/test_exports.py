@@ -113,3 +113,16 @@ def test_to_labeled_binds_by_position(spark):
         to_labeled(narrow)
     with pytest.raises(ValueError, match="also a feature"):
         to_labeled(wide, feature_cols=names[:11], label_col=names[0])
+
+
+def test_blanks_and_quotes_inside_a_line(spark):
+    # Made-up lines: blanks around fields, a quoted number, a quoted colour.
+    lines = [
+        (9, 1, WITH_COLOUR),
+        (9, 2, " 7.4 ; 0.7;0;1.9;0.076;11;34;0.9978;3.51;0.56;\t9.4 ; \"white\" ; \"6\" "),
+        (9, 3, '7.4;0.7;0;1.9;0.076;11;34;0.9978;3.51;0.56;9.4;"red";" 6"'),
+    ]
+    parsed = {r["line_no"]: r for r in ex.parsed_lines(spark.createDataFrame(lines, ex.LINE_SCHEMA)).collect()}
+    assert parsed[2]["reason"] is None
+    assert parsed[2]["fixed_acidity"] == 7.4 and parsed[2]["alcohol"] == 9.4 and parsed[2]["quality"] == 6.0
+    assert parsed[3]["reason"] == "not_numeric"
