@@ -7,6 +7,8 @@ written with the ML writer and read back with ``load_model``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 from cellarml.operators.catalog import CatalogModel
@@ -27,18 +29,21 @@ def location(root: str, path: str) -> str:
     return f"{root.rstrip('/')}/{p.lstrip('/')}"
 
 
+# Each save or load is a small Spark job; a few run at once from separate threads.
+PARALLEL_JOBS = 8
+
+
 def publish(catalog: list[CatalogModel], root: str, overwrite: bool = False) -> dict[int, str]:
     """Save every buildable catalog model at its store location; returns model_id -> directory."""
-    out = {}
-    for c in catalog:
-        if c.model is None:
-            continue
-        where = location(root, c.path)
-        save_model(c.model, where, overwrite=overwrite)
-        out[c.model_id] = where
-    return out
+    todo = [(c.model_id, c.model, location(root, c.path)) for c in catalog if c.model is not None]
+    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+        list(pool.map(lambda t: save_model(t[1], t[2], overwrite=overwrite), todo))
+    return {mid: where for mid, _, where in todo}
 
 
 def load_many(spark: SparkSession, locations: dict[int, tuple[str, str | None]]) -> dict[int, FeatureModel]:
     """Load each model once: model_id -> (directory, requested family or None)."""
-    return {mid: load_model(spark, where, family) for mid, (where, family) in locations.items()}
+    items = sorted(locations.items())
+    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+        models = list(pool.map(lambda kv: load_model(spark, kv[1][0], kv[1][1]), items))
+    return {mid: m for (mid, _), m in zip(items, models)}
