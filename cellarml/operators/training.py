@@ -232,7 +232,7 @@ def _assembled(rows: DataFrame, num_classes: int | None = None) -> DataFrame:
     return assembled.select("features", label)
 
 
-def train_logistic(rows: DataFrame, max_iter: int = 50, reg_param: float = 0.0) -> ClassScoreModel:
+def train_logistic(rows: DataFrame, max_iter: int = 25, reg_param: float = 0.0) -> ClassScoreModel:
     """Multinomial logistic regression; classes are the grades present in ``rows``.
 
     Spark's trainer indexes classes by grade, so grades absent from the
