@@ -67,14 +67,17 @@ def daily_metrics(log: DataFrame) -> DataFrame:
 def metrics_by_winery(log: DataFrame, samples: DataFrame) -> DataFrame:
     """Accuracy and weighted F1 per producer and model version.
 
-    The sample side is one winery per sample_id; the join is on sample_id,
-    which no producer can skew, and the per-producer counts are then
-    combined map-side before the small confusion table is shuffled.
+    The log is first reduced to counts per (sample, version, label, class)
+    with a map-side partial aggregation, so a sample scored by a large share
+    of the log collapses to a few rows before the join on sample_id; the
+    sample side is one winery per sample. A producer holding many samples is
+    then combined map-side again before the small confusion table moves.
     """
     rows = evaluable_log(log, ["sample_id"])
+    per_sample = metrics.confusion_counts(rows, ["sample_id", "model_version"], round_prediction=True)
     wineries = samples.select("sample_id", "winery").distinct()
-    joined = rows.join(wineries, "sample_id")
-    conf = metrics.confusion_counts(joined, ["winery", "model_version"], round_prediction=True)
+    joined = per_sample.join(wineries, "sample_id")
+    conf = joined.groupBy("winery", "model_version", "label", "prediction").agg(F.sum("n").alias("n"))
     return metrics.accuracy_and_f1(conf, ["winery", "model_version"]).select(
         "winery", "model_version", "n", "accuracy", "weighted_f1"
     )
