@@ -169,27 +169,16 @@ def feature_summary(samples: DataFrame) -> DataFrame:
 
 
 def feature_correlation(samples: DataFrame) -> DataFrame:
-    """Pearson correlation of every pair among the features and quality."""
-    v = valid_samples(samples)
+    """Pearson correlation of every pair among the features and quality.
+
+    Computed from one exact cross-product pass (see ``training.exact_sums``):
+    no cancellation, and a zero-variance column gives null.
+    """
+    from cellarml.operators.training import pearson_table
+
     cols = FEATURES + [LABEL]
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
-    wide = v.select(*[F.col(c).cast("double").alias(c) for c in cols]).agg(
-        *[F.corr(a, b).alias(f"{a}__{b}") for a, b in pairs]
-    )
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(a).alias("col_a"),
-                    F.lit(b).alias("col_b"),
-                    # Zero variance gives NaN (or null); both mean "undefined".
-                    F.nanvl(F.col(f"{a}__{b}"), F.lit(None).cast("double")).alias("corr"),
-                )
-                for a, b in pairs
-            ]
-        )
-    )
-    return wide.select(rows.alias("r")).select("r.*")
+    rows = pearson_table(valid_samples(samples), cols)
+    return samples.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
 def feature_bins(samples: DataFrame, num_bins: int = 32, accuracy: int = 10000) -> DataFrame:

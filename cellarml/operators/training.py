@@ -44,8 +44,9 @@ def _pairs(k: int) -> list[tuple[int, int]]:
 # small matrix products (H'H, H'L, L'H, L'L) whose entries stay below 2^53, so they are
 # exact in float64; the batch totals are exact integers, and Spark adds them up as
 # DECIMAL(38, 0). Integer sums do not depend on the order rows are added in, so the
-# sums -- and every fit derived from them -- are the same on every run and layout. If
-# any value is not of that form, a second pass sums exact decimals instead.
+# sums -- and every fit derived from them -- are the same on every run and layout.
+# Rows with a value not of that form are summed as exact DECIMAL(20, 10) values in a
+# second pass over those rows only; the result equals an all-decimal computation.
 SCALE = 10**6
 MAX_ABS = 2000.0
 HALF = 16
@@ -54,10 +55,9 @@ DECIMAL_VALUE = "decimal(20,10)"
 
 
 def _batch_sums(batches):
-    k = len(GRAM_COLUMNS)
-    pairs = _pairs(k)
     for pdf in batches:
         x = pdf.to_numpy(dtype=np.float64, na_value=np.nan)
+        pairs = _pairs(x.shape[1])
         for start in range(0, len(x), MAX_BATCH_ROWS):
             chunk = x[start : start + MAX_BATCH_ROWS]
             scaled = np.rint(chunk * SCALE)
@@ -74,10 +74,10 @@ def _batch_sums(batches):
             yield pd.DataFrame(row)
 
 
-def _integer_sums(rows: DataFrame) -> DataFrame:
-    names = [f"s_{i}_{j}" for i, j in _pairs(len(GRAM_COLUMNS))]
+def _integer_sums(rows: DataFrame, columns: list[str]) -> DataFrame:
+    names = [f"s_{i}_{j}" for i, j in _pairs(len(columns))]
     schema = "n long, n_unfit long, " + ", ".join(f"{c} string" for c in names)
-    values = rows.select(*[F.col(c).cast("double").alias(c) for c in GRAM_COLUMNS])
+    values = rows.select(*[F.col(c).cast("double").alias(f"__c{k}") for k, c in enumerate(columns)])
     partial = values.mapInPandas(_batch_sums, schema)
     return partial.agg(
         F.sum("n").alias("n"),
@@ -86,22 +86,61 @@ def _integer_sums(rows: DataFrame) -> DataFrame:
     )
 
 
-def exact_sums(rows: DataFrame) -> tuple[int, dict[tuple[int, int], Fraction]]:
-    """n and the exact sums of x_i * x_j (i <= j) over the features and the label."""
-    r = _integer_sums(rows).first()
+def _fits(columns: list[str]) -> F.Column:
+    """The per-row check of ``_batch_sums``: every value is a whole number of millionths."""
+    ok = F.lit(True)
+    for c in columns:
+        x = F.col(c).cast("double")
+        ok = ok & (F.abs(x) < MAX_ABS) & ((F.round(x * SCALE) / F.lit(float(SCALE))) == x)
+    return F.coalesce(ok, F.lit(False))
+
+
+def exact_sums(rows: DataFrame, columns: list[str] | None = None) -> tuple[int, dict[tuple[int, int], Fraction]]:
+    """n and the exact sums of x_i * x_j (i <= j) over ``columns`` (default: features and label).
+
+    Rows whose values are whole millionths go through the integer pass; the
+    rest (typically a handful of dirty values) are summed as exact decimals in
+    a second pass over those rows only, and the two exact totals are added.
+    """
+    columns = list(columns or GRAM_COLUMNS)
+    pairs = _pairs(len(columns))
+    r = _integer_sums(rows, columns).first()
     n = int(r["n"] or 0)
-    if n and not r["n_unfit"]:
-        unit = SCALE * SCALE
-        return n, {(i, j): Fraction(int(r[f"s_{i}_{j}"]), unit) for i, j in _pairs(len(GRAM_COLUMNS))}
-    d = _decimal_sums(rows).first()
-    return int(d["n"]), {(i, j): Fraction(str(d[f"s_{i}_{j}"] or 0)) for i, j in _pairs(len(GRAM_COLUMNS))}
+    unit = SCALE * SCALE
+    sums = {(i, j): Fraction(int(r[f"s_{i}_{j}"] or 0), unit) for i, j in pairs}
+    if r["n_unfit"]:
+        d = _decimal_sums(rows.filter(~_fits(columns)), columns).first()
+        for i, j in pairs:
+            sums[(i, j)] += Fraction(str(d[f"s_{i}_{j}"] or 0))
+    return n, sums
 
 
-def _decimal_sums(rows: DataFrame) -> DataFrame:
-    x = [F.col(c).cast(DECIMAL_VALUE) for c in GRAM_COLUMNS]
+def _decimal_sums(rows: DataFrame, columns: list[str]) -> DataFrame:
+    x = [F.col(c).cast(DECIMAL_VALUE) for c in columns]
     return rows.agg(F.count(F.lit(1)).alias("n"), *[F.sum(x[i] * x[j]).alias(f"s_{i}_{j}") for i, j in _pairs(len(x))])
 
 
+def pearson_table(rows: DataFrame, columns: list[str]) -> list[tuple[str, str, float | None]]:
+    """Pearson correlation of every pair of ``columns`` (in order), from exact sums.
+
+    corr = (n Sab - Sa Sb) / sqrt((n Saa - Sa^2)(n Sbb - Sb^2)); numerator and
+    variances are exact rationals, so there is no cancellation; None when a
+    column has zero variance.
+    """
+    ones = "__one"
+    n, s = exact_sums(rows.withColumn(ones, F.lit(1.0)), list(columns) + [ones])
+    k = len(columns)
+    out = []
+    for a in range(k):
+        for b in range(a + 1, k):
+            num = n * s[(a, b)] - s[(a, k)] * s[(b, k)]
+            va = n * s[(a, a)] - s[(a, k)] ** 2
+            vb = n * s[(b, b)] - s[(b, k)] ** 2
+            corr = None if n == 0 or va <= 0 or vb <= 0 else float(num) / math.sqrt(float(va) * float(vb))
+            out.append((columns[a], columns[b], corr))
+    return out
+
+
 def gram_table(rows: DataFrame) -> DataFrame:
     """One row per pair i <= j: value = sum(x_i * x_j) / n (exact, rounded once), n repeated."""
     n, sums = exact_sums(rows)
