@@ -132,9 +132,14 @@ def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     valid = valid_samples(read_table(spark, base, "wine_samples"), ["split"]).filter(F.col("split") == "validation")
     scored = cat.score_models(valid, cat.catalog_entries(catalog), ["sample_id", LABEL])
     scored = scored.filter(F.col("prediction").isNotNull())
-    conf = metrics.confusion_counts(scored, ["model_id"], label=LABEL, round_prediction=True)
-    summary = metrics.accuracy_and_f1(conf, ["model_id"])
-    mse = metrics.squared_error(scored, ["model_id"], label=LABEL).select("model_id", "mse")
+    # One aggregation gives both the confusion counts and the squared error of the raw output,
+    # so the models score the samples once.
+    sq = F.pow(F.col(LABEL).cast("double") - F.col("prediction"), 2)
+    conf = scored.groupBy(
+        "model_id", F.col(LABEL).cast("double").alias("label"), round_half_even("prediction").alias("prediction")
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum(sq).alias("sse"))
+    summary = metrics.accuracy_and_f1(conf.select("model_id", "label", "prediction", "n"), ["model_id"])
+    mse = conf.groupBy("model_id").agg((F.sum("sse") / F.sum("n")).alias("mse"))
     return (
         summary.join(mse, "model_id")
         .join(F.broadcast(families), "model_id")
