@@ -113,18 +113,28 @@ def retrain_and_compare(spark: SparkSession, base: str, model_root: str | None =
     Linear output is rounded half to even into a class; Naive Bayes leaves
     out samples with a negative feature.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     root = model_root or workspace.run_path(spark, "retrain")
     train = _train(spark, base).persist()
+    # The four fits are independent Spark jobs; running them from four threads lets them share
+    # the cluster instead of waiting for each other.
+    fits = {
+        LINEAR: lambda: tr.train_linear(train)[0],
+        LOGISTIC: lambda: tr.train_logistic(train),
+        NAIVE_BAYES: lambda: tr.train_naive_bayes(train)[0],
+        FOREST: lambda: _forest(spark, train, f"{root}/forest-fit")[0],
+    }
     try:
-        linear, _ = tr.train_linear(train)
-        logistic = tr.train_logistic(train)
-        bayes, _ = tr.train_naive_bayes(train)
-        forest, _ = _forest(spark, train, f"{root}/forest-fit")
+        with ThreadPoolExecutor(len(fits)) as pool:
+            futures = {family: pool.submit(fit) for family, fit in fits.items()}
+            trained = {family: f.result() for family, f in futures.items()}
     finally:
         train.unpersist()
-    models = [(1, LINEAR, linear), (2, LOGISTIC, logistic), (3, FOREST, forest), (4, NAIVE_BAYES, bayes)]
-    for _, family, model in models:
-        save_model(model, f"{root}/{family}")
+    models = [(1, LINEAR, trained[LINEAR]), (2, LOGISTIC, trained[LOGISTIC]), (3, FOREST, trained[FOREST]),
+              (4, NAIVE_BAYES, trained[NAIVE_BAYES])]
+    with ThreadPoolExecutor(len(models)) as pool:
+        list(pool.map(lambda m: save_model(m[2], f"{root}/{m[1]}"), models))
     scored = score_models(_validation(spark, base), [(i, m) for i, _, m in models], ["sample_id", LABEL], round_linear=True)
     scored = scored.filter(F.col("prediction").isNotNull())
     conf = metrics.confusion_counts(scored, ["model_id"], label=LABEL)
