@@ -1,12 +1,11 @@
-"""Prediction expressions for the four model families.
+"""Prediction expressions for linear and class-score models.
 
 A model's parameters are small and bounded by its shape (11 weights per
 class), never by the data, so they are turned into ordinary Spark SQL
-expressions: literals times columns for
-linear and class-score models. Scoring then runs inside whole-stage
+expressions: literals times columns. Scoring then runs inside whole-stage
 generated code with no Python worker and no shuffle. Expressions are built
 as SQL text and parsed once per model. Forests are scored in Arrow batches
-(see ``forest_udf``).
+(see ``forest_udf``); ``Tree`` is the in-memory form of one stored tree.
 """
 
 from __future__ import annotations
