@@ -33,19 +33,39 @@ def ingested(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 def ingest_sample_files(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Parse every export into typed samples and write them with their quarantine.
 
-    The export lines are parsed once (persisted) and written to two tables:
-    ``ingested_samples`` and ``ingest_quarantine``. Both writes overwrite, so
-    a rerun after a failure leaves each line exactly once.
+    One pass writes one table partitioned by kind: ``kind=valid`` holds the
+    typed rows (file_id, line_no, role, features, quality) and
+    ``kind=quarantine`` the set-aside lines (file_id, line_no, line, reason).
+    Nothing is cached; the write overwrites, so a rerun after a failure
+    leaves each line exactly once.
     """
     root = output or workspace.table_path(spark, "ingest")
-    parsed = ex.parsed_lines(_lines(spark, base)).persist()
-    try:
-        rows = ex.with_role(ex.valid_rows(parsed), _files(spark, base)).select(*INGEST_COLUMNS)
-        rows.write.mode("overwrite").parquet(f"{root}/ingested_samples")
-        ex.quarantined(parsed).write.mode("overwrite").parquet(f"{root}/ingest_quarantine")
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(f"{root}/ingested_samples")
+    parsed = ex.parsed_lines(_lines(spark, base))
+    valid = F.col("reason").isNull()
+    rows = parsed.join(_files(spark, base).select("file_id", "role").distinct(), "file_id", "left").select(
+        "file_id",
+        "line_no",
+        F.when(valid, F.col("role")).alias("role"),
+        *[F.when(valid, F.col(f)).alias(f) for f in FEATURES],
+        F.when(valid, F.col("quality")).cast("int").alias("quality"),
+        F.when(~valid, F.col("line")).alias("line"),
+        "reason",
+        F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("kind"),
+    )
+    # A valid line needs its file's role, as the typed table carries it.
+    rows = rows.filter(~valid | F.col("role").isNotNull())
+    rows.write.mode("overwrite").partitionBy("kind").parquet(root)
+    return ingested_table(spark, root)
+
+
+def ingested_table(spark: SparkSession, root: str) -> DataFrame:
+    """The typed rows written by ``ingest_sample_files``."""
+    return spark.read.parquet(f"{root}/kind=valid").select(*INGEST_COLUMNS)
+
+
+def ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The set-aside lines written by ``ingest_sample_files``."""
+    return spark.read.parquet(f"{root}/kind=quarantine").select("file_id", "line_no", "line", "reason")
 
 
 def csv_scan(spark: SparkSession, base: str) -> DataFrame:
