@@ -95,3 +95,41 @@ def test_squared_error_skips_missing(spark):
     r = metrics.squared_error(df, []).first()
     assert r["n"] == 2
     assert r["mse"] == pytest.approx((1.5**2 + 0.0) / 2)
+
+
+def _brute_force(pairs):
+    out = {}
+    n = len(pairs)
+    for c in sorted({l for l, _ in pairs}):
+        support = sum(1 for l, _ in pairs if l == c)
+        tp = sum(1 for l, p in pairs if l == c and p == c)
+        predicted = sum(1 for _, p in pairs if p == c)
+        p = tp / predicted if predicted else 0.0
+        r = tp / support
+        f1 = 2 * p * r / (p + r) if p + r else 0.0
+        fpr = (predicted - tp) / (n - support) if n > support else None
+        out[c] = (support, p, r, f1, fpr)
+    return out
+
+
+def test_class_metrics_match_brute_force_per_group(spark):
+    rng = random.Random(21)
+    rows = []
+    for g in range(12):
+        k = rng.choice([1, 2, 5, 40])
+        labels = [float(rng.randint(3, 4 + g % 4)) for _ in range(k)]
+        rows += [(g, l, float(rng.randint(2, 9))) for l in labels]
+    rows += [(99, 5.0, 7.0), (99, 5.0, 5.0)]  # one true label only: no negative rows
+    df = spark.createDataFrame(rows, "g int, label double, prediction double")
+    got = metrics.class_metrics(metrics.confusion_counts(df, ["g"]), ["g"]).collect()
+    by_group = {}
+    for g, l, p in rows:
+        by_group.setdefault(g, []).append((l, p))
+    want = {(g, c): v for g, pairs in by_group.items() for c, v in _brute_force(pairs).items()}
+    assert len(got) == len(want)
+    for r in got:
+        support, p, rec, f1, fpr = want[(r["g"], r["label"])]
+        assert r["support"] == support
+        assert r["precision"] == pytest.approx(p) and r["recall"] == pytest.approx(rec)
+        assert r["f_measure"] == pytest.approx(f1)
+        assert (r["fpr"] is None and fpr is None) or r["fpr"] == pytest.approx(fpr)
