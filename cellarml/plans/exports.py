@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,14 +59,28 @@ def ingest_sample_files(spark: SparkSession, base: str, output: str | None = Non
     return ingested_table(spark, root)
 
 
+INGEST_SCHEMA = "file_id bigint, line_no int, role string, " + ", ".join(f"{f} double" for f in FEATURES) + ", quality int"
+QUARANTINE_SCHEMA = "file_id bigint, line_no int, line string, reason string"
+
+
+def _partition(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    # A kind with no rows in this run has no folder: it reads as an empty table.
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def ingested_table(spark: SparkSession, root: str) -> DataFrame:
     """The typed rows written by ``ingest_sample_files``."""
-    return spark.read.parquet(f"{root}/kind=valid").select(*INGEST_COLUMNS)
+    return _partition(spark, f"{root}/kind=valid", INGEST_SCHEMA).select(*INGEST_COLUMNS)
 
 
 def ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The set-aside lines written by ``ingest_sample_files``."""
-    return spark.read.parquet(f"{root}/kind=quarantine").select("file_id", "line_no", "line", "reason")
+    return _partition(spark, f"{root}/kind=quarantine", QUARANTINE_SCHEMA)
 
 
 def csv_scan(spark: SparkSession, base: str) -> DataFrame:

@@ -126,3 +126,17 @@ def test_blanks_and_quotes_inside_a_line(spark):
     assert parsed[2]["reason"] is None
     assert parsed[2]["fixed_acidity"] == 7.4 and parsed[2]["alcohol"] == 9.4 and parsed[2]["quality"] == 6.0
     assert parsed[3]["reason"] == "not_numeric"
+
+
+def test_ingest_writes_rows_and_quarantine(spark, tables, scratch):
+    from cellarml.plans import exports as jobs
+
+    first = jobs.ingest_sample_files(spark, tables, output=f"{scratch}/ingest").count()
+    quarantine = jobs.ingest_quarantine(spark, f"{scratch}/ingest")
+    report = {(r["file_id"], r["reason"]): r["n"] for r in jobs.quarantine_report(spark, tables).collect()}
+    got = {}
+    for r in quarantine.collect():
+        got[(r["file_id"], r["reason"])] = got.get((r["file_id"], r["reason"]), 0) + 1
+    assert got == report
+    # A rerun replaces the rows: still one per valid line.
+    assert jobs.ingest_sample_files(spark, tables, output=f"{scratch}/ingest").count() == first
