@@ -23,3 +23,13 @@ def test_clean_field(spark):
     df = spark.createDataFrame([(k,) for k in cases], "v string")
     got = {r[0]: r[1] for r in df.select("v", clean_field("v")).collect()}
     assert got == cases
+
+
+def test_half_even_matches_python_round(spark):
+    import random
+
+    rng = random.Random(5)
+    values = [rng.uniform(-20, 20) for _ in range(500)] + [k / 2 for k in range(-40, 41)] + [k + 0.5 for k in range(-9, 10)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(round_half_even("x")).collect()]
+    assert got == [float(round(v)) + 0.0 for v in values]
