@@ -65,3 +65,10 @@ def test_bad_training_files_are_errors(spark, scratch):
     _write_csv(f"{scratch}/empty.csv", [])
     with pytest.raises(ValueError, match="no rows"):
         train_linear_files(spark, f"{scratch}/empty.csv", f"{scratch}/empty.csv", f"{scratch}/m3")
+
+
+def test_run_named_job(tables, capsys):
+    assert cli.main(["run", "weighted_metrics", tables, "--rows", "3"]) == 0
+    assert "weighted_f1" in capsys.readouterr().out
+    assert cli.main(["run", "no_such_job", tables]) == 2
+    assert "weighted_metrics" in capsys.readouterr().err
