@@ -67,9 +67,10 @@ def _terms(words: list[str]) -> np.ndarray:
     return pair_hashes(found, np.array([0, len(found)]))[:-1]
 
 
-def _rarest(item: np.ndarray, known: np.ndarray, rarity: np.ndarray, n: int = 5) -> np.ndarray:
+def _rarest(item: np.ndarray, known: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """The rarer half of an item's distinct words."""
     words = np.unique(item)
-    return words[np.argsort(-rarity[np.searchsorted(known, words)], kind="stable")[:n]]
+    return words[np.argsort(-rarity[np.searchsorted(known, words)], kind="stable")[: (len(words) + 1) // 2]]
 
 
 class LatentSpace:
@@ -140,8 +141,8 @@ def find_contamination(
 
     ``similarity`` is the share of the item's words in the longest common
     subsequence with the place found in the document, at least ``least``.
-    ``answer`` names the column with an item's answer; without it, the item's
-    rarest words stand for it. Half of the answer's distinct words must be at
+    ``answer`` names the column with an item's answer; without it, the rarer half
+    of the item's words stands for it. Half of the answer's distinct words must be at
     that place. Null texts and items of less than two words match nothing; equal rows of documents
     give equal results.
     """
