@@ -16,11 +16,13 @@ from cellarml.llm.frames import other_columns, words
 #: Words in a phrase; a phrase found twice in a text counts as repetition.
 PHRASE = 8
 
+PHRASE_HASH = "xxhash64(" + ", ".join(f"get(_words, i + {k})" for k in range(PHRASE)) + ")"
+
 #: Words inside phrases found at least twice: phrase hashes are sorted with their places, equal
 #: neighbours give the places, and the places in order give the number of words they cover.
 REPEATED_WORDS = f"""
 CASE WHEN size(_words) < {PHRASE} THEN 0L ELSE
-  transform(array(transform(sequence(1, size(_words) - {PHRASE - 1}), i -> xxhash64(slice(_words, i, {PHRASE})))), phrases ->
+  transform(array(transform(sequence(0, size(_words) - {PHRASE}), i -> {PHRASE_HASH})), phrases ->
     CASE WHEN size(array_distinct(phrases)) = size(phrases) THEN 0L ELSE
       transform(array(array_sort(transform(phrases, (phrase, i) -> struct(phrase, i)))), found ->
         aggregate(
