@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarml.llm.frames import other_columns, words
+from cellarml.llm.frames import other_columns, stored, words
 
 #: Words in a phrase; a phrase found twice in a text counts as repetition.
 PHRASE = 8
@@ -45,7 +45,6 @@ def _line_hash(line: Column) -> Column:
 def apply_line_rules(
     docs: DataFrame,
     host: str,
-    doc_id: str = "doc_id",
     text: str = "text",
     min_words: int = 20,
     max_repeated_percent: int = 30,
@@ -71,33 +70,27 @@ def apply_line_rules(
     ]
     source = docs.select(
         F.struct(*other_columns(docs, added)).alias("_row"),
-        F.col(doc_id).alias("_id"),
         F.col(host).alias("_host"),
         F.coalesce(F.col(text), F.lit("")).alias("_text"),
     )
     lines = (
-        source.select("_id", "_host", F.xxhash64("_text").alias("_copy"), F.posexplode(F.split("_text", "\n")).alias("place", "line"))
-        .select("_id", "_host", "_copy", "place", _line_hash(F.col("line")).alias("line"), F.size(words(F.col("line"))).alias("n"))
-        .where("n > 0")
-        .distinct()
-    )
-    common = (
-        lines.select("_host", "line", "_copy").distinct().groupBy("_host", "line").agg(F.count("*").alias("docs"))
-        .where(F.col("docs") > max_docs)
-        .select(F.col("_host").alias("host"), F.col("line").alias("common"))
+        source.select(F.xxhash64("_host").alias("host"), F.xxhash64("_host", "_text").alias("copy"), F.posexplode(F.split("_text", "\n")).alias("place", "line"))
+        .where(F.col("line").rlike("[^ \\t-\\r]"))
+        .select("host", "copy", "place", _line_hash(F.col("line")).alias("line"), F.size(words(F.col("line"))).alias("n"))
     )
+    seen = lines.select("host", "line", "copy").distinct().groupBy("host", "line").count()
+    common = stored(seen.where(F.col("count") > max_docs).select("host", "line"), "common-lines")
     removed = (
-        lines.join(common, F.col("_host").eqNullSafe(F.col("host")) & (F.col("line") == F.col("common")))
-        .groupBy(F.col("_id").alias("id"), F.col("_copy").alias("copy"), "host")
-        .agg(F.sum("n").alias("n_removed"), F.collect_set("line").alias("removed"))
+        lines.join(common, ["host", "line"]).select("copy", "place", "line", "n").distinct()
+        .groupBy("copy").agg(F.sum("n").alias("n_removed"), F.collect_set("line").alias("removed"))
     )
     has_word = "[^ \\t-\\r]"
     measured = (
-        source.withColumn("_copy", F.xxhash64("_text"))
+        source.withColumn("copy", F.xxhash64("_host", "_text"))
         .withColumn("_words", words(F.col("_text")))
         .withColumn("_lines", F.filter(F.split("_text", "\n"), lambda line: line.rlike(has_word)))
         .select(
-            "_row", "_id", "_copy", "_host", "_text",
+            "_row", "copy", "_text",
             F.size("_words").cast("long").alias("n_words"),
             F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
             F.regexp_count("_text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -105,11 +98,7 @@ def apply_line_rules(
             F.expr(REPEATED_WORDS).alias("n_repeat_words"),
         )
     )
-    joined = measured.join(
-        removed,
-        F.col("_id").eqNullSafe(F.col("id")) & (F.col("_copy") == F.col("copy")) & F.col("_host").eqNullSafe(F.col("host")),
-        "left",
-    )
+    joined = measured.join(removed, "copy", "left")
     n_removed = F.coalesce("n_removed", F.lit(0))
     clean = F.array_join(
         F.filter(F.split("_text", "\n"), lambda line: ~F.array_contains(F.col("removed"), _line_hash(line))), "\n"
