@@ -25,8 +25,14 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("cellarml").getOrCreate()
 
 
-def _show(df, rows: int = 1000) -> None:
-    df.show(rows, truncate=False)
+def _show(df, rows: int | None = None) -> None:
+    """Print a report: all of it, row by row, or its first ``rows`` as a table."""
+    if rows is not None:
+        df.show(rows, truncate=False)
+        return
+    print("\t".join(df.columns))
+    for row in df.toLocalIterator():
+        print("\t".join("" if v is None else str(v) for v in row))
 
 
 def _report(result) -> None:
@@ -112,7 +118,7 @@ def parser() -> argparse.ArgumentParser:
     r = sub.add_parser("run", help="run a named job over a folder of lab tables and print its result")
     r.add_argument("job")
     r.add_argument("tables")
-    r.add_argument("--rows", type=int, default=50)
+    r.add_argument("--rows", type=int)
     r.set_defaults(handler=_run)
     return p
 

@@ -200,7 +200,10 @@ def check_family(model_type: str | None) -> str:
 
 
 def saved_family(spark: SparkSession, path: str) -> str:
-    meta = DefaultParamsReader.loadMetadata(path, spark.sparkContext)
+    return _family(path, DefaultParamsReader.loadMetadata(path, spark.sparkContext))
+
+
+def _family(path: str, meta: dict) -> str:
     cls = meta["class"].rsplit(".", 1)[-1]
     if cls == "ClassScoreModel":
         return meta["paramMap"].get("family") or meta["defaultParamMap"].get("family")
@@ -219,15 +222,15 @@ def save_model(model: FeatureModel, path: str, overwrite: bool = False) -> None:
 
 def load_model(spark: SparkSession, path: str, model_type: str | None = None) -> FeatureModel:
     """Load a saved model; with ``model_type``, refuse a model of another family."""
-    family = saved_family(spark, path)
+    meta = DefaultParamsReader.loadMetadata(path, spark.sparkContext)
+    family = _family(path, meta)
     if model_type is not None:
         wanted = check_family(model_type)
         if wanted != family:
             raise ValueError(
                 f"{path} holds a {family}, not a {wanted}; valid types are {', '.join(FAMILIES)}"
             )
-    meta = DefaultParamsReader.loadMetadata(path, spark.sparkContext)
     cls = {"TermsLinearModel": TermsLinearModel, "ClassScoreModel": ClassScoreModel, "VotingForestModel": VotingForestModel}[
         meta["class"].rsplit(".", 1)[-1]
     ]
-    return cls.load(path)
+    return cls.read().session(spark).load(path)

@@ -2,7 +2,7 @@
 
 A request names a model family (as typed), a model path and an export
 file. Checks, first failure wins: the family must be one of the four
-(case and surrounding blanks ignored; null means linear), the path (minus
+(case and surrounding white space ignored; null means linear), the path (minus
 one trailing '/') must be a catalogued model, the family must be the
 model's, and the file must be usable (its header has at least 12 fields).
 """
@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarml.functions.columns import trim_space
 from cellarml.schema import FAMILIES, LINEAR
 from cellarml.sources.exports import MIN_COLUMNS
 
 
 def resolved_family(model_type: str = "model_type") -> Column:
-    typed = F.lower(F.trim(F.col(model_type)))
+    typed = F.lower(trim_space(F.col(model_type)))
     out = F.when(F.col(model_type).isNull(), F.lit(LINEAR))
     for fam in FAMILIES:
         out = out.when(typed == fam.lower(), F.lit(fam))
@@ -28,7 +29,6 @@ def validate(requests: DataFrame, models: DataFrame, headers: DataFrame) -> Data
     """request_id, file_id, resolved_type, model_id, model_family, status per request.
 
     ``headers`` has one row per file with lines: file_id, n_columns.
-    The catalog side is small (one row per model) and broadcast.
     """
     req = requests.select(
         "request_id",
@@ -37,7 +37,7 @@ def validate(requests: DataFrame, models: DataFrame, headers: DataFrame) -> Data
         F.regexp_replace(F.col("model_path"), "/$", "").alias("wanted_path"),
     )
     catalog = models.select(F.col("path").alias("wanted_path"), "model_id", F.col("family").alias("model_family"))
-    j = req.join(F.broadcast(catalog), "wanted_path", "left").join(headers.select("file_id", "n_columns"), "file_id", "left")
+    j = req.join(catalog, "wanted_path", "left").join(headers.select("file_id", "n_columns"), "file_id", "left")
     status = (
         F.when(F.col("resolved_type").isNull(), "unknown_type")
         .when(F.col("model_id").isNull(), "unknown_model")

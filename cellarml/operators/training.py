@@ -45,13 +45,19 @@ def _pairs(k: int) -> list[tuple[int, int]]:
 # exact in float64; the batch totals are exact integers, and Spark adds them up as
 # DECIMAL(38, 0). Integer sums do not depend on the order rows are added in, so the
 # sums -- and every fit derived from them -- are the same on every run and layout.
-# Rows with a value not of that form are summed as exact DECIMAL(20, 10) values in a
-# second pass over those rows only; the result equals an all-decimal computation.
+# Rows with a value not of that form are summed as exact fractions of their decimal
+# form, in a second pass over those rows only; any finite value can be summed that way.
 SCALE = 10**6
 MAX_ABS = 2000.0
 HALF = 16
 MAX_BATCH_ROWS = 1 << 20
-DECIMAL_VALUE = "decimal(20,10)"
+GROUPS = 64
+
+
+def _whole_millionths(x: np.ndarray) -> np.ndarray:
+    """Rows whose values are all whole millionths below MAX_ABS."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        return np.all((np.abs(x) < MAX_ABS) & (np.rint(x * SCALE) / SCALE == x), axis=1)
 
 
 def _batch_sums(batches):
@@ -60,10 +66,8 @@ def _batch_sums(batches):
         pairs = _pairs(x.shape[1])
         for start in range(0, len(x), MAX_BATCH_ROWS):
             chunk = x[start : start + MAX_BATCH_ROWS]
-            scaled = np.rint(chunk * SCALE)
-            with np.errstate(invalid="ignore"):
-                fits = np.all((np.abs(chunk) < MAX_ABS) & (scaled / SCALE == chunk), axis=1)
-            ints = scaled[fits].astype(np.int64)
+            fits = _whole_millionths(chunk)
+            ints = np.rint(chunk[fits] * SCALE).astype(np.int64)
             hi = (ints >> HALF).astype(np.float64)
             lo = (ints & ((1 << HALF) - 1)).astype(np.float64)
             hh, hl, ll = hi.T @ hi, hi.T @ lo, lo.T @ lo
@@ -86,20 +90,11 @@ def _integer_sums(rows: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def _fits(columns: list[str]) -> F.Column:
-    """The per-row check of ``_batch_sums``: every value is a whole number of millionths."""
-    ok = F.lit(True)
-    for c in columns:
-        x = F.col(c).cast("double")
-        ok = ok & (F.abs(x) < MAX_ABS) & ((F.round(x * SCALE) / F.lit(float(SCALE))) == x)
-    return F.coalesce(ok, F.lit(False))
-
-
 def exact_sums(rows: DataFrame, columns: list[str] | None = None) -> tuple[int, dict[tuple[int, int], Fraction]]:
     """n and the exact sums of x_i * x_j (i <= j) over ``columns`` (default: features and label).
 
     Rows whose values are whole millionths go through the integer pass; the
-    rest (typically a handful of dirty values) are summed as exact decimals in
+    rest (typically a handful of dirty values) are summed as exact fractions in
     a second pass over those rows only, and the two exact totals are added.
     """
     columns = list(columns or GRAM_COLUMNS)
@@ -109,15 +104,31 @@ def exact_sums(rows: DataFrame, columns: list[str] | None = None) -> tuple[int,
     unit = SCALE * SCALE
     sums = {(i, j): Fraction(int(r[f"s_{i}_{j}"] or 0), unit) for i, j in pairs}
     if r["n_unfit"]:
-        d = _decimal_sums(rows.filter(~_fits(columns)), columns).first()
-        for i, j in pairs:
-            sums[(i, j)] += Fraction(str(d[f"s_{i}_{j}"] or 0))
+        for r in _fraction_sums(rows, columns).collect():  # at most GROUPS rows
+            for pair, total in zip(pairs, r["totals"]):
+                sums[pair] += Fraction(total)
     return n, sums
 
 
-def _decimal_sums(rows: DataFrame, columns: list[str]) -> DataFrame:
-    x = [F.col(c).cast(DECIMAL_VALUE) for c in columns]
-    return rows.agg(F.count(F.lit(1)).alias("n"), *[F.sum(x[i] * x[j]).alias(f"s_{i}_{j}") for i, j in _pairs(len(x))])
+def _fraction_sums(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Exact sums of the rows that the integer pass leaves out, as fractions in text, in at most GROUPS parts."""
+
+    def of_task(batches):
+        pairs = _pairs(len(columns))
+        totals = [Fraction(0)] * len(pairs)
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=np.float64, na_value=np.nan)
+            for row in x[~_whole_millionths(x) & np.isfinite(x).all(axis=1)].tolist():
+                exact = [Fraction(repr(v)) for v in row]
+                totals = [t + exact[i] * exact[j] for t, (i, j) in zip(totals, pairs)]
+        yield pd.DataFrame({"totals": [[str(t) for t in totals]]})
+
+    def of_group(pdf):
+        return pd.DataFrame({"totals": [[str(sum(map(Fraction, part), Fraction(0))) for part in zip(*pdf["totals"])]]})
+
+    values = rows.select(*[F.col(c).cast("double").alias(f"__c{k}") for k, c in enumerate(columns)])
+    parts = values.mapInPandas(of_task, "totals array<string>")
+    return parts.groupBy(F.spark_partition_id() % GROUPS).applyInPandas(of_group, "totals array<string>")
 
 
 def pearson_table(rows: DataFrame, columns: list[str]) -> list[tuple[str, str, float | None]]:

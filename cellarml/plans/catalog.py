@@ -39,7 +39,7 @@ def batch_score_samples(spark: SparkSession, base: str, output: str | None = Non
     A rerun overwrites the table, so it never holds a second copy.
     """
     scored = _score(spark, base, None).select("model_id", "sample_id", "prediction")
-    path = output or workspace.table_path(spark, "batch_predictions")
+    path = output or workspace.table_path(spark, "batch_predictions", base)
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

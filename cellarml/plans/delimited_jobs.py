@@ -10,36 +10,21 @@ from pyspark.sql import SparkSession
 
 from cellarml import workspace
 from cellarml.functions import metrics
-from cellarml.functions.columns import features_finite, quality_in_range
 from cellarml.operators import training as tr
 from cellarml.operators.catalog import score_models
 from cellarml.operators.models import save_model
 from cellarml.plans.jobs import CLASS_COLUMNS, JobResult, _evaluate
 from cellarml.plans.training import linear_summary_frame
-from cellarml.schema import FEATURES, LABEL
-from cellarml.sources.delimited import read_samples
-
-
-def _usable(spark: SparkSession, path: str):
-    """Rows of a sample file; a null, non-finite or out-of-range value is an error naming the column."""
-    df = read_samples(spark, path)
-    bad = df.filter(~(features_finite() & quality_in_range()))
-    first = bad.limit(1).collect()
-    if first:
-        row = first[0]
-        columns = [c for c in FEATURES + [LABEL] if row[c] is None or (c != LABEL and row[c] != row[c])]
-        raise ValueError(f"{path}: unusable value in column(s) {', '.join(columns) or LABEL}")
-    if not df.limit(1).collect():
-        raise ValueError(f"{path}: no rows")
-    return df
+from cellarml.schema import LABEL
+from cellarml.sources.delimited import usable_samples
 
 
 def train_forest_files(spark: SparkSession, train: str, validation: str, model_dir: str, overwrite: bool = False) -> JobResult:
-    rows = _usable(spark, train).persist()
+    rows = usable_samples(spark, train).persist()
     model, nodes = tr.train_forest(spark, rows, workspace.run_path(spark, "forest-fit"))
     save_model(model, model_dir, overwrite=overwrite)
     train_mse = metrics.squared_error(score_models(rows, [(0, model)], [LABEL]), [], label=LABEL)
-    classes, weighted = _evaluate(score_models(_usable(spark, validation), [(0, model)], [LABEL]), round_prediction=False)
+    classes, weighted = _evaluate(score_models(usable_samples(spark, validation), [(0, model)], [LABEL]), round_prediction=False)
     return JobResult(
         model,
         model_dir,
@@ -61,9 +46,9 @@ def train_linear_files(
     iterations: int = 1000,
     step: float = 0.001,
 ) -> JobResult:
-    model, summary = tr.train_linear(_usable(spark, train), iterations=iterations, step=step)
+    model, summary = tr.train_linear(usable_samples(spark, train), iterations=iterations, step=step)
     save_model(model, model_dir, overwrite=overwrite)
-    classes, weighted = _evaluate(score_models(_usable(spark, validation), [(0, model)], [LABEL]), round_prediction=True)
+    classes, weighted = _evaluate(score_models(usable_samples(spark, validation), [(0, model)], [LABEL]), round_prediction=True)
     return JobResult(
         model,
         model_dir,

@@ -40,7 +40,7 @@ def ingest_sample_files(spark: SparkSession, base: str, output: str | None = Non
     Nothing is cached; the write overwrites, so a rerun after a failure
     leaves each line exactly once.
     """
-    root = output or workspace.table_path(spark, "ingest")
+    root = output or workspace.table_path(spark, "ingest", base)
     parsed = ex.parsed_lines(_lines(spark, base))
     valid = F.col("reason").isNull()
     rows = parsed.join(_files(spark, base).select("file_id", "role").distinct(), "file_id", "left").select(
@@ -109,7 +109,7 @@ def export_sample_files(spark: SparkSession, base: str, output: str | None = Non
     The folders have the layout the training and scoring jobs read: a header,
     the 11 features in model order, quality last.
     """
-    root = output or workspace.table_path(spark, "sample_exports")
+    root = output or workspace.table_path(spark, "sample_exports", base)
     valid = valid_samples(read_table(spark, base, "wine_samples"), ["split"])
     # One pass writes both folders (split=train, split=validation); each file has a header.
     write_samples(valid, root, partition_by="split")

@@ -21,7 +21,7 @@ def dedup_samples(spark: SparkSession, base: str) -> DataFrame:
 def quarantine_invalid_samples(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Samples unfit for training or evaluation with their first failing check, written as a table."""
     bad = ops.quarantine_invalid(_samples(spark, base))
-    path = output or workspace.table_path(spark, "quarantined_samples")
+    path = output or workspace.table_path(spark, "quarantined_samples", base)
     bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -83,7 +83,7 @@ def class_report(spark: SparkSession, base: str, output: str | None = None) -> D
         .select("model_version", "label", "support", "precision", "recall", "f_measure")
         .orderBy("model_version", "label")
     )
-    path = output or workspace.table_path(spark, "class_report")
+    path = output or workspace.table_path(spark, "class_report", base)
     # The report has one row per version and class; one ordered file keeps it readable.
     report.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).orderBy("model_version", "label")

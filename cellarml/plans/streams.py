@@ -1,9 +1,10 @@
 """Streaming jobs over the lab tables, run until caught up.
 
-Each job reads its table as a stream of arriving files, keeps its
-checkpoint and sinks under the session's shared folder (stable across
-runs, so a rerun resumes from the checkpoint) and returns the sink's
-contents after processing everything available.
+Each job reads its table as a stream of arriving files and returns the
+sink's contents after processing everything available. Checkpoint and sinks
+are kept in ``root``; called again with the same root, a job resumes where it
+stopped. Without one it starts afresh in a new folder, so a replaced table
+never meets an old checkpoint.
 """
 
 from __future__ import annotations
@@ -19,50 +20,38 @@ from cellarml.streaming import ingest, monitoring, requests, scoring
 STREAMED_FOREST = 201
 
 
-# Bumped whenever a stream's state layout changes, so an old checkpoint is never resumed.
-STATE_LAYOUT = 2
-
-
-def _root(spark: SparkSession, name: str, base: str) -> str:
-    # One checkpoint per job, state layout and source folder: a rerun on the same tables resumes.
-    import hashlib
-
-    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:10]
-    return workspace.stream_path(spark, f"{name}-v{STATE_LAYOUT}-{tag}")
-
-
-def stream_ingest_sample_files(spark: SparkSession, base: str) -> DataFrame:
+def stream_ingest_sample_files(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Export lines ingested as a stream: the same rows and quarantine as the batch ingest."""
-    root = _root(spark, "ingest", base)
-    ingest.start(spark, read_table_stream(spark, base, "sample_lines", 1), read_table(spark, base, "sample_files"), root)
+    root = root or workspace.run_path(spark, "ingest")
+    ingest.start(spark, read_table_stream(spark, base, "sample_lines"), read_table(spark, base, "sample_files"), root)
     return ingest.ingested(spark, root)
 
 
-def stream_score_samples(spark: SparkSession, base: str) -> DataFrame:
+def stream_score_samples(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Lab samples scored by forest 201 as they arrive, one row per sample."""
-    root = _root(spark, "score-samples", base)
+    root = root or workspace.run_path(spark, "score-samples")
     forest = forest_from_nodes(read_table(spark, base, "forest_nodes"), STREAMED_FOREST)
-    scoring.start(read_table_stream(spark, base, "wine_samples", 1), forest, root)
+    scoring.start(read_table_stream(spark, base, "wine_samples"), forest, root)
     return scoring.predictions(spark, root)
 
 
-def stream_window_metrics(spark: SparkSession, base: str) -> DataFrame:
+def stream_window_metrics(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Daily counts, correct predictions and MSE per model version; late rows set aside."""
-    root = _root(spark, "window-metrics", base)
-    monitoring.start_window_metrics(read_table_stream(spark, base, "prediction_log", 1), root)
+    root = root or workspace.run_path(spark, "window-metrics")
+    monitoring.start_window_metrics(read_table_stream(spark, base, "prediction_log"), root)
     return monitoring.window_metrics(spark, root)
 
 
-def stream_confusion_counts(spark: SparkSession, base: str) -> DataFrame:
+def stream_confusion_counts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Running confusion counts per model version from the log read as a stream."""
-    root = _root(spark, "confusion", base)
-    monitoring.start_confusion(read_table_stream(spark, base, "prediction_log", 1), root)
+    root = root or workspace.run_path(spark, "confusion")
+    monitoring.start_confusion(read_table_stream(spark, base, "prediction_log"), root)
     return monitoring.confusion(spark, root)
 
 
-def stream_score_requests(spark: SparkSession, base: str) -> DataFrame:
+def stream_score_requests(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Scoring requests answered as they arrive, as the batch request job answers them."""
-    root = _root(spark, "score-requests", base)
+    root = root or workspace.run_path(spark, "score-requests")
     server = RequestServer(spark, base, materialize_to=f"{root}/export_rows")
-    requests.start(read_table_stream(spark, base, "score_requests", 1), server.answer, root)
+    requests.start(read_table_stream(spark, base, "score_requests"), server.answer, root)
     return requests.answers(spark, root)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +9,7 @@ from cellarml import workspace
 from cellarml.functions import metrics
 from cellarml.operators import training as tr
 from cellarml.operators.catalog import score_models
-from cellarml.operators.models import save_model
+from cellarml.operators.models import load_model, save_model
 from cellarml.operators.samples import valid_samples
 from cellarml.schema import FOREST, LABEL, LINEAR, LOGISTIC, NAIVE_BAYES
 from cellarml.sources.tables import read_table
@@ -74,36 +71,19 @@ def _forest(spark: SparkSession, rows: DataFrame, scratch: str | None = None):
     return tr.train_forest(spark, rows, scratch or workspace.run_path(spark, "forest-fit"))
 
 
-def _kept_forest(spark: SparkSession, base: str) -> str:
-    """Folder holding the forest last trained by ``forest_train`` on these tables."""
-    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:10]
-    return workspace.table_path(spark, f"trained_forest_{tag}")
-
-
-def forest_train(spark: SparkSession, base: str) -> DataFrame:
-    """Random forest (60 trees, depth 4, 32 bins, 10 classes, seed 42); hard-vote validation predictions.
-
-    The trained forest is kept (model directory and node table) so that
-    ``forest_describe`` lists the very trees that made these predictions.
-    """
-    model, nodes = _forest(spark, _train(spark, base))
-    kept = _kept_forest(spark, base)
-    save_model(model, f"{kept}/model", overwrite=True)
-    nodes.write.mode("overwrite").parquet(f"{kept}/nodes")
+def forest_train(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Random forest (60 trees, depth 4, 32 bins, 10 classes, seed 42); hard-vote validation predictions."""
+    model, _ = _forest(spark, _train(spark, base))
+    save_model(model, model_path or workspace.run_path(spark, "forest"))
     scored = _scored(_validation(spark, base), model, ["sample_id", LABEL])
     return scored.select("sample_id", F.col(LABEL).cast("double").alias("label"), "prediction")
 
 
-def forest_describe(spark: SparkSession, base: str) -> DataFrame:
-    """Every node of the forest kept by forest_train, as a table (trained first if none is kept)."""
-    kept = _kept_forest(spark, base)
-    try:
-        return spark.read.parquet(f"{kept}/nodes")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-    forest_train(spark, base)
-    return spark.read.parquet(f"{kept}/nodes")
+def forest_describe(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Every node of a forest: the one saved at ``model_path``, or else the one that the training split gives now."""
+    if model_path:
+        return load_model(spark, model_path).describe(spark)
+    return _forest(spark, _train(spark, base))[1]
 
 
 def retrain_and_compare(spark: SparkSession, base: str, model_root: str | None = None) -> DataFrame:

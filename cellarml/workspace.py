@@ -8,6 +8,7 @@ machine-local temporary folder, so executors on any host reach it.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,20 +30,23 @@ def shared_root(spark: SparkSession) -> str:
             root = current.rsplit("/", 1)[0]
     if not root:
         root = _strip(spark.conf.get("spark.sql.warehouse.dir")) + "/_checkpoints"
+        if not sc.master.startswith("local") and (root.startswith("file:") or root.startswith("/") and not _shared_default(spark)):
+            raise ValueError(f"executors cannot share {root}; set spark.checkpoint.dir to a folder that all machines reach")
         sc.setCheckpointDir(root)
     elif not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return _strip(root) + "/" + APP_FOLDER
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Location of a named output table; rewriting it replaces its rows."""
-    return f"{shared_root(spark)}/tables/{name}"
+def _shared_default(spark: SparkSession) -> bool:
+    """Whether paths without a scheme lie in a store other than the machine's own disk."""
+    return not spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///").startswith("file:")
 
 
-def stream_path(spark: SparkSession, name: str) -> str:
-    """Folder holding a stream's checkpoint and sinks; stable across restarts."""
-    return f"{shared_root(spark)}/streams/{name}"
+def table_path(spark: SparkSession, name: str, source: str) -> str:
+    """Location of the output table ``name`` made from the folder ``source``; rewriting it replaces its rows."""
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+    return f"{shared_root(spark)}/tables/{name}-{tag}"
 
 
 def run_path(spark: SparkSession, name: str) -> str:

@@ -223,10 +223,21 @@ def test_exact_sums_match_fractions(spark, extra_digits):
         x = [round(rng.uniform(-5, 400), 6) for _ in range(11)]
         rows.append((*x, rng.randint(0, 9)))
     if extra_digits:
-        # A value with seven decimals cannot be counted in millionths: the decimal pass is used.
+        # A value with seven decimals cannot be counted in millionths: the fraction pass is used.
         rows[0] = (0.1234567,) + rows[0][1:]
     n, sums = tr.exact_sums(spark.createDataFrame(rows, COLS))
     assert n == len(rows)
     vals = [[Fraction(repr(float(v))) for v in r] for r in rows]
     for (i, j), got in sums.items():
         assert got == sum(v[i] * v[j] for v in vals)
+
+
+def test_exact_sums_hold_any_finite_value_on_any_partitioning(spark):
+    from fractions import Fraction
+
+    rows = [(0.5, 2e10), (3e-11, -7.25), (-2e10, 1e-300), (1.1, 3.0), (2000.5, 1e300)] * 3
+    want = {(i, j): sum(Fraction(repr(r[i])) * Fraction(repr(r[j])) for r in rows) for i, j in ((0, 0), (0, 1), (1, 1))}
+    want_n = len(rows)
+    for parts in (1, 4, 13):
+        n, sums = tr.exact_sums(spark.createDataFrame(rows, "a double, b double").repartition(parts), ["a", "b"])
+        assert (n, sums) == (want_n, want)
