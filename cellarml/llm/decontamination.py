@@ -32,6 +32,9 @@ ship_by_value(sys.modules[__name__].__name__)
 #: Items compared in one pass over the documents. Passages of a benchmark have little in common, so the
 #: latent space needs about a dimension for each; a space for few items stays small.
 ITEMS = 400
+#: Passages whose part of the decomposition one task computes. Each task sends the driver a matrix of pairs by
+#: passages, so fewer tasks keep the driver small.
+TASK_PASSAGES = 200
 #: Words per cell; a stretch is REACH neighbouring cells, and one begins at every cell.
 CELL, REACH = 8, 4
 #: Words per passage of an item, about the size of a stretch.
@@ -104,8 +107,10 @@ class LatentSpace:
                     np.add.at(total, slot, idf[slot, None] * projected[row])
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["part"])
 
-        parts = passages.select("text").mapInArrow(part, "part binary").collect()  # a matrix per task of the benchmark's passages
-        return sum(np.frombuffer(p[0], np.float32).reshape(thin.shape).astype(float) for p in parts)
+        total = np.zeros(thin.shape)
+        for row in passages.select("text").mapInArrow(part, "part binary").toLocalIterator():  # one task's matrix at a time
+            total += np.frombuffer(row[0], np.float32).reshape(thin.shape)
+        return total
 
 
 
@@ -169,7 +174,7 @@ def _compare(docs: DataFrame, items: list, schema, doc_id: str, text: str, least
         cuts = [len(words) * k // parts for k in range(parts + 1)]
         pieces += [" ".join(words[a:b]) for a, b in zip(cuts, cuts[1:])]
         piece_item += [i] * parts
-    passages = docs.sparkSession.createDataFrame([(p,) for p in pieces], "text string")
+    passages = docs.sparkSession.createDataFrame([(p,) for p in pieces], "text string").coalesce(-(-len(pieces) // TASK_PASSAGES))
     space.fit(passages, len(pieces))
     queries = np.stack([space.vectors[find_slots(_terms(p.split()), terms)].sum(axis=0) for p in pieces])
     lengths = np.linalg.norm(queries, axis=1)
