@@ -26,9 +26,8 @@ def _files(spark: SparkSession, base: str) -> DataFrame:
 
 def ingested(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """(valid typed rows with role, quarantined lines) of every export file."""
-    parsed = ex.parsed_lines(_lines(spark, base))
-    rows = ex.with_role(ex.valid_rows(parsed), _files(spark, base)).select(*INGEST_COLUMNS)
-    return rows, ex.quarantined(parsed)
+    parsed = ex.parsed_lines(_lines(spark, base), _files(spark, base))
+    return ex.valid_rows(parsed).select(*INGEST_COLUMNS), ex.quarantined(parsed)
 
 
 def ingest_sample_files(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
@@ -41,9 +40,9 @@ def ingest_sample_files(spark: SparkSession, base: str, output: str | None = Non
     leaves each line exactly once.
     """
     root = output or workspace.table_path(spark, "ingest", base)
-    parsed = ex.parsed_lines(_lines(spark, base))
+    parsed = ex.parsed_lines(_lines(spark, base), _files(spark, base))
     valid = F.col("reason").isNull()
-    rows = parsed.join(_files(spark, base).select("file_id", "role").distinct(), "file_id", "left").select(
+    rows = parsed.select(
         "file_id",
         "line_no",
         F.when(valid, F.col("role")).alias("role"),
@@ -53,8 +52,6 @@ def ingest_sample_files(spark: SparkSession, base: str, output: str | None = Non
         "reason",
         F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("kind"),
     )
-    # A valid line needs its file's role, as the typed table carries it.
-    rows = rows.filter(~valid | F.col("role").isNotNull())
     rows.write.mode("overwrite").partitionBy("kind").parquet(root)
     return ingested_table(spark, root)
 
@@ -134,8 +131,8 @@ hdr AS (
   FROM lines WHERE line_no = 1
 ),
 body AS (
-  SELECT l.file_id, l.line_no, l.line, h.n_columns, """ + _TRIM.format(x="l.line") + """ AS t, h.header
-  FROM lines l JOIN hdr h USING (file_id) WHERE l.line_no > 1
+  SELECT l.file_id, l.line_no, l.line, coalesce(h.n_columns, 0) AS n_columns, """ + _TRIM.format(x="l.line") + """ AS t, coalesce(h.header, '') AS header
+  FROM lines l LEFT JOIN hdr h USING (file_id) WHERE l.line_no > 1
 ),
 dl AS (SELECT file_id, line_no, line, n_columns, string_split(t, ';') AS f FROM body WHERE t <> '' AND t <> header),
 c AS (
@@ -162,7 +159,7 @@ CSV_SCAN_SQL = "WITH " + _PARSED_SQL + "\nSELECT file_id, line_no, " + ", ".join
 
 INGEST_SAMPLE_FILES_SQL = (
     "WITH " + _PARSED_SQL + "\nSELECT p.file_id, p.line_no, r.role, " + ", ".join(f"p.{n}" for n in _NAMES)
-    + ", CAST(p.quality AS INTEGER) AS quality FROM p JOIN (SELECT DISTINCT ON (file_id) file_id, role FROM sample_files) r"
+    + ", CAST(p.quality AS INTEGER) AS quality FROM p LEFT JOIN (SELECT DISTINCT ON (file_id) file_id, role FROM sample_files) r"
     + " USING (file_id) WHERE p.reason IS NULL"
 )
 

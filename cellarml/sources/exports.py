@@ -18,11 +18,10 @@ Rules:
   * Invalid data lines are quarantined with the first failing reason:
     bad_file, field_count, not_numeric, label_range.
 
-The header of each file is found by a filter on line_no = 1 (pushed into
-the Parquet scan) and joined back to the lines on file_id. The header side
-has one row per file; adaptive execution broadcasts it when small and
-splits a skewed file's lines across tasks otherwise, so one huge export
-never lands in a single task.
+Lines are dealt to tasks by file and slice of line numbers, with the header
+copied to every slice of its file. Dropping repeated rows and looking up the
+header share that one shuffle, and no task gets more than a slice of a file.
+A file without line 1 has an empty header and no columns, so it is unusable.
 """
 
 from __future__ import annotations
@@ -37,14 +36,8 @@ MIN_COLUMNS = len(FEATURES) + 1
 
 LINE_SCHEMA = "file_id bigint, line_no int, line string"
 
-
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no); repeated rows of a position are copies.
-
-    The shuffle is keyed by file and line number together, so a large file
-    is spread over many partitions.
-    """
-    return lines.select("file_id", "line_no", "line").distinct()
+#: Lines of one file that a task parses together.
+SLICE_LINES = 100_000
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -62,10 +55,21 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def attach_headers(lines: DataFrame, hdr: DataFrame) -> DataFrame:
-    """Later lines of every file with a header, beside its trimmed text and field count."""
-    body = lines.filter(F.col("line_no") > 1).select("file_id", "line_no", "line")
-    return body.join(hdr.select("file_id", "header", "n_columns"), "file_id")
+def headed_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Later lines of every file, once each, beside its trimmed header and field count.
+
+    With ``files`` each line also carries its file's ``role``, null for a file
+    that is not catalogued.
+    """
+    part = F.floor(F.col("line_no") / SLICE_LINES).cast("int")
+    about = headers(lines).drop("header_fields")
+    about = lines.groupBy("file_id").agg(F.max(part).alias("last")).join(about, "file_id", "left")
+    if files is not None:
+        about = about.join(files.select("file_id", "role").distinct(), "file_id", "left")
+    copies = about.withColumn("slice", F.explode(F.sequence(F.lit(0), "last"))).drop("last")
+    body = lines.filter(F.col("line_no") > 1).select("file_id", part.alias("slice"), "line_no", "line")
+    headed = body.repartition("file_id", "slice").distinct().join(copies, ["file_id", "slice"])
+    return headed.drop("slice").fillna({"header": "", "n_columns": 0})
 
 
 def data_lines(with_header: DataFrame) -> DataFrame:
@@ -81,9 +85,7 @@ def data_lines(with_header: DataFrame) -> DataFrame:
     raw = F.split(F.col("trimmed"), ";", -1)
     needs_cleaning = F.col("trimmed").rlike(r'[\s"]')
     fields = F.when(needs_cleaning, F.transform(raw, clean_field)).otherwise(raw)
-    return kept.select("file_id", "line_no", "line", trimmed.alias("trimmed"), "n_columns").select(
-        "file_id", "line_no", "line", fields.alias("fields"), "n_columns"
-    )
+    return kept.withColumn("trimmed", trimmed).withColumn("fields", fields).drop("trimmed", "header")
 
 
 def field(fields: Column, position: Column | int) -> Column:
@@ -92,10 +94,9 @@ def field(fields: Column, position: Column | int) -> Column:
     return F.try_element_at(fields, pos)
 
 
-def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Every data line of every export with its values and validity reason."""
-    lines = distinct_lines(lines)
-    return classify(attach_headers(lines, headers(lines)))
+def parsed_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Every data line of every export with its values and validity reason, and its file's role if ``files`` is given."""
+    return classify(headed_lines(lines, files))
 
 
 # The first 11 fields and the last, joined by ';', all plain decimal numbers.
@@ -108,12 +109,13 @@ def classify(with_header: DataFrame) -> DataFrame:
     Input: file_id, line_no, line, header (trimmed), n_columns. Output:
     file_id, line_no, line, n_columns, usable, feature values as doubles
     (null when not a plain decimal), quality (double, the field at the
-    header's last position), reason (null for a valid line).
+    header's last position), reason (null for a valid line), and role if the input has it.
 
     One regular expression checks the 12 bound fields of a line at once;
     fields are checked one by one only on lines that fail it.
     """
     dl = data_lines(with_header)
+    role = [c for c in dl.columns if c == "role"]
     fields = F.col("fields")
     n = len(FEATURES)
     bound = F.concat_ws(";", F.slice(fields, 1, n), F.element_at(fields, -1))
@@ -122,10 +124,11 @@ def classify(with_header: DataFrame) -> DataFrame:
         "line_no",
         "line",
         "n_columns",
+        *role,
         F.size(fields).alias("n_fields"),
         *[field(fields, i + 1).alias(f"__v{i}") for i in range(n)],
         F.element_at(fields, -1).alias("__last_own"),
-        field(fields, F.col("n_columns")).alias("__last"),
+        field(fields, F.nullif(F.col("n_columns"), F.lit(0))).alias("__last"),
         (F.size(fields) >= n + 1).alias("__wide"),
         bound.rlike(_ALL_DECIMAL).alias("__all_decimal"),
     )
@@ -159,13 +162,15 @@ def classify(with_header: DataFrame) -> DataFrame:
         *[value(f"__v{i}").alias(f) for i, f in enumerate(FEATURES)],
         quality.alias("quality"),
         reason.alias("reason"),
+        *role,
     )
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
-    """Typed samples from valid data lines (quality as int)."""
+    """Typed samples from valid data lines (quality as int), with their role if the lines have it."""
+    role = [c for c in parsed.columns if c == "role"]
     return parsed.filter(F.col("reason").isNull()).select(
-        "file_id", "line_no", *FEATURES, F.col("quality").cast("int").alias("quality")
+        "file_id", "line_no", *role, *FEATURES, F.col("quality").cast("int").alias("quality")
     )
 
 
@@ -191,12 +196,11 @@ def inferred_types(lines: DataFrame) -> DataFrame:
     when there are no values). Values are exploded per position and folded
     with a partial aggregation, so a large file is spread over many tasks.
     """
-    lines = distinct_lines(lines)
     hdr = headers(lines)
     names = hdr.select("file_id", F.posexplode("header_fields").alias("pos", "raw")).select(
         "file_id", (F.col("pos") + 1).cast("int").alias("position"), clean_field("raw").alias("name")
     )
-    dl = data_lines(attach_headers(lines, hdr))
+    dl = data_lines(headed_lines(lines))
     values = dl.select("file_id", F.posexplode("fields").alias("pos", "v")).select(
         "file_id", (F.col("pos") + 1).cast("int").alias("position"), "v"
     ).filter(F.col("v") != "")
@@ -241,5 +245,5 @@ def quarantine_counts(lines: DataFrame) -> DataFrame:
 
 
 def with_role(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Attach each file's role (train or validation) from the file catalog."""
-    return rows.join(files.select("file_id", "role").distinct(), "file_id")
+    """Attach each file's role (train or validation) from the file catalog; null for a file that is not in it."""
+    return rows.join(files.select("file_id", "role").distinct(), "file_id", "left")

@@ -140,3 +140,30 @@ def test_ingest_writes_rows_and_quarantine(spark, tables, scratch):
     assert got == report
     # A rerun replaces the rows: still one per valid line.
     assert jobs.ingest_sample_files(spark, tables, output=f"{scratch}/ingest").count() == first
+
+
+def test_line_text_is_shuffled_once_and_a_large_file_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(ex, "SLICE_LINES", 100)
+    body = spark.range(2, 5001).selectExpr("1L AS file_id", "CAST(id AS int) AS line_no", f"'{GOOD};5' AS line")
+    lines = body.unionByName(spark.createDataFrame([(1, 1, QUOTED)], ex.LINE_SCHEMA))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parsed = ex.parsed_lines(lines)
+        plan = parsed._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("REPARTITION_BY_COL") == 1
+        text_shuffles = [p for p in plan.splitlines() if "Exchange hashpartitioning(file_id" in p and "slice" in p]
+        assert len(text_shuffles) == 2  # the lines, and the copies of the header
+        sizes = [r["count"] for r in parsed.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 4999 and len(sizes) >= 6 and max(sizes) < 2500
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_lines_without_header_or_catalogue_entry_are_not_lost(spark):
+    lines = spark.createDataFrame([(1, 1, QUOTED), (1, 2, GOOD + ";5"), (2, 2, GOOD + ";5")], ex.LINE_SCHEMA)
+    files = spark.createDataFrame([(9, "train")], "file_id long, role string")
+    got = {r["file_id"]: (r["reason"], r["role"]) for r in ex.parsed_lines(lines, files).collect()}
+    assert got == {1: (None, None), 2: ("bad_file", None)}
