@@ -59,8 +59,8 @@ class NodeArrays:
         self.roots = np.array(roots, dtype=np.int64)
         self.depth = depth
 
-    def votes(self, x: np.ndarray) -> np.ndarray:
-        """Vote counts, shape (rows, classes), for a (rows, features) matrix."""
+    def leaves(self, x: np.ndarray) -> np.ndarray:
+        """Position of the leaf that each row reaches in each tree, shape (rows, trees)."""
         n = x.shape[0]
         idx = np.broadcast_to(self.roots, (n, len(self.roots))).copy()
         rows = np.arange(n)[:, None]
@@ -68,7 +68,12 @@ class NodeArrays:
             values = x[rows, self.feature[idx]]
             # NaN compares false and goes right, as in Spark SQL.
             idx = np.where(values <= self.threshold[idx], self.left[idx], self.right[idx])
-        slots = self.leaf_slot[idx]
+        return idx
+
+    def votes(self, x: np.ndarray) -> np.ndarray:
+        """Vote counts, shape (rows, classes), for a (rows, features) matrix."""
+        n = x.shape[0]
+        slots = self.leaf_slot[self.leaves(x)]
         k = len(self.classes)
         flat = (np.arange(n)[:, None] * k + slots).ravel()
         return np.bincount(flat, minlength=n * k).reshape(n, k)
@@ -118,24 +123,6 @@ def votes_udf(arrays: NodeArrays):
     return forest_votes
 
 
-def probability_udf(arrays: NodeArrays, num_classes: int = 10):
-    """Share of trees voting for each class 0..num_classes-1, as array<double>."""
-    positions = arrays.classes.astype(np.int64)
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def forest_probability(*columns: pd.Series) -> pd.Series:
-        votes = arrays.votes(_matrix(columns))
-        shares = np.zeros((votes.shape[0], num_classes))
-        shares[:, positions] = votes / len(arrays.roots)
-        return pd.Series(list(shares))
-
-    return forest_probability
-
-
-def probability_column(arrays: NodeArrays, features: list[str]) -> Column:
-    return probability_udf(arrays)(*[F.col(f).cast("double") for f in features])
-
-
 def prediction_column(arrays: NodeArrays, features: list[str]) -> Column:
     return prediction_udf(arrays)(*[F.col(f).cast("double") for f in features])
 

@@ -9,6 +9,7 @@ from cellarml import workspace
 from cellarml.functions import metrics
 from cellarml.functions.columns import is_finite, round_half_even
 from cellarml.operators import catalog as cat
+from cellarml.operators.forest_leaves import leaf_distributions, soft_votes
 from cellarml.operators.forest_shape import forest_health, tree_shapes
 from cellarml.operators.samples import scorable_samples, valid_samples
 from cellarml.schema import FEATURES, FOREST, LABEL, LINEAR, LOGISTIC, NAIVE_BAYES
@@ -90,29 +91,28 @@ def forest_votes(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _forests(spark: SparkSession, base: str) -> dict:
+    return {c.model_id: c.model for c in load_catalog(spark, base, [FOREST]) if c.model is not None}
+
+
+def _leaf_distributions(spark: SparkSession, base: str, forests: dict) -> DataFrame:
+    graded = valid_samples(read_table(spark, base, "wine_samples"), ["split"]).filter(F.col("split") == "train")
+    return leaf_distributions(graded, forests)
+
+
+def forest_leaf_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """Per leaf of every stored forest: the classes of the training samples that reach it, with their shares."""
+    return _leaf_distributions(spark, base, _forests(spark, base)).drop("position")
+
+
 def forest_soft_vote_predict(spark: SparkSession, base: str) -> DataFrame:
-    """Soft vote: average of per-tree class probabilities, then the most probable class.
+    """Soft vote: the mean class distribution of the leaves a sample reaches, and its most probable class.
 
-    The stored trees keep only each leaf's class, so a tree's probability
-    vector is one-hot on that class and the average is the vote share. The
-    10-class probability vector is returned beside the prediction; ties go
-    to the lowest class, as in Spark's built-in forest scorer.
+    The leaves' distributions come from the training samples. The probability of
+    each class from 0 to 9 is returned beside the prediction; ties go to the lowest class.
     """
-    from cellarml.operators.forest_udf import probability_column
-
-    forests = [(c.model_id, c.model) for c in load_catalog(spark, base, [FOREST]) if c.model is not None]
-    samples = _scorable(spark, base)
-    items = [
-        F.struct(
-            F.lit(model_id).cast("bigint").alias("model_id"),
-            probability_column(model.node_arrays(), FEATURES).alias("probability"),
-        )
-        for model_id, model in forests
-    ]
-    probs = samples.select("sample_id", F.explode(F.array(*items)).alias("p")).select("p.model_id", "sample_id", "p.probability")
-    # array_position finds the first (lowest) class holding the largest share.
-    best = F.array_position("probability", F.array_max("probability")) - 1
-    return probs.select("model_id", "sample_id", best.cast("double").alias("prediction"), "probability")
+    forests = _forests(spark, base)
+    return soft_votes(_scorable(spark, base), forests, _leaf_distributions(spark, base, forests))
 
 
 def saved_model_mse(spark: SparkSession, base: str) -> DataFrame:
@@ -420,3 +420,19 @@ SELECT per.model_id, names.feature_name AS feature, per.n_splits,
        per.min_threshold, per.max_threshold
 FROM per JOIN names USING (feature)
 """
+
+FOREST_LEAF_PROBABILITIES_SQL = (
+    "WITH RECURSIVE s AS (SELECT DISTINCT ON (sample_id) * FROM wine_samples WHERE split = 'train' AND quality BETWEEN 0 AND 9 AND "
+    + " AND ".join(f"coalesce(isfinite({f}), false)" for f in _F)
+    + "),"
+    + _FOREST_SQL
+    + """,
+reached AS (
+  SELECT w.model_id, w.tree_id, w.node_id, CAST(s.quality AS DOUBLE) AS class, count(*) AS n
+  FROM walk w JOIN fn c USING (model_id, tree_id, node_id) JOIN s USING (sample_id) WHERE c.is_leaf GROUP BY ALL
+)
+SELECT fn.model_id, fn.tree_id, fn.node_id, coalesce(r.class, fn.prediction) AS class, coalesce(r.n, 0) AS n,
+       coalesce(r.n / sum(r.n) OVER (PARTITION BY fn.model_id, fn.tree_id, fn.node_id), 1e0) AS probability
+FROM fn LEFT JOIN reached r ON r.model_id = fn.model_id AND r.tree_id = fn.tree_id AND r.node_id = fn.node_id WHERE fn.is_leaf
+"""
+)

@@ -100,6 +100,33 @@ def quarantine_report(spark: SparkSession, base: str) -> DataFrame:
     return ex.quarantine_counts(_lines(spark, base))
 
 
+def _profile(rows: DataFrame, keys: list[str], measures: dict) -> DataFrame:
+    """One row per key and feature with each measure of that feature, and the number of rows."""
+    wide = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), *[of(F.col(f).cast("double")).alias(f"{name}_{f}") for f in FEATURES for name, of in measures.items()]
+    )
+    each = [F.struct(F.lit(f).alias("feature"), *[F.col(f"{name}_{f}").alias(name) for name in measures]) for f in FEATURES]
+    return wide.select(*keys, "n", F.explode(F.array(*each)).alias("m")).select(*keys, "n", "m.*")
+
+
+def export_file_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Each export file's measurements against the lab store's, to catch wrong units before a file is used.
+
+    A feature has drifted when the file's mean is more than three of the store's
+    standard deviations from the store's mean.
+    """
+    store = _profile(
+        valid_samples(read_table(spark, base, "wine_samples")), [],
+        {"store_mean": F.avg, "store_stddev": F.stddev_samp, "store_min": F.min, "store_max": F.max},
+    ).drop("n")
+    files = _profile(ex.valid_rows(ex.parsed_lines(_lines(spark, base))), ["file_id"], {"file_mean": F.avg, "file_min": F.min, "file_max": F.max})
+    drifted = F.abs(F.col("file_mean") - F.col("store_mean")) > 3 * F.col("store_stddev")
+    return files.join(store, "feature").select(
+        "file_id", "feature", "n", "file_mean", "file_min", "file_max", "store_mean", "store_stddev", "store_min", "store_max",
+        drifted.alias("drifted"),
+    )
+
+
 def export_sample_files(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Write valid lab samples as ';' files, one folder per split, and read them back.
 
@@ -197,3 +224,16 @@ WITH d AS (SELECT DISTINCT ON (sample_id) * FROM wine_samples)
 SELECT split, """ + ", ".join(_NAMES) + """, quality FROM d
 WHERE """ + " AND ".join(f"coalesce(isfinite({n}), false)" for n in _NAMES) + """ AND quality BETWEEN 0 AND 9
 """
+
+EXPORT_FILE_DRIFT_SQL = (
+    "WITH " + _PARSED_SQL
+    + ", v AS (SELECT DISTINCT ON (sample_id) * FROM wine_samples WHERE quality BETWEEN 0 AND 9 AND "
+    + " AND ".join(f"coalesce(isfinite({n}), false)" for n in _NAMES) + ")\n"
+    + "\nUNION ALL ".join(
+        f"SELECT p.file_id, '{n}' AS feature, count(*) AS n, avg(p.{n}) AS file_mean, min(p.{n}) AS file_min, max(p.{n}) AS file_max, "
+        f"any_value(a) AS store_mean, any_value(d) AS store_stddev, any_value(lo) AS store_min, any_value(hi) AS store_max, "
+        f"abs(avg(p.{n}) - any_value(a)) > 3 * any_value(d) AS drifted "
+        f"FROM p, (SELECT avg({n}) AS a, stddev_samp({n}) AS d, min({n}) AS lo, max({n}) AS hi FROM v) WHERE p.reason IS NULL GROUP BY p.file_id"
+        for n in _NAMES
+    )
+)

@@ -7,6 +7,10 @@ from cellarml.plans import catalog, exports, jobs, lab, monitoring, streams, tra
 JOBS = {
     "ingest_sample_files": exports.ingest_sample_files,
     "csv_scan": exports.csv_scan,
+    "export_file_drift": exports.export_file_drift,
+    "forest_leaf_probabilities": catalog.forest_leaf_probabilities,
+    "request_latency_report": jobs.request_latency_report,
+    "score_export_files": jobs.score_export_files,
     "csv_infer_schema": exports.csv_infer_schema,
     "file_header_check": exports.file_header_check,
     "quarantine_report": exports.quarantine_report,

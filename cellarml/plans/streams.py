@@ -23,8 +23,8 @@ STREAMED_FOREST = 201
 def stream_ingest_sample_files(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Export lines ingested as a stream: the same rows and quarantine as the batch ingest."""
     root = root or workspace.run_path(spark, "ingest")
-    ingest.start(spark, read_table_stream(spark, base, "sample_lines"), read_table(spark, base, "sample_files"), root)
-    return ingest.ingested(spark, root)
+    ingest.start(read_table_stream(spark, base, "sample_lines"), root)
+    return ingest.ingested(spark, root, read_table(spark, base, "sample_files"))
 
 
 def stream_score_samples(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:

@@ -166,6 +166,22 @@ def classify(with_header: DataFrame) -> DataFrame:
     )
 
 
+def measurements(lines: DataFrame) -> DataFrame:
+    """Every data line with its first 11 fields as features, graded or not.
+
+    ``complete`` is false, and the features are null, when the header has fewer
+    than 11 fields, the line has another number of fields than the header, or
+    one of the 11 is not a plain decimal number.
+    """
+    n, fields = len(FEATURES), F.col("fields")
+    own = F.size(fields)
+    complete = (own >= n) & (own == F.col("n_columns")) & ~F.exists(F.slice(fields, 1, n), lambda v: ~v.rlike(PLAIN_DECIMAL))
+    return data_lines(headed_lines(lines)).withColumn("complete", complete).select(
+        "file_id", "line_no", "complete",
+        *[F.when(F.col("complete"), field(fields, i + 1).try_cast("double")).alias(f) for i, f in enumerate(FEATURES)],
+    )
+
+
 def valid_rows(parsed: DataFrame) -> DataFrame:
     """Typed samples from valid data lines (quality as int), with their role if the lines have it."""
     role = [c for c in parsed.columns if c == "role"]

@@ -33,12 +33,12 @@ SALTS = 32
 
 HEADED_SCHEMA = "file_id long, line_no int, line string, header string, n_columns int"
 STATE_SCHEMA = "header string, n_columns int, pending_no array<int>, pending_line array<string>"
-ROW_SCHEMA = "file_id long, line_no int, role string, " + ", ".join(f"{f} double" for f in FEATURES) + ", quality int"
+ROW_SCHEMA = "file_id long, line_no int, " + ", ".join(f"{f} double" for f in FEATURES) + ", quality int"
 QUARANTINE_SCHEMA = "file_id long, line_no int, line string, reason string"
 
 
 def _trim(text: str) -> str:
-    return text.strip()
+    return text.strip(" \t\n\x0b\f\r")
 
 
 def _header_fields(line: str) -> int:
@@ -93,20 +93,15 @@ def headed_lines(lines: DataFrame, salts: int = SALTS) -> DataFrame:
 
 
 def start(
-    spark: SparkSession,
     lines: DataFrame,
-    files: DataFrame,
     root: str,
     until_caught_up: bool = True,
 ):
     """Run the ingest stream; sinks ``{root}/ingested_samples`` and ``{root}/ingest_quarantine``."""
-    roles = files.select("file_id", "role").distinct().persist()
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = ex.classify(batch).persist()
         try:
-            rows = ex.with_role(ex.valid_rows(parsed), roles)
-            sinks.write_batch(rows.select("file_id", "line_no", "role", *FEATURES, "quality"), f"{root}/ingested_samples", batch_id)
+            sinks.write_batch(ex.valid_rows(parsed), f"{root}/ingested_samples", batch_id)
             sinks.write_batch(ex.quarantined(parsed), f"{root}/ingest_quarantine", batch_id)
         finally:
             parsed.unpersist()
@@ -114,8 +109,10 @@ def start(
     return sinks.run(headed_lines(lines), f"{root}/checkpoint", handle, "append", until_caught_up, None)
 
 
-def ingested(spark: SparkSession, root: str) -> DataFrame:
-    return sinks.read_batches(spark, f"{root}/ingested_samples", ROW_SCHEMA)
+def ingested(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """The ingested rows with their files' roles, also of files catalogued after their lines arrived."""
+    rows = ex.with_role(sinks.read_batches(spark, f"{root}/ingested_samples", ROW_SCHEMA), files)
+    return rows.select("file_id", "line_no", "role", *FEATURES, "quality")
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ TABLES = [
     "model_terms",
     "forest_nodes",
     "prediction_log",
-    "score_requests",
+    "score_requests", "request_answers",
 ]
 
 

@@ -125,3 +125,21 @@ def test_score_models_one_row_per_model(spark):
     out = score_models(df, [(1, VotingForestModel(FIXED_FOREST)), (2, TermsLinearModel(1.0, [1.0] + [0.0] * 10))], ["id"])
     got = {(r["id"], r["model_id"]): r["prediction"] for r in out.collect()}
     assert got == {(0, 1): 6.0, (1, 1): 5.0, (0, 2): 2.5, (1, 2): 1.75}
+
+
+def test_soft_vote_can_differ_from_the_hard_vote(spark):
+    from cellarml.operators.forest_leaves import leaf_distributions, soft_votes
+    from cellarml.operators.models import VotingForestModel
+    from cellarml.schema import FEATURES
+
+    # Two trees of one leaf, and one that splits on the first feature.
+    leaf = lambda tree, node, label: [tree, node, None, None, None, None, label]
+    forest = VotingForestModel([leaf(0, 0, 5.0), leaf(1, 0, 5.0), [2, 0, 0, 0.5, 1, 2, None], leaf(2, 1, 5.0), leaf(2, 2, 6.0)])
+    columns = ", ".join(f"{f} double" for f in FEATURES)
+    rows = [(i, float(i >= 11), *[0.0] * 10, 6 if i >= 11 else 5) for i in range(20)]
+    samples = spark.createDataFrame(rows, f"sample_id long, {columns}, quality int")
+    leaves = leaf_distributions(samples, {7: forest})
+    got = {r["sample_id"]: r for r in soft_votes(samples, {7: forest}, leaves).collect()}
+    hard = {r["sample_id"]: r["prediction"] for r in forest.transform(samples).collect()}
+    assert hard[15] == 5.0 and got[15]["prediction"] == 6.0
+    assert abs(got[15]["probability"][6] - (2 * 9 / 20 + 1) / 3) < 1e-12

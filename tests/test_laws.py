@@ -40,7 +40,7 @@ def test_soft_vote_probabilities(spark, tables):
     for key, r in soft.items():
         p = r["probability"]
         assert len(p) == 10 and abs(sum(p) - 1.0) < 1e-9
-        assert r["prediction"] == hard[key] == float(int(np.argmax(p)))
+        assert r["prediction"] == float(int(np.argmax(p)))
 
 
 def test_logistic_train_laws(spark, tables, samples_pdf):

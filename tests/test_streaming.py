@@ -32,18 +32,18 @@ def test_ingest_stream_survives_restart_and_late_headers(spark, scratch):
 
     def run():
         stream = spark.readStream.schema(ex.LINE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
-        ingest.start(spark, stream, files, root)
+        ingest.start(stream, root)
 
     run()
-    assert ingest.ingested(spark, root).count() == 0
+    assert ingest.ingested(spark, root, files).count() == 0
     _drop(src, "b.parquet", [r for r in data if r[0] in (2, 4)] + [r for r in headers if r[0] == 1] + data[:3], LINE_TYPES)
     run()
     _drop(src, "c.parquet", [r for r in headers if r[0] in (3, 4)], LINE_TYPES)
     run()
     run()
     batch = ex.with_role(ex.valid_rows(ex.parsed_lines(spark.createDataFrame(LINES, ex.LINE_SCHEMA))), files)
-    got = sorted(ingest.ingested(spark, root).collect())
-    want = sorted(batch.select(ingest.ingested(spark, root).columns).collect())
+    got = sorted(ingest.ingested(spark, root, files).collect())
+    want = sorted(batch.select(ingest.ingested(spark, root, files).columns).collect())
     assert got == want
     quarantined = {(r["file_id"], r["line_no"]): r["reason"] for r in ingest.quarantine(spark, root).collect()}
     assert quarantined[(4, 2)] == "bad_file" and quarantined[(1, 9)] == "field_count"
