@@ -1,12 +1,10 @@
 """Find documents that hold passages of a benchmark, also when reworded.
 
-1. The benchmark's passages become TF-IDF vectors over pairs of neighbouring
-   words, with document frequencies from the whole corpus, and a randomised singular value decomposition,
-   whose products Spark computes, gives a latent space of few dimensions.
-2. Every stretch of every document is projected into that space and compared
-   with the benchmark's passages by cosine. This finds candidates.
-3. A candidate is confirmed if the longest common subsequence covers most of
-   the item's words and the words that carry its answer are there.
+1. An item counts as held where the longest common subsequence covers most of
+   its words and the words that carry its answer are there.
+2. Such a place can miss only so many of the item's words. Of any larger set of
+   them some must therefore be there, also of the item's rarest words. Places
+   with enough of those are the candidates, so none that passes 1 is lost.
 
 The benchmark is the query set: it is held in memory ``ITEMS`` items at a time,
 and each such part is compared with all documents in one pass without a shuffle.
@@ -14,6 +12,7 @@ and each such part is compared with all documents in one pass without a shuffle.
 
 from __future__ import annotations
 
+import math
 import re
 import sys
 from collections.abc import Iterator
@@ -25,22 +24,14 @@ from pyspark.sql import functions as F
 
 from cellarml.functions.shipping import ship_by_value
 from cellarml.llm.byte_words import hash_words
-from cellarml.llm.rarity import find_slots, folded_words, inverse_document_frequency, pair_hashes
+from cellarml.llm.rarity import find_slots, folded_words, inverse_document_frequency
 
 ship_by_value(sys.modules[__name__].__name__)
 
-#: Items compared in one pass over the documents. Passages of a benchmark have little in common, so the
-#: latent space needs about a dimension for each; a space for few items stays small.
+#: Items compared in one pass over the documents; bounds what a task holds for words that many items share.
 ITEMS = 400
-#: Passages whose part of the decomposition one task computes. Each task sends the driver a matrix of pairs by
-#: passages, so fewer tasks keep the driver small.
-TASK_PASSAGES = 200
-#: Words per cell; a stretch is REACH neighbouring cells, and one begins at every cell.
-CELL, REACH = 8, 4
-#: Words per passage of an item, about the size of a stretch.
-PIECE = 40
-#: Least cosine of a candidate, and least part of a passage's weight that its stretch must have.
-COSINE, LENGTH = 0.4, 0.4
+#: Words that a place may have beyond twice those of its item.
+MARGIN = 48
 
 WORD = re.compile(r"[a-z0-9\u0080-\U0010ffff]+")
 
@@ -64,72 +55,53 @@ def common_subsequence(item: np.ndarray, other: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
-def _terms(words: list[str]) -> np.ndarray:
-    """Hashes of a text's word pairs."""
-    found = hash_words(words)
-    return pair_hashes(found, np.array([0, len(found)]))[:-1]
-
-
-def _rarest(item: np.ndarray, known: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """The rarer half of an item's distinct words."""
-    words = np.unique(item)
-    return words[np.argsort(-rarity[np.searchsorted(known, words)], kind="stable")[: (len(words) + 1) // 2]]
-
-
-class LatentSpace:
-    """Word pairs of the benchmark with their weights and latent vectors."""
-
-    def __init__(self, terms: np.ndarray, idf: np.ndarray):
-        self.terms, self.idf = terms, idf.astype(np.float32)
-        self.vectors = np.zeros((len(terms), 0), dtype=np.float32)  # of one occurrence of each pair
-
-    def fit(self, passages: DataFrame, dimensions: int) -> None:
-        """Randomised SVD of the passages (column text): two rounds of A'A times a thin matrix, each summed over Spark's tasks."""
-        rank = min(dimensions, len(self.terms))
-        thin = np.random.default_rng(5).normal(size=(len(self.terms), rank))
-        for _ in range(2):
-            thin, _ = np.linalg.qr(thin)
-            thin = self._product(passages, thin.astype(np.float32))
-        self.vectors = (self.idf[:, None] * np.linalg.qr(thin)[0]).astype(np.float32)
-
-    def _product(self, passages: DataFrame, thin: np.ndarray) -> np.ndarray:
-        terms, idf = self.terms, self.idf
-
-        def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(thin.shape, dtype=np.float32)
-            for batch in batches:
-                for _, found, first in folded_words(batch.column("text")):
-                    slot = find_slots(pair_hashes(found, first), terms)
-                    row = np.repeat(np.arange(len(first) - 1), np.diff(first))[slot >= 0]
-                    slot = slot[slot >= 0]
-                    projected = np.zeros((len(first) - 1, thin.shape[1]), dtype=np.float32)
-                    np.add.at(projected, row, idf[slot, None] * thin[slot])
-                    np.add.at(total, slot, idf[slot, None] * projected[row])
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["part"])
-
-        total = np.zeros(thin.shape)
-        for row in passages.select("text").mapInArrow(part, "part binary").toLocalIterator():  # one task's matrix at a time
-            total += np.frombuffer(row[0], np.float32).reshape(thin.shape)
-        return total
-
-
-
-def _stretches(space: LatentSpace, slot: np.ndarray, first: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """First word and latent vector of every stretch whose known pairs weigh at least ``least``; the others can match no passage."""
-    n = np.diff(first)
-    cells = -(-n // CELL)
-    owner = np.repeat(np.arange(len(n)), cells)
-    begin = first[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(cells) - cells, cells)) * CELL
-    known = np.flatnonzero(slot >= 0)
-    weight = np.concatenate(([0], np.cumsum(space.idf[slot[known]].astype(float) ** 2)))
-    low, high = np.searchsorted(known, begin), np.searchsorted(known, np.minimum(begin + CELL * REACH, first[owner + 1]))
-    able = (weight[high] - weight[low] >= least**2) & (high > low)
-    begin, low, size = begin[able], low[able], (high - low)[able]
-    if not len(begin):
-        return begin, np.zeros((0, space.vectors.shape[1]), np.float32)
-    at = np.cumsum(size) - size
-    taken = np.arange(size.sum()) - np.repeat(at - low, size)
-    return begin, np.add.reduceat(space.vectors[slot[known[taken]]], at)
+class RareWords:
+    """For each item its rarest words, and how many of them every place has that shares ``least`` of the item's words."""
+
+    def __init__(self, items: list[np.ndarray], known: np.ndarray, rarity: np.ndarray, least: float):
+        self.spans = np.array([2 * len(item) + MARGIN for item in items])
+        self.needed = np.zeros(len(items), dtype=np.int64)
+        found = []
+        for i, item in enumerate(items):
+            words, times = np.unique(item, return_counts=True)
+            order = np.argsort(-rarity[np.searchsorted(known, words)], kind="stable")
+            missing = len(item) - max(1, math.ceil(least * len(item) - 1e-9))  # words that a place can do without
+            total = np.cumsum(times[order])
+            n = min(len(words), int(np.searchsorted(total, missing + -(-len(item) // 5))) + 1)
+            self.needed[i] = total[n - 1] - missing
+            found += [(w, i, t) for w, t in zip(words[order[:n]].tolist(), times[order[:n]].tolist())]
+        found.sort()
+        hashes = np.array([w for w, _, _ in found], dtype=np.uint64)
+        self.words, first = np.unique(hashes, return_index=True)
+        self.first = np.append(first, len(found))
+        self.items, self.times = np.array([i for _, i, _ in found]), np.array([t for _, _, t in found])
+
+    def places(self, found: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int]]:
+        """(item, start, end) of the places in a block of texts with enough of an item's rare words.
+
+        A place is two spans long and one begins at every span, so whatever fits a span is within one.
+        """
+        slot = find_slots(found, self.words)
+        at = np.flatnonzero(slot >= 0)
+        slot = slot[at]
+        size = self.first[slot + 1] - self.first[slot]
+        entry = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - self.first[slot], size)
+        begin = np.repeat(first[np.searchsorted(first, at, side="right") - 1], size)
+        item = self.items[entry]
+        span = self.spans[item]
+        start = begin + (np.repeat(at, size) - begin) // span * span
+        earlier = start > begin
+        place = np.concatenate((item * len(found) + start, (item * len(found) + start - span)[earlier]))
+        seen = np.unique(place * len(self.items) + np.concatenate((entry, entry[earlier])))  # each word once a place
+        place, entry = np.divmod(seen, len(self.items))
+        heads = np.flatnonzero(np.diff(place, prepend=-1))
+        if not len(heads):
+            return []
+        item, start = np.divmod(place[heads], len(found))
+        enough = np.add.reduceat(self.times[entry], heads) >= self.needed[item]
+        item, start = item[enough], start[enough]
+        end = np.minimum(start + 2 * self.spans[item], first[np.searchsorted(first, start, side="right")])
+        return list(zip(item.tolist(), start.tolist(), end.tolist()))
 
 
 def find_contamination(
@@ -146,9 +118,9 @@ def find_contamination(
 
     ``similarity`` is the share of the item's words in the longest common
     subsequence with the place found in the document, at least ``least``.
-    ``answer`` names the column with an item's answer; without it, the rarer half
-    of the item's words stands for it. Half of the answer's distinct words must be at
-    that place. Null texts and items of less than two words match nothing; equal rows of documents
+    ``answer`` names the column with an item's answer, of whose distinct words half must be at
+    that place. Without it, the item's words there must have half of the item's weight, in which
+    rare words count more; a replaced word looks rare, so no single words are asked for. Null texts and items of less than two words match nothing; equal rows of documents
     give equal results.
     """
     spark = docs.sparkSession
@@ -163,42 +135,35 @@ def find_contamination(
 
 
 def _compare(docs: DataFrame, items: list, schema, doc_id: str, text: str, least: float) -> DataFrame:
-    terms = np.unique(np.concatenate([_terms(words) for _, words, _ in items]))
-    space = LatentSpace(terms, inverse_document_frequency(docs, terms, pairs=True, text=text))
     texts = [hash_words(words) for _, words, _ in items]
-    singles = np.unique(np.concatenate(texts))
-    rarity = inverse_document_frequency(docs, singles, text=text)
-    pieces, piece_item = [], []
-    for i, (_, words, _) in enumerate(items):
-        parts = -(-len(words) // PIECE)
-        cuts = [len(words) * k // parts for k in range(parts + 1)]
-        pieces += [" ".join(words[a:b]) for a, b in zip(cuts, cuts[1:])]
-        piece_item += [i] * parts
-    passages = docs.sparkSession.createDataFrame([(p,) for p in pieces], "text string").coalesce(-(-len(pieces) // TASK_PASSAGES))
-    space.fit(passages, len(pieces))
-    queries = np.stack([space.vectors[find_slots(_terms(p.split()), terms)].sum(axis=0) for p in pieces])
-    lengths = np.linalg.norm(queries, axis=1)
-    queries = (queries / np.maximum(lengths, 1e-9)[:, None]).T.copy()
-    owner, ids = np.array(piece_item), [i for i, _, _ in items]
-    answers = [np.unique(hash_words(answer)) if answer else _rarest(t, singles, rarity) for t, (_, _, answer) in zip(texts, items)]
+    known = np.unique(np.concatenate(texts))
+    rarity = inverse_document_frequency(docs, known, text=text)
+    rare = RareWords(texts, known, rarity, least)
+    ids = [i for i, _, _ in items]
+    answers = [np.unique(hash_words(answer) if answer else t) for t, (_, _, answer) in zip(texts, items)]
+    weights = [np.ones(len(a)) if answer else rarity[np.searchsorted(known, a)] for a, (_, _, answer) in zip(answers, items)]
     id_type, item_type = (schema[k].dataType for k in (0, 1))
 
+    def similarity(item: int, words: np.ndarray) -> float:
+        """Largest share of the item in a part of the words, a span and a quarter long, that has its answer; 0 if below ``least``."""
+        best, step = 0.0, int(rare.spans[item]) // 4
+        if common_subsequence(texts[item], words) < least * len(texts[item]) - 1e-9:
+            return best
+        for at in range(0, max(1, len(words) - 4 * step), step):
+            part = words[at : at + 5 * step + 4]
+            same = common_subsequence(texts[item], part) / len(texts[item])
+            if same >= least and same > best and 2 * weights[item][np.isin(answers[item], part)].sum() >= weights[item].sum():
+                best = same
+        return best
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best: dict[tuple[int, int], float] = {}
             for at_row, found, first in folded_words(batch.column("text")):
-                begin, stretches = _stretches(space, find_slots(pair_hashes(found, first), terms), first, LENGTH * lengths.min())
-                for part in np.array_split(np.arange(len(begin)), len(begin) // 4096 + 1):
-                    shared = stretches[part] @ queries  # length of a stretch along each passage's direction
-                    size = np.linalg.norm(stretches[part], axis=1)[:, None]
-                    near, piece = np.nonzero((shared >= COSINE * size) & (shared >= LENGTH * lengths) & (size > 0))
-                    for start, item in sorted(set(zip(begin[part][near].tolist(), owner[piece].tolist()))):
-                        row = int(np.searchsorted(first, start, side="right")) - 1
-                        reach = len(texts[item]) + CELL
-                        place = found[max(first[row], start - reach) : min(first[row + 1], start + CELL * REACH + reach)]
-                        same = common_subsequence(texts[item], place) / len(texts[item])
-                        if same >= least and same > best.get((at_row + row, item), 0) and 2 * np.isin(answers[item], place).sum() >= len(answers[item]):
-                            best[at_row + row, item] = same
+                for item, start, end in rare.places(found, first):
+                    row = at_row + int(np.searchsorted(first, start, side="right")) - 1
+                    if (same := similarity(item, found[start:end])) > best.get((row, item), 0):
+                        best[row, item] = same
             if best:
                 rows, which = zip(*best)
                 yield pa.RecordBatch.from_arrays(
