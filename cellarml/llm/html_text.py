@@ -4,7 +4,7 @@ A page's text is cut into blocks. Menus, headers, footers, sidebars, notices,
 adverts, forms, scripts and comments are known by their elements or by the
 names in their class, id and role. What a site repeats under other names is
 found by counting: the source of every element that encloses a block is
-hashed, and elements that recur on many different pages of a host are removed.
+hashed, and elements that recur with many different articles of a host are removed.
 Paragraphs, headings and list items are content and never removed for that.
 """
 
@@ -150,7 +150,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, page_id: str = "pag
     """(page_id, url, text) for every page; blocks are joined by an empty line, white space inside one is a single space.
 
     A container is a template if at least ``min_pages`` different pages of its
-    host have it; copies of one page count as one. Null or empty pages have the
+    host have it; copies of one page count as one. So do pages that consist
+    mostly of the same recurring text: they are one article at several addresses. Null or empty pages have the
     text ''. Pages without a host in their url form one host. Repeated rows
     come back as often as given.
     """
@@ -169,7 +170,19 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, page_id: str = "pag
     parsed = stored(rows.mapInArrow(parse, schema), "page-blocks")
     elements = parsed.select("host", "copy", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("element")).distinct()
     templates = elements.groupBy("host", "element").count().where(F.col("count") >= min_pages).select("host", "element")
-    repeated = stored(elements.join(templates, ["host", "element"]).groupBy("host", "copy").agg(F.collect_set("element").alias("templates")), "page-templates")
+    repeated = stored(elements.join(templates, ["host", "element"]).groupBy("host", "copy").agg(F.collect_set("element").alias("templates")), "page-repeats")
+    # A page of which more than two thirds recur is known by its longest recurring block, any other by its source.
+    sizes = F.transform("blocks", lambda b: F.struct(F.length(b["text"]).alias("size"), F.xxhash64(b["text"]).alias("hash"), b["around"].alias("around")))
+    total = lambda blocks: F.aggregate(blocks, F.lit(0), lambda n, b: n + b["size"])
+    pages_with = parsed.select("host", "copy", sizes.alias("blocks")).join(repeated, ["host", "copy"])
+    pages_with = pages_with.withColumn("again", F.filter("blocks", lambda b: F.arrays_overlap(b["around"], F.col("templates"))))
+    article = F.when(3 * total("again") > 2 * total("blocks"), F.array_max("again")["hash"]).otherwise(F.col("copy"))
+    found = stored(pages_with.select("host", "copy", article.alias("article"), F.explode("templates").alias("element")).distinct(), "page-articles")
+    templates = found.select("host", "element", "article").distinct().groupBy("host", "element").count().where(F.col("count") >= min_pages)
+    repeated = stored(
+        found.join(templates.select("host", "element"), ["host", "element"]).groupBy("host", "copy").agg(F.collect_set("element").alias("templates")),
+        "page-templates",
+    )
     own = F.filter("blocks", lambda b: F.col("templates").isNull() | ~F.arrays_overlap(b["around"], F.col("templates")))
     return parsed.join(repeated, ["host", "copy"], "left").select(
         page_id, url, F.array_join(F.transform(own, lambda b: b["text"]), "\n\n").alias("text")
