@@ -42,6 +42,16 @@ DIGIT = np.array([48 <= b <= 57 for b in range(256)])
 CREDENTIAL_WORDS = frozenset("token secret key apikey password passwd pwd auth credential credentials bearer private access".split())
 EXAMPLE_WORDS = frozenset("example sample dummy test tests fixture fixtures placeholder mock demo docs".split())
 
+#: Beginnings that only issued keys have.
+KEY_FORM = re.compile(r"(?:sk|pk|rk)[-_](?:live|test|proj|ant)[-_]|gh[opsur]_|github_pat_|glpat-|xox[abprs]-|A[KS]IA[A-Z2-7]{16}|AIza|eyJ[\w-]{12}|npm_|hf_|shpat_")
+#: What stands before a secret: a private key's first line and the lines after it, a bearer token's scheme, a credential's name.
+KEY_BLOCK = re.compile(r"PRIVATE KEY(?: BLOCK)?-----[\sA-Za-z0-9+/=]*$")
+BEARER = re.compile(r"(?i)\bbearer\s+[\"'`]?$")
+ASSIGNED = re.compile(r"(?i)(?:token|secret|key|passw|passphrase|pwd|credential|auth)[a-z0-9_-]*[\"'`\]]*\s*(?:=>|:=|[:=])\s*[\"'`]?$")
+PASSWORD = re.compile(r"(?i)(?:secret|passw|passphrase|pwd)[a-z0-9_-]*[\"'`\]]*\s*(?:=>|:=|[:=])\s*[\"'`]?$")
+#: Identifiers in wide use that open nothing: UUIDs and times.
+IDENTIFIER = re.compile(r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|\d{4}-?\d\d-?\d\d[T_-]?\d*Z?")
+
 FEATURE_NAMES = (
     "length", "digits", "upper", "lower", "kind_changes", "distinct_characters", "entropy", "hex", "known_words",
     "credential_before", "assigned", "quoted", "example_near", "example_path", "path_depth",
@@ -77,6 +87,30 @@ def describe(value: str, before: str, after: str, path: str, known: frozenset[st
     ]
 
 
+def certain_label(value: str, before: str, known: frozenset[str]) -> float | None:
+    """1 for what is surely a secret, 0 for what is surely harmless, None for the rest."""
+    mixed = re.search("[0-9]", value) and re.search("[a-zA-Z]", value)
+    if KEY_FORM.match(value) or KEY_BLOCK.search(before):
+        return 1.0
+    if mixed and (BEARER.search(before) or ASSIGNED.search(before) and len(value) >= MIN_LENGTH or PASSWORD.search(before)):
+        return 1.0
+    if BEARER.search(before) or ASSIGNED.search(before):
+        return None
+    parts = re.findall("[a-z]+", value.lower())
+    if not parts and re.fullmatch("[0-9+/_-]+", value) or IDENTIFIER.fullmatch(value) or parts and all(p in known for p in parts):
+        return 0.0
+    return None
+
+
+def in_other_places(value: str, before: str, after: str) -> list[tuple[str, str, str]]:
+    """A secret as found, and as it would stand in a sentence, in a header, without digits and as a short password."""
+    letters = value.translate(str.maketrans("0123456789", "ghjkmnpqrs"))
+    return [
+        (value, before, after), (value, "then use ", " for this"), (value, "Authorization: Bearer ", ""),
+        (letters, before, after), (value[:9], 'password = "', '"'),
+    ]
+
+
 def candidates(column: pa.Array) -> Iterator[tuple[int, int, int, str, str, str]]:
     """(row, start, end, value, text before, text after) of each candidate; start and end count UTF-8 bytes."""
     for first_row, rows, data in text_blocks(column):
