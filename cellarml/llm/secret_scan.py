@@ -143,15 +143,15 @@ def find_candidates(docs: DataFrame, path: str, doc_id: str = "doc_id", text: st
 
 
 class SecretModel:
-    """Forest and dictionary; a forest of None, from findings that all had one label, gives that label."""
+    """Forest and dictionary; a forest of None counts every candidate as a secret."""
 
-    def __init__(self, forest: NodeArrays | None, known: frozenset[str], only: float = 1.0):
-        self.forest, self.known, self.only = forest, known, only
+    def __init__(self, forest: NodeArrays | None, known: frozenset[str]):
+        self.forest, self.known = forest, known
 
     def scores(self, features: list[list[float]]) -> np.ndarray:
         """Share of trees that call each candidate a secret."""
         if self.forest is None or not features:
-            return np.full(len(features), self.only)
+            return np.ones(len(features))
         votes = self.forest.votes(np.array(features))
         return votes[:, self.forest.classes == 1].sum(axis=1) / votes.sum(axis=1)
 
@@ -160,7 +160,7 @@ def train_secret_model(findings: DataFrame, known: frozenset[str] = frozenset(),
     """Fit the forest on labelled findings: value, before, after, path and ``label`` (1 for a secret).
 
     ``known`` is the dictionary for the words inside candidates. Without
-    findings every candidate counts as a secret, the safe side.
+    a finding of each label every candidate counts as a secret, the safe side.
     """
 
     @F.pandas_udf("array<double>")
@@ -169,7 +169,7 @@ def train_secret_model(findings: DataFrame, known: frozenset[str] = frozenset(),
 
     labels = [r[0] for r in findings.select(F.col("label").cast("double")).distinct().collect()]
     if len(labels) < 2:
-        return SecretModel(None, known, labels[0] if labels else 1.0)
+        return SecretModel(None, known)
     rows = findings.select(
         array_to_vector(features("value", "before", "after", "path")).alias("features"), F.col("label").cast("double").alias("label")
     )
