@@ -1,7 +1,8 @@
 """Secrets in documents: candidates from a scan for long tokens, false positives removed by a random forest.
 
 A candidate is a run of at least 16 letters, digits and ``+/_-`` with a digit in
-it. Most are not secrets: card and order numbers, identifiers, file names. The
+it or the form of a known key, and whatever is assigned to the name of a
+credential, follows "Bearer" or is the body of a private key. Most are not secrets: card and order numbers, identifiers, file names. The
 forest tells them apart by the candidate's length, how its characters follow
 each other, how much of it is made of known words, the document's path and the
 neighbouring words, and is trained from labelled findings.
@@ -42,13 +43,26 @@ DIGIT = np.array([48 <= b <= 57 for b in range(256)])
 CREDENTIAL_WORDS = frozenset("token secret key apikey password passwd pwd auth credential credentials bearer private access".split())
 EXAMPLE_WORDS = frozenset("example sample dummy test tests fixture fixtures placeholder mock demo docs".split())
 
+#: Names of credentials, those of passwords, and what can follow within a name.
+CREDENTIAL = r"(?:token|credential|(?:\b|_|api|access|private|secret|signing|encryption|master|account)key|auth(?:orization)?)"
+PASS = r"(?:secret|pass(?:word|wd|wort|phrase|code)?|pwd)"
+REST = r"s?(?:[_-][a-z0-9_-]*|[0-9]*)[\"'`\]]*"
 #: Beginnings that only issued keys have.
 KEY_FORM = re.compile(r"(?:sk|pk|rk)[-_](?:live|test|proj|ant)[-_]|gh[opsur]_|github_pat_|glpat-|xox[abprs]-|A[KS]IA[A-Z2-7]{16}|AIza|eyJ[\w-]{12}|npm_|hf_|shpat_")
 #: What stands before a secret: a private key's first line and the lines after it, a bearer token's scheme, a credential's name.
 KEY_BLOCK = re.compile(r"PRIVATE KEY(?: BLOCK)?-----[\sA-Za-z0-9+/=]*$")
 BEARER = re.compile(r"(?i)\bbearer\s+[\"'`]?$")
-ASSIGNED = re.compile(r"(?i)(?:token|secret|key|passw|passphrase|pwd|credential|auth)[a-z0-9_-]*[\"'`\]]*\s*(?:=>|:=|[:=])\s*[\"'`]?$")
-PASSWORD = re.compile(r"(?i)(?:secret|passw|passphrase|pwd)[a-z0-9_-]*[\"'`\]]*\s*(?:=>|:=|[:=])\s*[\"'`]?$")
+ASSIGNED = re.compile(f"(?i)(?:{CREDENTIAL}|{PASS}){REST}" + r"\s*(?:=>|:=|[:=])\s*[\"'`]?$")
+PASSWORD = re.compile(f"(?i){PASS}{REST}" + r"\s*(?:=>|:=|[:=])\s*[\"'`]?$")
+#: The same in bytes: a name before its sign, and the value after it, quoted or up to white space.
+NAME = re.compile(f"(?i)(?:{CREDENTIAL}|{PASS}){REST}\\s*$".encode())
+VALUE = re.compile(
+    rb"""(?i)[=>]?[ \t]*(?:(?:bearer|basic)[ \t]+)?(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|`([^`\n]+)`|["'`]?([^\s"'`]*[^\s"'`,;.)\]}]))"""
+)
+AFTER_BEARER = re.compile(rb"[Bb](?:earer|EARER)[ \t]+([A-Za-z0-9+/_.~-]{8,}=*)")
+KEY_BODY = re.compile(rb"PRIVATE KEY(?: BLOCK)?-----(?:\s|\\n)+(?:[\w-]+: [^\n]*\s+)*((?:[A-Za-z0-9+/=]{40,}(?:\s|\\n)+)*[A-Za-z0-9+/=]{4,})")
+#: Bytes after a sign in which its value is sought.
+LONGEST = 4096
 #: Identifiers in wide use that open nothing: UUIDs and times.
 IDENTIFIER = re.compile(r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|\d{4}-?\d\d-?\d\d[T_-]?\d*Z?")
 
@@ -114,15 +128,46 @@ def in_other_places(value: str, before: str, after: str) -> list[tuple[str, str,
 def candidates(column: pa.Array) -> Iterator[tuple[int, int, int, str, str, str]]:
     """(row, start, end, value, text before, text after) of each candidate; start and end count UTF-8 bytes."""
     for first_row, rows, data in text_blocks(column):
-        starts, ends, first = split_words(data, rows, NOT_TOKEN)
+        starts, ends, _ = split_words(data, rows, NOT_TOKEN)
         digits = np.concatenate(([0], np.cumsum(DIGIT[data])))
-        for i in np.flatnonzero((ends - starts >= MIN_LENGTH) & (digits[ends] > digits[starts])).tolist():
-            row = int(np.searchsorted(first, i, side="right")) - 1
-            low, high, start, end = int(rows[row]), int(rows[row + 1]), int(starts[i]), int(ends[i])
+        long = ends - starts >= MIN_LENGTH
+        spans = []
+        for start, end, digit in zip(starts[long].tolist(), ends[long].tolist(), (digits[ends] > digits[starts])[long].tolist()):
+            if digit or KEY_FORM.match(data[start:end].tobytes().decode()):
+                spans.append((start, end))
+        spans += _introduced(data, rows)
+        last = 0
+        for start, end in sorted(spans, key=lambda x: (x[0], -x[1])):
+            if start < last:
+                continue  # part of the candidate before
+            last = end
+            row = int(np.searchsorted(rows, start, side="right")) - 1
+            low, high = int(rows[row]), int(rows[row + 1])
             part = lambda a, b: data[max(low, a) : min(high, b)].tobytes().decode(errors="ignore")
             yield first_row + row, start - low, end - low, part(start, end), part(start - CONTEXT, start), part(end, end + CONTEXT)
 
 
+def _introduced(data: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of each value that is assigned to the name of a credential or follows "Bearer", and of private keys."""
+    signs = np.flatnonzero((data == ord(":")) | (data == ord("=")))
+    row_of = np.searchsorted(rows, signs, side="right") - 1
+    for sign, low, high in zip(signs.tolist(), rows[row_of].tolist(), rows[row_of + 1].tolist()):
+        if NAME.search(data[max(low, sign - CONTEXT) : sign].tobytes()):
+            stop = min(high, sign + LONGEST)
+            if m := VALUE.match(data[sign + 1 : stop].tobytes()):
+                group = m.lastindex
+                start, end = m.span(group)
+                while end < stop - sign - 1 and data[sign + 1 + end] & 0xC0 == 0x80:
+                    end += 1  # the rest of a character
+                yield sign + 1 + start, sign + 1 + end
+    text = data.tobytes()
+    for place in (AFTER_BEARER, KEY_BODY):
+        for m in place.finditer(text):
+            end = int(rows[np.searchsorted(rows, m.start(), side="right")])  # the next text follows without a gap
+            if m.start(1) < end:
+                yield m.start(1), min(m.end(1), end)
+
+
 def find_candidates(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, start, end, value, before, after, path) of every candidate in every document."""
     id_type = docs.schema[doc_id].dataType.simpleString()
