@@ -1,4 +1,4 @@
-"""How rare given words and word pairs are among all documents."""
+"""How rare given words are among all documents."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarml.functions.shipping import ship_by_value
-from cellarml.llm.byte_words import BASE, LOWER, NOT_ALPHANUMERIC, scramble, split_words, text_blocks, word_hashes
+from cellarml.llm.byte_words import LOWER, NOT_ALPHANUMERIC, split_words, text_blocks, word_hashes
 
 ship_by_value(sys.modules[__name__].__name__)
 
@@ -41,18 +41,10 @@ def find_slots(found: np.ndarray, known: np.ndarray) -> np.ndarray:
     return out
 
 
-def pair_hashes(found: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Hash of each word with the next one of its text; 0 for a text's last word."""
-    out = np.zeros(len(found), dtype=np.uint64)
-    out[:-1] = scramble(found[:-1] * np.uint64(BASE) + found[1:])
-    out[first[1:][first[1:] > 0] - 1] = 0
-    return out
-
-
-def inverse_document_frequency(docs: DataFrame, known: np.ndarray, pairs: bool = False, text: str = "text") -> np.ndarray:
+def inverse_document_frequency(docs: DataFrame, known: np.ndarray, text: str = "text") -> np.ndarray:
     """log((1 + documents) / (1 + documents with the term)), and a little more, for each term in ``known``.
 
-    ``known`` holds sorted hashes of words, or of pairs of neighbouring words.
+    ``known`` holds sorted hashes of words.
     Each task counts for itself; what reaches the driver is a row per term.
     """
 
@@ -61,7 +53,7 @@ def inverse_document_frequency(docs: DataFrame, known: np.ndarray, pairs: bool =
         for batch in batches:
             documents += batch.num_rows
             for _, found, first in folded_words(batch.column("text")):
-                slot = find_slots(pair_hashes(found, first) if pairs else found, known)
+                slot = find_slots(found, known)
                 at = np.flatnonzero(slot >= 0)
                 row = np.searchsorted(first, at, side="right") - 1
                 both = np.unique(row * len(known) + slot[at])
