@@ -35,11 +35,11 @@ RUN = re.compile("[a-zÀ-ÿ]+")
 #: Words that a task counts before it passes the counts on.
 MOST_COUNTED = 1 << 17
 #: Letters are counted in so many bins; letters that share a bin bring words closer, never apart.
-BINS = 32
+BINS, MANY = 32, 127
 #: Words of a cell, the part of a tree that one task searches, and sampled words for each cell.
 CELL, SAMPLED = 20_000, 32
-#: Words of a leaf, which are compared one by one.
-LEAF = 24
+#: Words of a leaf, which are compared one by one, and letters compared at a time.
+LEAF, LETTERS = 128, 1 << 22
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -68,48 +68,28 @@ def letters(words: list[str]) -> np.ndarray:
 
 
 def letter_counts(codes: np.ndarray) -> np.ndarray:
+    """Letters per bin of each word; more than ``MANY`` count as ``MANY``, which brings words closer, never apart."""
     rows = np.repeat(np.arange(len(codes)), codes.shape[1]) * BINS
-    return np.bincount(rows + codes.ravel() % BINS, minlength=len(codes) * BINS).reshape(-1, BINS).astype(np.int32)
+    counts = np.bincount(rows + codes.ravel() % BINS, minlength=len(codes) * BINS).reshape(-1, BINS)
+    return np.minimum(counts, MANY).astype(np.int8)
 
 
 def best_cut(points: np.ndarray) -> tuple[int, int] | None:
     """The bin and count that divide the points most evenly into those up to the count and those above; None if all are equal."""
-    best = None
-    for b in range(BINS):
-        values, n = np.unique(points[:, b], return_counts=True)
-        if len(values) > 1:
-            below = np.cumsum(n)[:-1]
-            k = int(np.abs(2 * below - len(points)).argmin())
-            off = abs(2 * int(below[k]) - len(points))
-            if best is None or off < best[0]:
-                best = (off, b, int(values[k]))
-    return best and best[1:]
-
-
-class Search:
-    """Words on their way down a tree, with the letters that separate each from the box it has reached.
-
-    ``less`` counts letters that a word has too few of for the box, ``more`` those it
-    has too many of. An edit adds at most one letter and removes at most ``drop``.
-    """
-
-    def __init__(self, at: np.ndarray, gap: np.ndarray):
-        self.at, self.gap = at, gap
+    cuts = np.arange(points.min(), points.max(), dtype=np.int8)
+    above = np.array([np.count_nonzero(points > cut, axis=0) for cut in cuts]).reshape(-1, BINS)
+    off = np.where((above > 0) & (above < len(points)), np.abs(2 * above - len(points)), len(points))
+    if not off.size or off.min() == len(points):
+        return None
+    cut, letter = divmod(int(off.argmin()), BINS)
+    return letter, int(cuts[cut])
 
-    @classmethod
-    def all(cls, n: int) -> Search:
-        return cls(np.arange(n), np.zeros((n, BINS), dtype=np.int32))
 
-    def into(self, counts: np.ndarray, letter: int, low: int | None, high: int | None, drop: int) -> Search:
-        """Those that may find a near word where the count of ``letter`` is above ``low`` or at most ``high``."""
-        have = counts[self.at, letter]
-        gap = np.maximum(low + 1 - have, 0) if low is not None else np.minimum(high - have, 0)
-        own = self.gap[:, letter]
-        gap = np.where(np.abs(gap) > np.abs(own), gap, own)
-        total = self.gap.copy()
-        total[:, letter] = gap
-        reach = (np.maximum(total, 0).sum(axis=1) <= 1) & (-np.minimum(total, 0).sum(axis=1) <= drop)
-        return Search(self.at[reach], total[reach])
+def reaching(counts: np.ndarray, low: np.ndarray, high: np.ndarray, drop: int) -> np.ndarray:
+    """Which words come into the box from ``low`` to ``high`` by adding at most one letter and taking at most ``drop``."""
+    few = np.maximum(low - counts, 0).sum(axis=1, dtype=np.int16)
+    many = np.maximum(counts - high, 0).sum(axis=1, dtype=np.int16)
+    return (few <= 1) & (many <= drop)
 
 
 def grow(points: np.ndarray, size: float) -> tuple | None:
@@ -121,21 +101,25 @@ def grow(points: np.ndarray, size: float) -> tuple | None:
     return (*cut, grow(points[low], size), grow(points[~low], size))
 
 
-def cells(tree: tuple | None, counts: np.ndarray, search: Search, drop: int | None, name: int = 1) -> Iterator[tuple[int, np.ndarray]]:
-    """(cell, words that reach it); with ``drop`` None a word reaches only the cell it lies in."""
-    if not len(search.at):
-        return
-    if tree is None:
-        yield name, search.at
-        return
-    letter, cut, below, above = tree
-    if drop is None:
-        low = counts[search.at, letter] <= cut
-        sides = Search(search.at[low], search.gap[low]), Search(search.at[~low], search.gap[~low])
-    else:
-        sides = search.into(counts, letter, None, cut, drop), search.into(counts, letter, cut, None, drop)
-    yield from cells(below, counts, sides[0], drop, 2 * name)
-    yield from cells(above, counts, sides[1], drop, 2 * name + 1)
+def cells(tree: tuple | None, counts: np.ndarray, drop: int | None) -> Iterator[tuple[int, np.ndarray]]:
+    """(cell, words that search it); with ``drop`` None each word comes only to the cell it lies in."""
+    everything = np.zeros(BINS, np.int8), np.full(BINS, MANY, np.int8)
+    ahead = [(1, tree, np.arange(len(counts)), *everything)]
+    while ahead:
+        name, tree, at, low, high = ahead.pop()
+        if drop is not None:
+            at = at[reaching(counts[at], low, high, drop)]
+        if not len(at):
+            continue
+        if tree is None:
+            yield name, at
+            continue
+        letter, cut, below, above = tree
+        top, bottom = high.copy(), low.copy()
+        top[letter], bottom[letter] = cut, cut + 1
+        is_low = counts[at, letter] <= cut
+        ahead.append((2 * name, below, at[is_low] if drop is None else at, low, top))
+        ahead.append((2 * name + 1, above, at[~is_low] if drop is None else at, bottom, high))
 
 
 def one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -155,26 +139,29 @@ def near_pairs(queries: list[str], words: list[str]) -> tuple[np.ndarray, np.nda
     a, b = letters(queries), letters(words)
     counts, points = letter_counts(a), letter_counts(b)
     drop = 1 - (b.shape[1] - a.shape[1])
+    odd, odd_points = ((c & 1).astype(np.uint32) @ (1 << np.arange(BINS, dtype=np.uint32)) for c in (counts, points))
     found = [(np.zeros(0, np.int64),) * 2]
-
-    def visit(at: np.ndarray, search: Search) -> None:
-        if not len(search.at):
-            return
-        cut = best_cut(points[at]) if len(at) > LEAF else None
+    ahead = [(np.arange(len(words)), np.arange(len(queries)))]
+    while ahead:
+        at, asking = ahead.pop()
+        box = points[at]
+        asking = asking[reaching(counts[asking], box.min(axis=0), box.max(axis=0), drop)]
+        if not len(asking):
+            continue
+        cut = best_cut(box) if len(at) > LEAF else None
         if cut:
-            low = points[at, cut[0]] <= cut[1]
-            visit(at[low], search.into(counts, cut[0], None, cut[1], drop))
-            visit(at[~low], search.into(counts, cut[0], cut[1], None, drop))
-            return
-        step = max(1, (1 << 20) // (len(search.at) * b.shape[1]))  # bounds memory where many words have equal counts
-        for k in range(0, len(at), step):
-            left, right = np.repeat(search.at, len(at[k : k + step])), np.tile(at[k : k + step], len(search.at))
-            close = np.abs(counts[left] - points[right]).sum(axis=1) <= 2
-            left, right = left[close], right[close]
-            good = one_edit(a[left], b[right])
-            found.append((left[good], right[good]))
-
-    visit(np.arange(len(words)), Search.all(len(queries)))
+            low = box[:, cut[0]] <= cut[1]
+            ahead += [(at[low], asking), (at[~low], asking)]
+            continue
+        step = max(1, (1 << 20) // len(at))  # bounds memory where many words have equal counts
+        for k in range(0, len(asking), step):
+            # An edit makes at most two counts odd or even; this leaves few pairs for the letters.
+            left, right = np.nonzero(np.bitwise_count(odd[asking[k : k + step], None] ^ odd_points[at]) <= 2)
+            left, right = asking[k : k + step][left], at[right]
+            for j in range(0, len(left), LETTERS // b.shape[1] + 1):
+                part = slice(j, j + LETTERS // b.shape[1] + 1)
+                good = one_edit(a[left[part]], b[right[part]])
+                found.append((left[part][good], right[part][good]))
     return tuple(np.concatenate(side) for side in zip(*found))
 
 
@@ -199,7 +186,7 @@ def _near_words(vocabulary: DataFrame) -> DataFrame:
                 counts = letter_counts(letters(part["word"].tolist()))
                 routes = [(length, None, False), (length, 1, True)] + [(length + 1, 0, True)] * (length + 1 in known)
                 for to, drop, asks in routes:
-                    for cell, at in cells(trees.get(to), counts, Search.all(len(part)), drop):
+                    for cell, at in cells(trees.get(to), counts, drop):
                         yield part.iloc[at].assign(length=to, cell=cell, asks=asks)
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
