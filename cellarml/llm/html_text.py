@@ -31,12 +31,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title noscript iframe xmp".split())
 #: Elements never shown as part of the main text.
 DROPPED = RAW | frozenset("head nav footer aside form button select svg template dialog object canvas audio video menu".split())
-#: Words in class, id or role that mark the same.
+#: Names in class, id or role that mark the same, alone or as a part of a longer name such as ``site-footer``.
 DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "footer menu nav navbar navigation newsletter notice notices popup promo related respond share sharing sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
+#: First parts of names that tell of something else: ``has-comments`` stands at the post, ``no-sidebar`` at the whole page.
+MODIFIERS = frozenset("no not has have with without is hide hides show shows after before".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -50,23 +52,32 @@ SCOPES = frozenset("article aside body blockquote div footer form header main na
 CONTAINERS = frozenset("div section header ul ol table dl figure details blockquote address center".split())
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 
 class Element:
-    def __init__(self, tag: str, start: int, dropped: bool, main: bool):
-        self.tag, self.start, self.end = tag, start, None
-        self.dropped, self.main = dropped, main
+    """An open element. ``named`` says that it was dropped for its name only; its ``source`` is hashed as it is read."""
 
+    def __init__(self, tag: str, above: Element | None, dropped: bool, named: bool):
+        self.tag, self.above, self.dropped, self.named = tag, above, dropped, named
+        self.level = max(above.level if above else 0, {"article": 2, "main": 1}.get(tag, 0))
+        self.around = [*(above.around if above else ()), *([self] if tag in CONTAINERS else ())]
+        self.source, self.subtree = xxhash.xxh64(), 0
 
-def _is_dropped(tag: str, attributes: str, in_main: bool) -> bool:
-    if tag in DROPPED or (tag == "header" and not in_main):
+    def read(self, source: str) -> None:
+        self.source.update(" ".join(source.split()).encode("utf-8", "surrogatepass"))
+
+
+def _is_dropped(attributes: str) -> bool:
+    """Whether an element's names or its being hidden take it out of the main text."""
+    values = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(attributes)}
+    if "hidden" in values or values.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", values.get("style", "")):
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    names = " ".join("".join(m) for m in NAMES.findall(attributes)).lower()
-    return bool(DROPPED_NAMES.intersection(re.split(r"[^a-z0-9]+", names))) or bool(HIDDEN.search(attributes))
+    for name in " ".join(values.get(k, "") for k in ("class", "id", "role")).split():
+        parts = re.split("[^a-z0-9]+", name)
+        if parts[0] not in MODIFIERS and not DROPPED_NAMES.isdisjoint(parts):
+            return True
+    return False
 
 
 def page_blocks(page: str) -> list[tuple[str, list[int]]]:
@@ -77,18 +88,28 @@ def page_blocks(page: str) -> list[tuple[str, list[int]]]:
     found: list[tuple[str, list[Element], int]] = []
     open_: list[Element] = []
     pieces: list[str] = []
+    told = read = 0  # an article was seen; the source up to here is hashed
+    places: dict[str, list[int]] = {}  # where elements of each kind are open
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            level = 2 if any(e.tag == "article" for e in open_) else int(any(e.main for e in open_))
-            found.append((text, [e for e in open_ if e.tag in CONTAINERS], level))
+            found.append((text, open_[-1].around if open_ else [], open_[-1].level if open_ else 0))
         pieces.clear()
 
     def close(count: int, at: int) -> None:
-        for e in open_[count:]:
-            e.end = at
-        del open_[count:]
+        nonlocal read
+        while len(open_) > count:
+            e = open_.pop()
+            places[e.tag].pop()
+            e.read(page[read:at])
+            read = at
+            e.subtree = e.source.intdigest() - (1 << 63)
+            if open_:
+                open_[-1].source.update(e.source.digest())
+
+    def last(tags: frozenset[str] | set[str]) -> int:
+        return max((places[t][-1] for t in tags if places.get(t)), default=-1)
 
     at = 0
     while m := TAG.search(page, at):
@@ -104,28 +125,32 @@ def page_blocks(page: str) -> list[tuple[str, list[int]]]:
         elif shown and tag in ("br", "td", "th"):
             pieces.append(" ")
         if m[1] or m[4]:
-            for i in range(len(open_) - 1, -1, -1):
-                if open_[i].tag == tag:
-                    if shown and any(e.tag in BLOCKS for e in open_[i:]):
-                        flush()
-                    close(i, at)
-                    break
-                if open_[i].tag in SCOPES and tag not in BLOCKS:
-                    break
+            i = last({tag})
+            if i >= 0 and (tag in BLOCKS or i >= last(SCOPES)):
+                if shown and last(BLOCKS) >= i:
+                    flush()
+                close(i, at)
             continue
         attributes = m[3] or m[6] or ""
-        for i in range(len(open_) - 1, -1, -1) if tag in SIBLINGS else ():
-            if open_[i].tag in SIBLINGS[tag]:
-                close(i, m.start())
-                break
-            if open_[i].tag in SCOPES:
-                break
+        i = last(SIBLINGS.get(tag, frozenset()))
+        if i >= 0 and i > last(SCOPES):
+            close(i, m.start())
         if tag in VOID or attributes.endswith("/") and tag not in BLOCKS | RAW:
             continue
         above = open_[-1] if open_ else None
-        main = tag in ("article", "main") or bool(above and above.main)
-        dropped = bool(above and above.dropped) or _is_dropped(tag, attributes, main)
-        open_.append(Element(tag, m.start(), dropped, main))
+        dropped, named = bool(above and above.dropped), bool(above and above.named)
+        if tag == "article" and named and not told and not _is_dropped(attributes):
+            dropped = named = False  # whatever the elements around it are called, they hold the page's article
+        if not dropped:
+            dropped = tag in DROPPED or tag == "header" and not (above and above.level)
+            named = not dropped and tag not in ("html", "body", "article", "main") and bool(attributes) and _is_dropped(attributes)
+            dropped |= named
+        told |= tag == "article" and not dropped
+        if above:
+            above.read(page[read : m.start()])
+        read = m.start()
+        open_.append(Element(tag, above, dropped, named))
+        places.setdefault(tag, []).append(len(open_) - 1)
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -135,15 +160,7 @@ def page_blocks(page: str) -> list[tuple[str, list[int]]]:
         flush()
     close(0, len(page))
     best = max((level for _, _, level in found), default=0)
-    hashes: dict[int, int] = {}
-
-    def subtree(e: Element) -> int:
-        if e.start not in hashes:
-            source = " ".join(page[e.start : e.end].split())
-            hashes[e.start] = xxhash.xxh64_intdigest(source.encode("utf-8", "surrogatepass")) - (1 << 63)
-        return hashes[e.start]
-
-    return [(text, [subtree(e) for e in around]) for text, around, level in found if level == best]
+    return [(text, [e.subtree for e in around]) for text, around, level in found if level == best]
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = 10, page_id: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:

@@ -119,13 +119,16 @@ def train_language_model(
     return LanguageModel(names, (vectors @ layer).T.copy(), bias, float(temperature), least)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel | None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, lang_pred, score, accepted) for every document.
 
     ``lang_pred`` is the likeliest language and ``score`` its probability;
     ``und``, 0 and false where the text is null or has no letter.
-    ``accepted`` is false for predictions below the calibrated limit.
+    ``accepted`` is false for predictions below the calibrated limit. Without a
+    model, where no text has a known language, all are ``und``.
     """
+    if model is None:
+        return docs.select(F.col(doc_id), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
     id_type = docs.schema[doc_id].dataType.simpleString()
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

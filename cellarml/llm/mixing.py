@@ -62,8 +62,8 @@ def mix_sources(
     ``rates`` has source (null matches null) and rate; documents of sources
     without a rate are left out, as the mix gives them no weight. Rows equal in
     id and text draw the same count. An input column ``copy`` is replaced.
-    Documents are dealt to partitions and ordered within them by a hash of id,
-    text and copy, so a large source or a much repeated document spreads evenly.
+    The order is that of a hash of id, text and copy. It does not depend on the
+    partitions, over which a large source or a much repeated document spreads evenly.
     """
     draws = rates.withColumn("draws", F.greatest(F.lit(1), F.ceil(F.col("rate") / MEAN_PER_DRAW)).cast("int"))
     draws = draws.withColumn("per_draw", F.col("rate") / F.col("draws")).select(
@@ -82,4 +82,4 @@ def mix_sources(
         .select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"), "_hash")
         .withColumn("_order", F.xxhash64("_hash", "copy", F.lit("order")))
     )
-    return copied.repartition("_order").sortWithinPartitions("_order").select("_row.*", "copy")
+    return copied.orderBy("_order").select("_row.*", "copy")

@@ -149,8 +149,13 @@ def train_quality_model(
     return model
 
 
-def quality_score(model: QualityModel, text: Column) -> Column:
-    """The likelihood, 0 to 1, that a document is good. Null and empty texts are scored as empty bags."""
+def quality_score(model: QualityModel | None, text: Column) -> Column:
+    """The likelihood, 0 to 1, that a document is good. Null and empty texts are scored as empty bags.
+
+    Without a model, where no document has a label, nothing speaks against any document: all score 1.
+    """
+    if model is None:
+        return F.lit(1.0)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

@@ -32,12 +32,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarml.functions.shipping import ship_by_value
-from cellarml.llm.byte_words import BYTE_VALUES, OTHER_BASE, span_hashes, text_blocks
+from cellarml.llm.byte_words import BASE, BYTE_VALUES, OTHER_BASE, span_hashes, text_blocks
 from cellarml.llm.frames import stored
 
 ship_by_value(sys.modules[__name__].__name__)
 
-WINDOW, PHRASE = 50, 24
+WINDOW, PHRASE = 50, 20
 #: Strings of a stretch, one for each bit of a mask.
 STRINGS = 32
 #: Bytes whose suffixes are sorted together, and stretches of one phrase that may share a block.
@@ -110,7 +110,7 @@ def _stretches(marked: DataFrame) -> DataFrame:
                         *[batch.column(k).take(pa.array(row + at_row)) for k in ("id", "slot")],
                         pa.array(found.start[chosen] - rows[row]),
                         pa.array(found.phrase[chosen]),
-                        pa.array(_keys(data, found.start[chosen], found.end[chosen]), pa.binary()),
+                        _keys(data, found.start[chosen], found.end[chosen]),
                         found.texts(chosen),
                     ],
                     names=["id", "slot", "start", "phrase", "key", "stretch"],
@@ -119,26 +119,22 @@ def _stretches(marked: DataFrame) -> DataFrame:
     return marked.mapInArrow(cut, f"id {_id_type(marked)}, slot long, start long, phrase long, key binary, stretch binary")
 
 
-def _keys(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[bytes]:
+def _keys(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     """12-byte hashes of spans."""
-    pair = [span_hashes(BYTE_VALUES[data], start, end, *base) for base in ((), (OTHER_BASE,))]
-    raw = np.stack([pair[0], pair[1]], axis=1).tobytes()
-    return [raw[k : k + 12] for k in range(0, len(raw), 16)]
-
-
-def string_order(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The rank of each suffix among all by its first ``WINDOW`` bytes; equal ones share a rank."""
-    padded = np.concatenate((data, np.zeros(WINDOW + 8, np.uint8)))
-    key = np.zeros(len(data) + WINDOW, dtype=np.uint64)
-    for k in range(8):
-        key = (key << np.uint64(8)) | padded[k : k + len(key)]
-    known = 8
-    while 2 * known < WINDOW:  # ranks of twice as many bytes from two ranks
-        rank = np.unique(key, return_inverse=True)[1].astype(np.uint64)
-        key = (rank[:-known] << np.uint64(32)) | rank[known:]
-        known *= 2
-    rank = np.unique(key, return_inverse=True)[1].astype(np.uint64)
-    return np.unique((rank[starts] << np.uint64(32)) | rank[starts + WINDOW - known], return_inverse=True)[1]
+    pair = [span_hashes(BYTE_VALUES[data], start, end, base) for base in (BASE, OTHER_BASE)]
+    raw = np.ascontiguousarray(np.stack(pair, axis=1).view(np.uint8)[:, :12])
+    offsets = np.arange(len(start) + 1, dtype=np.int32) * 12
+    return pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(raw)])
+
+
+def string_order(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes at ``starts`` by their first ``WINDOW`` bytes, and each one's rank; equal ones share a rank."""
+    strings = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, WINDOW)[starts]).view(f"S{WINDOW}").ravel()
+    order = np.argsort(strings)
+    strings = strings[order]
+    rank = np.empty(len(order), dtype=np.int64)
+    rank[order] = np.cumsum(np.append(False, strings[1:] != strings[:-1]))
+    return order, rank
 
 
 def previous_factors(order: list[int], common: list[int]) -> list[int]:
@@ -175,17 +171,21 @@ def _matched(block: pa.Table) -> pa.RecordBatch:
     n = np.diff(offsets) - WINDOW + 1
     stretch = np.repeat(np.arange(len(n)), n)
     bit = np.arange(len(stretch)) - np.repeat(np.cumsum(n) - n, n)
-    rank = string_order(data, offsets[stretch] + bit)
+    rank = string_order(data, offsets[stretch] + bit)[1]
     owner = pc.rank(block["owner"], tiebreaker="dense").to_numpy().astype(np.int64)[stretch]
-    # A document's own repetitions are no earlier matches: each of its strings takes part once.
+    # A document's own repetitions are no earlier matches: each of its strings takes part once, and only with others like it.
     once, which = np.unique(owner * len(rank) + rank, return_inverse=True)
-    rank = once % len(rank)
-    order = np.lexsort((np.arange(len(once)), rank))
-    common = np.zeros(len(once), dtype=np.int64)
+    kinds = np.bincount(once % len(rank))
+    several = kinds[once % len(rank)] > 1
+    rank = (once % len(rank))[several]
+    order = np.argsort(rank, kind="stable")
+    common = np.zeros(len(order), dtype=np.int64)
     common[1:] = np.where(rank[order][1:] == rank[order][:-1], WINDOW, 0)
-    earlier = np.array(previous_factors(order.tolist(), common.tolist()))[which] >= WINDOW
+    longest = np.zeros(len(once), dtype=np.int64)
+    longest[several] = previous_factors(order.tolist(), common.tolist())
+    earlier = longest[which] >= WINDOW
     mask = np.bitwise_or.reduceat(earlier.astype(np.int64) << bit, np.cumsum(n) - n)
-    columns = [pa.array(_keys(data, offsets[:-1], offsets[1:]), pa.binary()), block["owner"].combine_chunks(), pa.array(n), pa.array(mask)]
+    columns = [_keys(data, offsets[:-1], offsets[1:]), block["owner"].combine_chunks(), pa.array(n), pa.array(mask)]
     return pa.RecordBatch.from_arrays(columns, names=["key", "owner", "strings", "mask"])
 
 
@@ -213,7 +213,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _first_matches(distinct: DataFrame) -> DataFrame:
     """(key, owner, strings, mask) of all distinct stretches (phrase, stretch, owner)."""
-    crowded = distinct.groupBy("phrase").count().where(F.col("count") > CROWDED).select("phrase")
+    crowded = stored(distinct.groupBy("phrase").count().where(F.col("count") > CROWDED).select("phrase"), "crowded-phrases")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
@@ -225,7 +225,7 @@ def _first_matches(distinct: DataFrame) -> DataFrame:
             for owner, stretch in zip(batch.column("owner"), batch.column("stretch").to_pylist()):
                 n = len(stretch) - WINDOW + 1
                 key = _keys(np.frombuffer(stretch, np.uint8), np.array([0]), np.array([len(stretch)]))
-                columns = [key * n, [owner.as_py()] * n, [1 << k for k in range(n)], [stretch[k : k + WINDOW] for k in range(n)]]
+                columns = [key.to_pylist() * n, [owner.as_py()] * n, [1 << k for k in range(n)], [stretch[k : k + WINDOW] for k in range(n)]]
                 types = [pa.binary(), batch.schema.field("owner").type, pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["key", "owner", "bit", "string"])
 
@@ -272,6 +272,13 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts = docs.where(F.col(doc_id).isNotNull() & (F.octet_length(text) >= WINDOW)).select(
         F.col(doc_id).alias("id"), F.xxhash64(text).alias("slot"), F.col(text).alias("text")
     )
+    # Copies of a whole earlier text need no search, and would mark every phrase of that text as shared.
+    whole = texts.select("id", "slot", F.sha2("text", 256).alias("digest"), F.octet_length("text").cast("long").alias("end"))
+    owners = whole.groupBy("digest").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
+    owners = stored(owners.drop("last"), "copied-texts")
+    copies = stored(whole.join(owners, "digest").where("id > owner").select("id", "slot", "end").distinct(), "whole-copies")
+    texts = texts.join(copies, ["id", "slot"], "left_anti")
+
     held = F.count("*").over(Window.partitionBy("phrase"))
     shared = _phrases(texts).withColumn("n", held).where((F.col("n") > 1) | (F.size("ids") > 1))
     marks = shared.select(F.explode("ids").alias("id"), "phrase").groupBy("id").agg(F.collect_set("phrase").alias("marks"))
@@ -280,7 +287,8 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     found = stretches.select("id", "slot", "start", "key").join(_first_matches(distinct), "key")
     every = F.expr("shiftleft(1L, CAST(strings AS INT)) - 1")
     found = found.withColumn("mask", F.when(F.col("id") > F.col("owner"), every).otherwise(F.col("mask")))
-    return _spans(found.where("mask <> 0"))
+    spans = _spans(found.where("mask <> 0"))
+    return spans.union(copies.select("id", "slot", F.array(F.struct(F.lit(0).cast("long").alias("start"), "end"))))
 
 
 def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

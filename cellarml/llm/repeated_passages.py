@@ -27,6 +27,7 @@ from itertools import compress
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -180,11 +181,11 @@ def _kept(texts: DataFrame) -> DataFrame:
                 at = at[block.repeats(at, block.runs(WINDOW))]
                 lists = batch.column("earlier").slice(at_row, len(rows) - 1).to_pylist()
                 whole = batch.column("whole").slice(at_row, len(rows) - 1).to_pylist()
-                others = [int(block.first[i]) + np.array(x, dtype=np.int64) for i, x in enumerate(lists) if x]
+                runs = [(int(block.first[i]) + run["first"], int(block.first[i]) + run["last"]) for i, x in enumerate(lists) for run in x or ()]
+                first, last = np.array([*runs, *zip(at, at)], dtype=np.int64).reshape(-1, 2).T
                 cover = np.zeros(len(block.words) + 1, dtype=np.int64)
-                for start in (at, *others):
-                    np.add.at(cover, start, 1)
-                    np.add.at(cover, start + WINDOW, -1)
+                np.add.at(cover, first, 1)
+                np.add.at(cover, last + WINDOW, -1)
                 stays = np.cumsum(cover)[:-1] == 0
                 left = np.concatenate(([0], np.cumsum(stays)))[block.first]
                 for i in range(len(rows) - 1):
@@ -204,6 +205,17 @@ def _kept(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(keep, f"id {id_type}, n_words long, n_removed long, text string")
 
 
+def _runs(starts: pd.Series) -> pd.Series:
+    """Runs of consecutive numbers; copied passages have few, so that the table of changes stays small."""
+    out = []
+    for values in starts:
+        values = np.sort(values)
+        new = np.flatnonzero(np.append(True, values[1:] > values[:-1] + 1))
+        ends = values[np.append(new[1:], len(values)) - 1]
+        out.append([{"first": int(a), "last": int(b)} for a, b in zip(values[new], ends)])
+    return pd.Series(out)
+
+
 def _keys(texts: DataFrame) -> str:
     return f"slot long, id {texts.schema['id'].dataType.simpleString()}"
 
@@ -238,7 +250,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     windows = stored(_windows(_with(texts, marks, "inner")), "passage-windows")
     place = F.struct("id", "start")
     first = windows.groupBy("window", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    runs = F.pandas_udf(_runs, "array<struct<first:int,last:int>>")
     later = windows.join(first, ["window", "check"]).where(place > F.col("first"))
-    earlier = later.groupBy("slot", "id").agg(F.collect_set("start").alias("earlier")).withColumn("whole", F.lit(False))
+    earlier = later.groupBy("slot", "id").agg(F.collect_set("start").alias("starts")).select("slot", "id", runs("starts").alias("earlier")).withColumn("whole", F.lit(False))
     changes = earlier.unionByName(copies.withColumn("whole", F.lit(True)), allowMissingColumns=True)
     return _kept(_with(texts, stored(changes, "passage-changes"), "left")).withColumnRenamed("id", doc_id)

@@ -17,4 +17,4 @@ def labelled_sample(labelled: DataFrame, label: str, key: Column, per_label: int
     for value, n in counts.items():
         chance = F.when(F.col(label) == value, min(1.0, per_label / n)).otherwise(chance)
     place = F.shiftrightunsigned(F.xxhash64(key, F.lit("sample")), 11) * F.lit(2.0**-53)
-    return labelled.where(place < chance).withColumn("weight", 1 / chance)
+    return labelled.where(place < chance).withColumn("weight", F.try_divide(F.lit(1.0), chance))

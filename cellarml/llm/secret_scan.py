@@ -5,7 +5,8 @@ it or the form of a known key, and whatever is assigned to the name of a
 credential, follows "Bearer" or is the body of a private key. Most are not secrets: card and order numbers, identifiers, file names. The
 forest tells them apart by the candidate's length, how its characters follow
 each other, how much of it is made of known words, the document's path and the
-neighbouring words, and is trained from labelled findings.
+neighbouring words, and is trained from labelled findings: those of the corpus
+whose nature a rule can tell, and invented ones. Only their features are stored, never a value.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from __future__ import annotations
 import math
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.ml.classification import RandomForestClassifier
@@ -28,6 +30,7 @@ from pyspark.sql import types as T
 from cellarml.functions.shipping import ship_by_value
 from cellarml.llm.byte_words import split_words, text_blocks
 from cellarml.llm.frames import other_columns
+from cellarml.llm.secret_examples import PLAIN_WORDS
 from cellarml.operators.forest_udf import NodeArrays
 from cellarml.operators.training import node_table
 from cellarml.workspace import run_path
@@ -68,10 +71,23 @@ IDENTIFIER = re.compile(r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|\d{4}-
 
 FEATURE_NAMES = (
     "length", "digits", "upper", "lower", "kind_changes", "distinct_characters", "entropy", "hex", "known_words",
-    "credential_before", "assigned", "quoted", "example_near", "example_path", "path_depth",
+    "credential_before", "assigned", "quoted", "example_near", "example_path", "path_depth", "word_pairs", "separators", "key_form",
 )
 
 
+@lru_cache(maxsize=4)
+def word_pairs(known: frozenset[str]) -> frozenset[str]:
+    """The pairs of letters that make up nine tenths of those in the words."""
+    counts = Counter(a + b for word in sorted({*known, *PLAIN_WORDS}) for a, b in zip(word, word[1:]))
+    left, pairs = 0.9 * sum(counts.values()), []
+    for pair, n in counts.most_common():
+        if left <= 0:
+            break
+        left -= n
+        pairs.append(pair)
+    return frozenset(pairs)
+
+
 def describe(value: str, before: str, after: str, path: str, known: frozenset[str]) -> list[float]:
     """The forest's features of one candidate; ``known`` is a dictionary of lower-case words."""
     n = len(value)
@@ -82,8 +98,11 @@ def describe(value: str, before: str, after: str, path: str, known: frozenset[st
     near = re.findall(r"[a-z]+", (before + " " + after).lower())
     last = re.findall(r"[a-z]+", before.lower())[-3:]
     where = re.findall(r"[a-z]+", path.lower())
+    runs = re.findall(r"[a-z]{2,}", value.lower())
+    pairs = [a + b for run in runs for a, b in zip(run, run[1:])]
+    usual = word_pairs(known)
     return [
-        n,
+        float(n),
         kinds.count("d") / n,
         kinds.count("u") / n,
         kinds.count("l") / n,
@@ -97,7 +116,10 @@ def describe(value: str, before: str, after: str, path: str, known: frozenset[st
         float(before[-1:] in "\"'`" and before != ""),
         float(not EXAMPLE_WORDS.isdisjoint(near)),
         float(not EXAMPLE_WORDS.isdisjoint(where)),
-        path.count("/"),
+        float(path.count("/")),
+        sum(p in usual for p in pairs) / max(1, len(pairs)),
+        sum(c in "-_/ " for c in value) / n,
+        float(bool(KEY_FORM.match(value) or KEY_BLOCK.search(before) or BEARER.search(before))),
     ]
 
 
@@ -116,15 +138,6 @@ def certain_label(value: str, before: str, known: frozenset[str]) -> float | Non
     return None
 
 
-def in_other_places(value: str, before: str, after: str) -> list[tuple[str, str, str]]:
-    """A secret as found, and as it would stand in a sentence, in a header, without digits and as a short password."""
-    letters = value.translate(str.maketrans("0123456789", "ghjkmnpqrs"))
-    return [
-        (value, before, after), (value, "then use ", " for this"), (value, "Authorization: Bearer ", ""),
-        (letters, before, after), (value[:9], 'password = "', '"'),
-    ]
-
-
 def candidates(column: pa.Array) -> Iterator[tuple[int, int, int, str, str, str]]:
     """(row, start, end, value, text before, text after) of each candidate; start and end count UTF-8 bytes."""
     for first_row, rows, data in text_blocks(column):
@@ -187,6 +200,28 @@ def find_candidates(docs: DataFrame, path: str, doc_id: str = "doc_id", text: st
     return docs.select(F.col(doc_id), F.col(text).alias("text"), where).mapInArrow(scan, schema)
 
 
+def certain_findings(docs: DataFrame, path: str, known: frozenset[str], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(place, label, features) of the candidates whose nature a rule can tell; ``place`` is a hash of document and position."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, starts, labels, features = [], [], [], []
+            for row, start, _, value, before, after in candidates(batch.column("text")):
+                label = certain_label(value, before, known)
+                if label is not None:
+                    rows.append(row)
+                    starts.append(start)
+                    labels.append(label)
+                    features.append(describe(value, before, after, batch.column("path")[row].as_py(), known))
+            columns = [batch.column("id").take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(labels, pa.float64()), pa.array(features, pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "label", "features"])
+
+    where = F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path")
+    rows = docs.select(F.xxhash64(doc_id).alias("id"), F.col(text).alias("text"), where)
+    found = rows.mapInArrow(scan, "id long, start long, label double, features array<double>")
+    return found.select(F.xxhash64("id", "start").alias("place"), "label", "features")
+
+
 class SecretModel:
     """Forest and dictionary; a forest of None counts every candidate as a secret."""
 
@@ -201,28 +236,22 @@ class SecretModel:
         return votes[:, self.forest.classes == 1].sum(axis=1) / votes.sum(axis=1)
 
 
-def train_secret_model(findings: DataFrame, known: frozenset[str] = frozenset(), trees: int = 20, depth: int = 5) -> SecretModel:
-    """Fit the forest on labelled findings: value, before, after, path and ``label`` (1 for a secret).
+def train_secret_model(examples: DataFrame, known: frozenset[str] = frozenset(), trees: int = 40, depth: int = 9) -> SecretModel:
+    """Fit the forest on (features, label), where label 1 is a secret; both labels weigh the same, however many rows they have.
 
-    ``known`` is the dictionary for the words inside candidates. Without
-    a finding of each label every candidate counts as a secret, the safe side.
+    ``known`` is the dictionary that the features were made with. Without
+    examples of each label every candidate counts as a secret, the safe side.
     """
-
-    @F.pandas_udf("array<double>")
-    def features(value: pd.Series, before: pd.Series, after: pd.Series, path: pd.Series) -> pd.Series:
-        return pd.Series([describe(*row, known) for row in zip(value, before, after, path)])
-
-    labels = [r[0] for r in findings.select(F.col("label").cast("double")).distinct().collect()]
-    if len(labels) < 2:
+    counts = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
+    if len(counts) < 2:
         return SecretModel(None, known)
-    rows = findings.select(
-        array_to_vector(features("value", "before", "after", "path")).alias("features"), F.col("label").cast("double").alias("label")
-    )
-    fitted = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7).fit(rows)
-    path = run_path(findings.sparkSession, "secret-forest")
+    weight = F.when(F.col("label") == 1, 1 / counts[1.0]).otherwise(1 / counts[0.0]) * sum(counts.values())
+    rows = examples.select(array_to_vector("features").alias("features"), "label", weight.alias("weight"))
+    fitted = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, weightCol="weight").fit(rows)
+    path = run_path(examples.sparkSession, "secret-forest")
     fitted.write().save(path)
     forest: dict[int, dict] = {}
-    for r in node_table(findings.sparkSession.read.parquet(f"{path}/data")).collect():  # bounded by trees and depth
+    for r in node_table(examples.sparkSession.read.parquet(f"{path}/data")).collect():  # bounded by trees and depth
         forest.setdefault(r["tree_id"], {})[r["node_id"]] = (r["feature"], r["threshold"], r["left_id"], r["right_id"], r["prediction"])
     return SecretModel(NodeArrays(list(forest.values())), known)
 
