@@ -14,13 +14,13 @@ def test_replaced_table_and_second_folder_give_their_own_results(spark, tables,
     first, second = os.path.join(scratch, "a"), os.path.join(scratch, "b")
     for folder in (first, second):
         os.mkdir(folder)
-        shutil.copy(os.path.join(tables, "prediction_log.parquet"), folder)
-        shutil.copy(os.path.join(tables, "wine_samples.parquet"), folder)
+        for name in ("prediction_log.parquet", "wine_samples.parquet"):
+            shutil.copyfile(os.path.join(tables, name), os.path.join(folder, name))
     whole = streams.stream_confusion_counts(spark, first).groupBy().sum("n").first()[0]
     log = spark.read.parquet(os.path.join(tables, "prediction_log.parquet"))
     log.where("log_id % 2 = 0").coalesce(1).write.parquet(os.path.join(scratch, "half"))
     part = next(f for f in os.listdir(os.path.join(scratch, "half")) if f.endswith(".parquet"))
-    shutil.copy(os.path.join(scratch, "half", part), os.path.join(first, "prediction_log.parquet"))
+    shutil.copyfile(os.path.join(scratch, "half", part), os.path.join(first, "prediction_log.parquet"))
     half = streams.stream_confusion_counts(spark, first)
     batch = monitoring.confusion_counts(spark, first)
     assert sorted(map(tuple, half.select(batch.columns).collect())) == sorted(map(tuple, batch.collect()))
