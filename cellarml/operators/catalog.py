@@ -1,20 +1,22 @@
 """The model catalog: models built from their stored parameters.
 
 The catalog tables (``models``, ``model_terms``, ``forest_nodes``) describe
-fitted models. Their size is set by the number of models and their shape,
-not by the data, and it is checked before the rows are brought to the
-driver to build expressions.
+fitted models. Models are built on the driver and scored in groups: only one
+group's parameters are held at a time, however many models there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarml import workspace
 from cellarml.operators.models import (
-    MAX_FOREST_NODES,
     ClassScoreModel,
     TermsLinearModel,
     VotingForestModel,
@@ -22,9 +24,10 @@ from cellarml.operators.models import (
 )
 from cellarml.schema import FEATURES, FOREST, LINEAR, LOGISTIC, NAIVE_BAYES
 
-# Upper bounds on catalog rows collected to the driver.
-MAX_MODELS = 10_000
-MAX_TERM_ROWS = 100_000
+#: Models of a group and forest nodes that it holds; a larger forest is a group of its own.
+GROUP_MODELS, GROUP_NODES = 50, 200_000
+
+Group = TypeVar("Group")
 
 
 @dataclass
@@ -35,13 +38,6 @@ class CatalogModel:
     model: FeatureModel | None
 
 
-def _bounded_collect(df: DataFrame, limit: int, what: str) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; too large to build models from")
-    return rows
-
-
 def build_model(family: str, terms: list, nodes: list) -> FeatureModel | None:
     """A model from its parameter rows, or None when they cannot form one."""
     if family == LINEAR:
@@ -90,53 +86,82 @@ def well_formed_nodes(nodes: list) -> list:
     return keep
 
 
-def load_catalog(models: DataFrame, terms: DataFrame, nodes: DataFrame, families: list[str] | None = None) -> list[CatalogModel]:
-    """Build every catalog model (of the given families) from its parameters.
+def stored_forests(nodes: DataFrame) -> DataFrame:
+    """The forests of a node table as a list of models, whether or not the catalog names them."""
+    return nodes.select("model_id", F.lit(FOREST).alias("family"), F.lit("").alias("path")).distinct()
+
+
+def catalog_groups(models: DataFrame, terms: DataFrame, nodes: DataFrame, families: list[str] | None = None) -> Iterator[list[CatalogModel]]:
+    """Build the models (of the given families) from their parameters, group by group in order of model_id.
 
     Repeated parameter rows are copies and are read once.
     """
+    listed = models.select("model_id", "family", "path")
     if families is not None:
-        models = models.filter(F.col("family").isin(families))
-    model_rows = _bounded_collect(models.select("model_id", "family", "path"), MAX_MODELS, "models")
-    ids = [r["model_id"] for r in model_rows]
-    term_rows = _bounded_collect(
-        terms.filter(F.col("model_id").isin(ids)).select("model_id", "label", "intercept", "coefficients").distinct(),
-        MAX_TERM_ROWS,
-        "model_terms",
-    )
-    forest_ids = [r["model_id"] for r in model_rows if r["family"] == FOREST]
-    node_rows = _bounded_collect(
-        nodes.filter(F.col("model_id").isin(forest_ids))
-        .select("model_id", "tree_id", "node_id", "is_leaf", "feature", "threshold", "left_id", "right_id", "prediction")
-        .dropDuplicates(["model_id", "tree_id", "node_id"]),
-        MAX_FOREST_NODES,
-        "forest_nodes",
-    ) if forest_ids else []
-    by_model_terms: dict[int, list] = {}
-    for t in term_rows:
-        by_model_terms.setdefault(t["model_id"], []).append(t)
-    by_model_nodes: dict[int, list] = {}
-    for n in node_rows:
-        by_model_nodes.setdefault(n["model_id"], []).append(n)
-    out = []
-    for r in sorted(model_rows, key=lambda r: r["model_id"]):
-        terms_ = sorted(by_model_terms.get(r["model_id"], []), key=lambda t: (t["label"] is not None, t["label"] or 0.0))
-        model = build_model(r["family"], terms_, by_model_nodes.get(r["model_id"], []))
-        out.append(CatalogModel(r["model_id"], r["family"], r["path"], model))
-    return out
-
-
-def forest_from_nodes(nodes: DataFrame, model_id: int | None = None) -> VotingForestModel:
-    """A voting forest from a node table (tree_id, node_id, is_leaf, feature, ...)."""
-    if model_id is not None:
-        nodes = nodes.filter(F.col("model_id") == model_id)
-    rows = _bounded_collect(
-        nodes.select("tree_id", "node_id", "is_leaf", "feature", "threshold", "left_id", "right_id", "prediction")
-        .dropDuplicates(["tree_id", "node_id"]),
-        MAX_FOREST_NODES,
-        "forest nodes",
-    )
-    return build_model(FOREST, [], rows)
+        listed = listed.filter(F.col("family").isin(families))
+    page = listed.orderBy("model_id").limit(GROUP_MODELS).collect()
+    while page:
+        forests = [r["model_id"] for r in page if r["family"] == FOREST]
+        sizes = {}
+        if forests:
+            sizes = {r[0]: r[1] for r in nodes.filter(F.col("model_id").isin(forests)).groupBy("model_id").count().collect()}
+        group, held = [], 0
+        for row in page:
+            size = sizes.get(row["model_id"], 0)
+            if group and held + size > GROUP_NODES:
+                yield _built(group, terms, nodes)
+                group, held = [], 0
+            group.append(row)
+            held += size
+        yield _built(group, terms, nodes)
+        if len(page) < GROUP_MODELS:
+            return
+        page = listed.filter(F.col("model_id") > page[-1]["model_id"]).orderBy("model_id").limit(GROUP_MODELS).collect()
+
+
+def _built(group: list, terms: DataFrame, nodes: DataFrame) -> list[CatalogModel]:
+    forests = [r["model_id"] for r in group if r["family"] == FOREST]
+    others = [r["model_id"] for r in group if r["family"] != FOREST]
+    rows: dict[int, list] = {}
+    if others:
+        found = terms.filter(F.col("model_id").isin(others)).select("model_id", "label", "intercept", "coefficients").distinct().collect()
+        for t in sorted(found, key=lambda t: (t["label"] is not None, t["label"] or 0.0)):
+            rows.setdefault(t["model_id"], []).append(t)
+    if forests:
+        for n in _distinct_nodes(nodes.filter(F.col("model_id").isin(forests))).collect():
+            rows.setdefault(n["model_id"], []).append(n)
+    parts = [(r, rows.get(r["model_id"], [])) for r in group]
+    return [
+        CatalogModel(r["model_id"], r["family"], r["path"], build_model(r["family"], *(([], own) if r["family"] == FOREST else (own, []))))
+        for r, own in parts
+    ]
+
+
+def _distinct_nodes(nodes: DataFrame) -> DataFrame:
+    columns = ["model_id", "tree_id", "node_id", "is_leaf", "feature", "threshold", "left_id", "right_id", "prediction"]
+    return nodes.select(*columns).dropDuplicates(["model_id", "tree_id", "node_id"])
+
+
+def over_groups(spark: SparkSession, groups: Iterable[Group], work: Callable[[Group], DataFrame], empty: Group) -> DataFrame:
+    """The rows that ``work`` gives for all groups; without any, those for ``empty``.
+
+    A single group's rows are left to be computed when they are read. Of several
+    groups, each one's rows are written before the next group is loaded.
+    """
+    groups = iter(groups)
+    first, second = next(groups, empty), next(groups, None)
+    if second is None:
+        return work(first)
+    path = workspace.run_path(spark, "model-groups")
+    for k, group in enumerate(chain([first, second], groups)):
+        done = work(group)
+        done.write.parquet(f"{path}/group={k}")
+    return spark.read.schema(done.schema).parquet(path).select(*done.columns)
+
+
+def forest_from_nodes(nodes: DataFrame, model_id: int) -> VotingForestModel | None:
+    """The voting forest ``model_id`` of a node table; None without a well-formed tree."""
+    return build_model(FOREST, [], _distinct_nodes(nodes.filter(F.col("model_id") == model_id)).collect())
 
 
 def score_models_wide(
@@ -183,6 +208,8 @@ def score_models(
     The per-model prediction columns of ``score_models_wide`` are unpivoted
     with ``explode``; still one scan and no shuffle.
     """
+    if not entries:
+        return df.limit(0).select(*keep, F.lit(0).cast("bigint").alias("model_id"), F.lit(0.0).alias("prediction"))
     wide, names = score_models_wide(df, entries, keep, round_linear)
     items = [
         F.struct(F.lit(mid).cast("bigint").alias("model_id"), F.col(col).alias("prediction")) for mid, col in names.items()

@@ -26,9 +26,6 @@ from pyspark.sql import functions as F
 from cellarml.operators import scoring
 from cellarml.schema import FAMILIES, FEATURES, FOREST, LINEAR, LOGISTIC, NAIVE_BAYES
 
-# Largest forest (in nodes) turned into expressions; models beyond it are refused.
-MAX_FOREST_NODES = 200_000
-
 
 def _identity(x):
     return x
@@ -132,8 +129,6 @@ class VotingForestModel(FeatureModel):
         super().__init__()
         self._setDefault(family=FOREST, nodes=[])
         if nodes is not None:
-            if len(nodes) > MAX_FOREST_NODES:
-                raise ValueError(f"forest has {len(nodes)} nodes, more than {MAX_FOREST_NODES}")
             self._set(nodes=[list(n) for n in nodes])
 
     def trees(self) -> list[scoring.Tree]:

@@ -3,8 +3,8 @@
 * Linear models (gradient descent and exact least squares, no intercept)
   depend on the rows only through G = X'X / n and b = X'y / n. One
   aggregation with partial sums per partition computes them; the 11 x 11
-  solve or the up-to-1000-step descent then runs on the driver on those
-  sums alone, so the work on the data is a single scan however many steps
+  solve or the up-to-1000-step descent, in as many digits as it needs, then
+  runs on the driver on those sums alone, so the work on the data is a single scan however many steps
   the descent takes.
 * Multinomial Naive Bayes is one grouped aggregation (count and feature
   sums per class) plus closed-form logs.
@@ -15,7 +15,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from decimal import MAX_EMAX, MIN_EMIN, Decimal, localcontext
 from fractions import Fraction
+from operator import mul
 
 import numpy as np
 import pandas as pd
@@ -160,10 +163,14 @@ def gram_table(rows: DataFrame) -> DataFrame:
 
 
 class Gram:
-    """Normalised cross products of one training set, held on the driver (12 x 12)."""
+    """Normalised cross products of one training set, held on the driver (12 x 12).
 
-    def __init__(self, n: int, matrix: np.ndarray):
-        self.n = n
+    ``exact`` has them as fractions, ``G``, ``b`` and ``yy`` rounded to doubles.
+    """
+
+    def __init__(self, n: int, exact: list[list[Fraction]]):
+        self.n, self.exact = n, exact
+        matrix = np.array([[float(v) for v in row] for row in exact])
         k = len(FEATURES)
         self.G = matrix[:k, :k]
         self.b = matrix[:k, k]
@@ -175,17 +182,12 @@ class Gram:
         if n == 0:
             raise ValueError("no training rows")
         k = len(GRAM_COLUMNS)
-        m = np.zeros((k, k))
-        for (i, j), v in sums.items():
-            # Exact sum divided exactly, then rounded once to a double.
-            m[i, j] = m[j, i] = float(v / n)
-        return cls(n, m)
+        return cls(n, [[sums[min(i, j), max(i, j)] / n for j in range(k)] for i in range(k)])
 
-    def mse(self, w: np.ndarray, intercept: float = 0.0) -> float:
-        """Mean of (y - w.x)^2 from the sums alone (intercept must be 0)."""
-        if intercept:
-            raise ValueError("the sums describe models without an intercept")
-        return float(self.yy - 2.0 * w @ self.b + w @ self.G @ w)
+    def mse(self, w: Sequence[float]) -> float:
+        """Mean of (y - w.x)^2, from the sums alone and without rounding on the way."""
+        v = [*map(Fraction, map(float, w)), Fraction(-1)]
+        return float(sum(a * b * x for a, row in zip(v, self.exact) for b, x in zip(v, row)))
 
 
 def gradient_descent(gram: Gram, iterations: int = 1000, step: float = 0.001, tol: float = 0.001) -> tuple[np.ndarray, int]:
@@ -193,19 +195,37 @@ def gradient_descent(gram: Gram, iterations: int = 1000, step: float = 0.001, to
 
     w_t = w_{t-1} - (step / sqrt(t)) (G w_{t-1} - b); stops at the first
     t >= 2 with ||w_t - w_{t-1}|| < tol * max(||w_t||, 1).
+
+    On unscaled features the weights first grow by tens of orders of magnitude
+    and then shrink again, which leaves nothing of a double's digits. So the
+    steps are taken in decimals, of twice as many digits each time until both
+    runs take the same steps to the same weights.
     """
-    w = np.zeros(len(gram.b))
-    t = 0
-    with np.errstate(over="ignore", invalid="ignore"):
+    digits, found = DIGITS, None
+    while (now := _descent(gram, iterations, step, tol, digits)) != found:
+        found, digits = now, 2 * digits
+    weights, t = found
+    if not all(map(math.isfinite, weights)):
+        raise ArithmeticError(f"gradient descent left the range of a double by step {t}; lower the step size")
+    return np.array(weights), t
+
+
+#: Digits of the first run of a descent.
+DIGITS = 60
+
+
+def _descent(gram: Gram, iterations: int, step: float, tol: float, digits: int) -> tuple[list[float], int]:
+    with localcontext(prec=digits, Emax=MAX_EMAX, Emin=MIN_EMIN):
+        *rows, last = [[Decimal(v.numerator) / v.denominator for v in row] for row in gram.exact]
+        rate, least = Decimal(repr(step)), Decimal(repr(tol)) ** 2
+        w, t = [Decimal(0)] * len(rows), 0
         for t in range(1, iterations + 1):
-            nxt = w - (step / math.sqrt(t)) * (gram.G @ w - gram.b)
-            if not np.all(np.isfinite(nxt)):
-                raise ArithmeticError(f"gradient descent diverged at step {t}; lower the step size")
-            done = t >= 2 and np.linalg.norm(nxt - w) < tol * max(np.linalg.norm(nxt), 1.0)
-            w = nxt
-            if done:
+            pace = rate / Decimal(t).sqrt()
+            change = [pace * (b - sum(map(mul, row, w))) for row, b in zip(rows, last)]
+            w = [a + c for a, c in zip(w, change)]
+            if t >= 2 and sum(c * c for c in change) < least * max(sum(a * a for a in w), 1):
                 break
-    return w, t
+        return [float(a) for a in w], t
 
 
 def least_squares(gram: Gram) -> np.ndarray:

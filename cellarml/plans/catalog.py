@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,18 +13,27 @@ from cellarml.functions.columns import is_finite, round_half_even
 from cellarml.operators import catalog as cat
 from cellarml.operators.forest_leaves import leaf_distributions, soft_votes
 from cellarml.operators.forest_shape import forest_health, tree_shapes
+from cellarml.operators.importance import exchanged
+from cellarml.operators.models import VotingForestModel
 from cellarml.operators.samples import scorable_samples, valid_samples
 from cellarml.schema import FEATURES, FOREST, LABEL, LINEAR, LOGISTIC, NAIVE_BAYES
 from cellarml.sources.tables import read_table
 
 
-def load_catalog(spark: SparkSession, base: str, families: list[str] | None = None) -> list[cat.CatalogModel]:
-    return cat.load_catalog(
-        read_table(spark, base, "models"),
-        read_table(spark, base, "model_terms"),
-        read_table(spark, base, "forest_nodes"),
-        families,
-    )
+def _tables(spark: SparkSession, base: str) -> list[DataFrame]:
+    return [read_table(spark, base, name) for name in ("models", "model_terms", "forest_nodes")]
+
+
+def _over_models(spark: SparkSession, base: str, work: Callable[[list[cat.CatalogModel]], DataFrame], families: list[str] | None = None) -> DataFrame:
+    """``work`` on the catalog's models, group by group."""
+    return cat.over_groups(spark, cat.catalog_groups(*_tables(spark, base), families), work, [])
+
+
+def _over_forests(spark: SparkSession, base: str, work: Callable[[dict[int, VotingForestModel]], DataFrame]) -> DataFrame:
+    """``work`` on all stored forests by model_id, group by group, whether or not ``models`` names them."""
+    _, terms, nodes = _tables(spark, base)
+    groups = cat.catalog_groups(cat.stored_forests(nodes), terms, nodes)
+    return cat.over_groups(spark, (dict(cat.catalog_entries(group)) for group in groups), work, {})
 
 
 def _scorable(spark: SparkSession, base: str, extra: list[str] | None = None) -> DataFrame:
@@ -30,8 +41,8 @@ def _scorable(spark: SparkSession, base: str, extra: list[str] | None = None) ->
 
 
 def _score(spark: SparkSession, base: str, families: list[str] | None, round_linear: bool = False) -> DataFrame:
-    entries = cat.catalog_entries(load_catalog(spark, base, families))
-    return cat.score_models(_scorable(spark, base), entries, ["sample_id"], round_linear)
+    samples = _scorable(spark, base)
+    return _over_models(spark, base, lambda group: cat.score_models(samples, cat.catalog_entries(group), ["sample_id"], round_linear), families)
 
 
 def batch_score_samples(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
@@ -61,48 +72,44 @@ def naive_bayes_predict(spark: SparkSession, base: str) -> DataFrame:
 
 def forest_predict(spark: SparkSession, base: str) -> DataFrame:
     """Hard majority vote of each stored forest's trees, ties to the lowest class."""
-    return _score(spark, base, [FOREST]).select("model_id", "sample_id", "prediction")
+    samples = _scorable(spark, base)
+    scored = _over_forests(spark, base, lambda forests: cat.score_models(samples, list(forests.items()), ["sample_id"]))
+    return scored.select("model_id", "sample_id", "prediction")
 
 
-def _forest_votes(spark: SparkSession, base: str) -> DataFrame:
-    """(sample_id, model_id, classes, votes array, number of trees) per forest and sample."""
-    forests = [(c.model_id, c.model) for c in load_catalog(spark, base, [FOREST]) if c.model is not None]
-    samples = _scorable(spark, base)
+def _class_votes(samples: DataFrame, forests: dict[int, VotingForestModel]) -> DataFrame:
+    """(sample_id, model_id, classes, votes) per forest and sample."""
     items = []
-    for model_id, model in forests:
+    for model_id, model in forests.items():
         classes, votes = model.votes_expr()
-        items.append(
-            F.struct(
-                F.lit(model_id).cast("bigint").alias("model_id"),
-                F.array(*[F.lit(c) for c in classes]).alias("classes"),
-                votes.alias("votes"),
-                F.lit(model.num_trees()).alias("n_trees"),
-            )
+        of_model = F.lit(model_id).cast("bigint").alias("model_id")
+        items.append(F.struct(of_model, F.array(*[F.lit(c) for c in classes]).alias("classes"), votes.alias("votes")))
+    if not items:
+        nothing = F.lit(None)
+        return samples.limit(0).select(
+            "sample_id", nothing.cast("bigint").alias("model_id"), nothing.cast("array<double>").alias("classes"), nothing.cast("array<int>").alias("votes")
         )
     return samples.select("sample_id", F.explode(F.array(*items)).alias("v")).select("sample_id", "v.*")
 
 
 def forest_votes(spark: SparkSession, base: str) -> DataFrame:
     """Votes per model, sample and class that received at least one vote."""
-    v = _forest_votes(spark, base)
+    samples = _scorable(spark, base)
+    v = _over_forests(spark, base, lambda forests: _class_votes(samples, forests))
     out = v.select("model_id", "sample_id", "classes", F.posexplode("votes").alias("pos", "votes"))
     return out.filter(F.col("votes") > 0).select(
         "model_id", "sample_id", F.element_at("classes", F.col("pos") + 1).alias("class"), F.col("votes").cast("int")
     )
 
 
-def _forests(spark: SparkSession, base: str) -> dict:
-    return {c.model_id: c.model for c in load_catalog(spark, base, [FOREST]) if c.model is not None}
-
-
-def _leaf_distributions(spark: SparkSession, base: str, forests: dict) -> DataFrame:
-    graded = valid_samples(read_table(spark, base, "wine_samples"), ["split"]).filter(F.col("split") == "train")
-    return leaf_distributions(graded, forests)
+def _training_samples(spark: SparkSession, base: str) -> DataFrame:
+    return valid_samples(read_table(spark, base, "wine_samples"), ["split"]).filter(F.col("split") == "train")
 
 
 def forest_leaf_probabilities(spark: SparkSession, base: str) -> DataFrame:
     """Per leaf of every stored forest: the classes of the training samples that reach it, with their shares."""
-    return _leaf_distributions(spark, base, _forests(spark, base)).drop("position")
+    graded = _training_samples(spark, base)
+    return _over_forests(spark, base, lambda forests: leaf_distributions(graded, forests).drop("position"))
 
 
 def forest_soft_vote_predict(spark: SparkSession, base: str) -> DataFrame:
@@ -111,40 +118,67 @@ def forest_soft_vote_predict(spark: SparkSession, base: str) -> DataFrame:
     The leaves' distributions come from the training samples. The probability of
     each class from 0 to 9 is returned beside the prediction; ties go to the lowest class.
     """
-    forests = _forests(spark, base)
-    return soft_votes(_scorable(spark, base), forests, _leaf_distributions(spark, base, forests))
+    graded, samples = _training_samples(spark, base), _scorable(spark, base)
+    return _over_forests(spark, base, lambda forests: soft_votes(samples, forests, leaf_distributions(graded, forests)))
 
 
 def saved_model_mse(spark: SparkSession, base: str) -> DataFrame:
     """MSE of every catalog model against graded quality, per split (forest classes as numbers)."""
-    entries = cat.catalog_entries(load_catalog(spark, base))
     valid = valid_samples(read_table(spark, base, "wine_samples"), ["split"])
-    scored = cat.score_models(valid, entries, ["sample_id", "split", LABEL])
-    return metrics.squared_error(scored.filter(F.col("prediction").isNotNull()), ["model_id", "split"], label=LABEL).select(
-        "model_id", "split", "n", "mse"
-    )
+
+    def errors(group: list[cat.CatalogModel]) -> DataFrame:
+        scored = cat.score_models(valid, cat.catalog_entries(group), ["sample_id", "split", LABEL])
+        return metrics.squared_error(scored.filter(F.col("prediction").isNotNull()), ["model_id", "split"], label=LABEL)
+
+    return _over_models(spark, base, errors).select("model_id", "split", "n", "mse")
 
 
 def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     """Every catalog model on the validation split: accuracy, weighted precision and F1, MSE."""
-    catalog = load_catalog(spark, base)
-    families = spark.createDataFrame([(c.model_id, c.family) for c in catalog], "model_id long, family string")
     valid = valid_samples(read_table(spark, base, "wine_samples"), ["split"]).filter(F.col("split") == "validation")
-    scored = cat.score_models(valid, cat.catalog_entries(catalog), ["sample_id", LABEL])
-    scored = scored.filter(F.col("prediction").isNotNull())
-    # One aggregation gives both the confusion counts and the squared error of the raw output,
-    # so the models score the samples once.
-    sq = F.pow(F.col(LABEL).cast("double") - F.col("prediction"), 2)
-    conf = scored.groupBy(
-        "model_id", F.col(LABEL).cast("double").alias("label"), round_half_even("prediction").alias("prediction")
-    ).agg(F.count(F.lit(1)).alias("n"), F.sum(sq).alias("sse"))
-    summary = metrics.accuracy_and_f1(conf.select("model_id", "label", "prediction", "n"), ["model_id"])
-    mse = conf.groupBy("model_id").agg((F.sum("sse") / F.sum("n")).alias("mse"))
-    return (
-        summary.join(mse, "model_id")
-        .join(F.broadcast(families), "model_id")
-        .select("model_id", "family", "n", "accuracy", "weighted_precision", "weighted_f1", "mse")
+
+    def rated(group: list[cat.CatalogModel]) -> DataFrame:
+        scored = cat.score_models(valid, cat.catalog_entries(group), ["sample_id", LABEL]).filter(F.col("prediction").isNotNull())
+        # One aggregation gives both the confusion counts and the squared error of the raw output,
+        # so the models score the samples once.
+        sq = F.pow(F.col(LABEL).cast("double") - F.col("prediction"), 2)
+        conf = scored.groupBy(
+            "model_id", F.col(LABEL).cast("double").alias("label"), round_half_even("prediction").alias("prediction")
+        ).agg(F.count(F.lit(1)).alias("n"), F.sum(sq).alias("sse"))
+        summary = metrics.accuracy_and_f1(conf.select("model_id", "label", "prediction", "n"), ["model_id"])
+        return summary.join(conf.groupBy("model_id").agg((F.sum("sse") / F.sum("n")).alias("mse")), "model_id")
+
+    families = read_table(spark, base, "models").select("model_id", "family")
+    return _over_models(spark, base, rated).join(families, "model_id").select(
+        "model_id", "family", "n", "accuracy", "weighted_precision", "weighted_f1", "mse"
+    )
+
+
+def model_feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    """How much accuracy each catalog model loses on validation samples that exchange one feature's values.
+
+    A null prediction counts as wrong, and so do all of a model that cannot be built.
+    """
+    samples = valid_samples(read_table(spark, base, "wine_samples"), ["split"]).filter(F.col("split") == "validation")
+    path = workspace.run_path(spark, "exchanged-samples")
+    exchanged(samples, [LABEL]).write.parquet(path)
+    rows = spark.read.parquet(path)
+
+    def hits(group: list[cat.CatalogModel]) -> DataFrame:
+        scored = cat.score_models(rows, cat.catalog_entries(group), ["exchanged", LABEL], round_linear=True)
+        return scored.groupBy("model_id", "exchanged").agg(F.count_if(F.col("prediction") == F.col(LABEL)).alias("hits"))
+
+    right = _over_models(spark, base, hits)
+    whole = right.where("exchanged IS NULL").select("model_id", F.col("hits").alias("right"))
+    listed = read_table(spark, base, "models").select("model_id", F.explode(F.array(*map(F.lit, FEATURES))).alias("feature"))
+    n = F.lit(rows.where("exchanged IS NULL").count()).cast("bigint")
+    share = lambda hits: F.try_divide(F.coalesce(hits, F.lit(0)), n)
+    rated = (
+        listed.join(whole, "model_id", "left")
+        .join(right.withColumnRenamed("exchanged", "feature"), ["model_id", "feature"], "left")
+        .select("model_id", "feature", n.alias("n"), share("right").alias("accuracy"), share("hits").alias("exchanged_accuracy"))
     )
+    return rated.withColumn("importance", F.col("accuracy") - F.col("exchanged_accuracy"))
 
 
 def forest_feature_usage(spark: SparkSession, base: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cellarml.plans import catalog, exports, jobs, lab, monitoring, streams, training
+from cellarml.plans import catalog, exports, jobs, lab, monitoring, streams, training, tuning
 
 JOBS = {
     "ingest_sample_files": exports.ingest_sample_files,
@@ -73,5 +73,7 @@ JOBS = {
     "model_leaderboard": catalog.model_leaderboard,
     "forest_shape": catalog.forest_shape,
     "forest_feature_usage": catalog.forest_feature_usage,
+    "model_feature_importance": catalog.model_feature_importance,
+    "forest_tuning_job": tuning.forest_tuning_job,
     "model_integrity_check": catalog.model_integrity_check,
 }

@@ -2,6 +2,7 @@
 
 import math
 import random
+from decimal import Decimal, localcontext
 
 import numpy as np
 import pytest
@@ -24,32 +25,43 @@ def _data(spark, n=300, seed=5, negative=False):
     return rows, spark.createDataFrame(rows, COLS)
 
 
-def _brute_descent(X, y, iterations, step, tol):
-    n = len(y)
-    w = np.zeros(X.shape[1])
-    t = 0
-    for t in range(1, iterations + 1):
-        grad = sum((row @ w - yi) * row for row, yi in zip(X, y)) / n
-        nxt = w - step / math.sqrt(t) * grad
-        done = t >= 2 and np.linalg.norm(nxt - w) < tol * max(np.linalg.norm(nxt), 1.0)
-        w = nxt
-        if done:
-            break
-    return w, t
+def _row_by_row_descent(rows, iterations, step, tol, digits=400):
+    """The same steps over the rows themselves, in decimals of so many digits; also the mean squared error."""
+    with localcontext(prec=digits):
+        data = [([Decimal(repr(float(v))) for v in r[:11]], Decimal(int(r[11]))) for r in rows]
+        w, n = [Decimal(0)] * 11, len(data)
+        for t in range(1, iterations + 1):
+            slope = [Decimal(0)] * 11
+            for x, y in data:
+                off = sum(a * b for a, b in zip(w, x)) - y
+                slope = [s + off * v for s, v in zip(slope, x)]
+            now = [a - Decimal(repr(step)) / Decimal(t).sqrt() * s / n for a, s in zip(w, slope)]
+            moved = sum((a - b) ** 2 for a, b in zip(now, w)).sqrt()
+            w = now
+            if t >= 2 and moved < Decimal(repr(tol)) * max(sum(a * a for a in w).sqrt(), 1):
+                break
+        error = sum((y - sum(a * b for a, b in zip(w, x))) ** 2 for x, y in data) / n
+        return [float(a) for a in w], t, float(error)
 
 
 def test_gradient_descent_matches_row_by_row_loop(spark):
-    rows, df = _data(spark)
-    X = np.array([r[:11] for r in rows])
-    y = np.array([r[11] for r in rows], dtype=float)
+    rows, df = _data(spark, 60)
     _, summary = tr.train_linear(df, iterations=200, step=0.1, tol=0.001)
-    w, t = _brute_descent(X, y, 200, 0.1, 0.001)
-    assert summary["iterations"] == t
-    assert np.allclose(summary["weights"], w, rtol=1e-9, atol=1e-12)
-    assert summary["train_mse"] == pytest.approx(float(np.mean((y - X @ w) ** 2)), rel=1e-9)
+    assert (summary["weights"], summary["iterations"]) == _row_by_row_descent(rows, 200, 0.1, 0.001, 60)[:2]
+    assert summary["train_mse"] == pytest.approx(_row_by_row_descent(rows, 200, 0.1, 0.001, 60)[2], rel=1e-12)
     assert summary["n"] == len(rows)
 
 
+def test_gradient_descent_survives_weights_that_grow_and_shrink(spark):
+    """Features of a few hundred make the first steps diverge; the result is still that of exact arithmetic."""
+    r = random.Random(12)
+    rows = [(*(round(r.uniform(0, 10), 2) for _ in range(9)), round(r.uniform(5, 250), 1), round(r.uniform(8, 14), 1), r.randint(3, 9)) for _ in range(12)]
+    _, summary = tr.train_linear(spark.createDataFrame(rows, COLS))
+    weights, steps, error = _row_by_row_descent(rows, 1000, 0.001, 0.001)
+    assert summary["iterations"] == steps and summary["weights"] == weights
+    assert summary["train_mse"] == pytest.approx(error, rel=1e-12)
+
+
 def test_divergence_is_an_error(spark):
     rows = [tuple([1000.0] * 11) + (5,)] * 5
     df = spark.createDataFrame(rows, COLS)
@@ -191,26 +203,20 @@ def test_linear_training_job_matches_row_by_row_loop(spark, tables):
 
     out = export_jobs.linear_training_job(spark, tables).first()
     rows = ex.with_role(ex.valid_rows(ex.parsed_lines(read_table(spark, tables, "sample_lines"))), read_table(spark, tables, "sample_files"))
-    from decimal import Decimal
-
-    train = rows.filter(F.col("role") == "train").collect()
-    cols = [[Decimal(repr(float(r[f]))) for f in FEATURES] + [Decimal(int(r["quality"]))] for r in train]
-    n = len(cols)
-    # Exact cross-product sums, row by row, rounded once: the documented meaning of G and b.
-    S = [[sum(c[i] * c[j] for c in cols) for j in range(12)] for i in range(12)]
-    G = np.array([[float(S[i][j] / n) for j in range(11)] for i in range(11)])
-    b = np.array([float(S[i][11] / n) for i in range(11)])
-    y = [c[11] for c in cols]
-    w = np.zeros(11)
-    for t in range(1, 1001):
-        nxt = w - 0.001 / math.sqrt(t) * (G @ w - b)
-        done = t >= 2 and np.linalg.norm(nxt - w) < 0.001 * max(np.linalg.norm(nxt), 1.0)
-        w = nxt
-        if done:
-            break
-    assert out["n"] == len(y)
+    train = [[r[f] for f in FEATURES] + [r["quality"]] for r in rows.filter(F.col("role") == "train").collect()]
+    # The rows enter through their mean cross products alone.
+    with localcontext(prec=500):
+        data = [[Decimal(repr(float(v))) for v in r] for r in train]
+        S = [[sum(r[i] * r[j] for r in data) / len(data) for j in range(12)] for i in range(12)]
+        w = [Decimal(0)] * 11
+        for t in range(1, 1001):
+            change = [Decimal("0.001") / Decimal(t).sqrt() * (S[i][11] - sum(S[i][j] * w[j] for j in range(11))) for i in range(11)]
+            w = [a + c for a, c in zip(w, change)]
+            if t >= 2 and sum(c * c for c in change).sqrt() < Decimal("0.001") * max(sum(a * a for a in w).sqrt(), 1):
+                break
+    assert out["n"] == len(train)
     assert out["iterations"] == t
-    assert np.allclose(out["weights"], w, rtol=1e-12)
+    assert out["weights"] == [float(a) for a in w]
 
 
 @pytest.mark.parametrize("extra_digits", [False, True])
