@@ -1,112 +1,63 @@
 """Continuous ingest of export lines as files arrive.
 
-Lines may arrive in any order and any batches: a file's data lines can
-come before its header. A small stateful step attaches the header to each
-data line; it keeps only the header in state, and buffers lines only while
-their file's header has not arrived yet. All parsing and validation then
-runs with the same column expressions as the batch ingest, so the stream
-and the batch job give the same rows.
-
-The state is keyed by (file_id, salt): a data line's salt is a hash of its
-line number modulo ``SALTS``, and each header is copied to every salt of its
-file. A file holding a large share of all lines is thereby spread over
-``SALTS`` groups instead of one task.
+Lines may arrive in any order and any batches: a file's data lines can come
+before its header. Headers are kept in a table, and lines whose header has not
+arrived yet in another, one partition for each micro-batch. A new header fetches
+its file's lines from there, so waiting lines are written once, however long
+they wait, and no task holds a file. All parsing and validation runs with the
+same column expressions as the batch ingest, so the stream and the batch job
+give the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cellarml.functions.shipping import ship_by_value
 from cellarml.schema import FEATURES
 from cellarml.sources import exports as ex
 from cellarml.streaming import sinks
 
-ship_by_value(__name__)
-
-SALTS = 32
-
-HEADED_SCHEMA = "file_id long, line_no int, line string, header string, n_columns int"
-STATE_SCHEMA = "header string, n_columns int, pending_no array<int>, pending_line array<string>"
+HEADER_SCHEMA = "file_id long, header string, n_columns int"
+WAITING_SCHEMA = "file_id long, line_no int, line string"
 ROW_SCHEMA = "file_id long, line_no int, " + ", ".join(f"{f} double" for f in FEATURES) + ", quality int"
 QUARANTINE_SCHEMA = "file_id long, line_no int, line string, reason string"
 
 
-def _trim(text: str) -> str:
-    return text.strip(" \t\n\x0b\f\r")
-
-
-def _header_fields(line: str) -> int:
-    return len(line.split(";"))
-
-
-def attach_header(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit this file's later lines with its header once the header is known."""
-    file_id = key[0]
-    header, n_columns, pending_no, pending_line = state.get if state.exists else (None, None, [], [])
-    pending_no, pending_line = list(pending_no or []), list(pending_line or [])
-    for pdf in batches:
-        pdf = pdf[["line_no", "line"]]
-        first = pdf[pdf["line_no"] == 1]
-        if header is None and len(first):
-            raw = str(first["line"].iloc[0])
-            header, n_columns = _trim(raw), _header_fields(raw)
-        rest = pdf[pdf["line_no"] > 1]
-        if header is None:
-            pending_no += rest["line_no"].astype(int).tolist()
-            pending_line += rest["line"].astype(str).tolist()
-            continue
-        if pending_no:
-            rest = pd.concat([rest, pd.DataFrame({"line_no": pending_no, "line": pending_line})], ignore_index=True)
-            pending_no, pending_line = [], []
-        if len(rest):
-            yield pd.DataFrame(
-                {
-                    "file_id": file_id,
-                    "line_no": rest["line_no"].astype("int32").to_numpy(),
-                    "line": rest["line"].to_numpy(),
-                    "header": header,
-                    "n_columns": n_columns,
-                }
-            )
-    state.update((header, n_columns, pending_no, pending_line))
-
-
-def headed_lines(lines: DataFrame, salts: int = SALTS) -> DataFrame:
-    """Stream of (file_id, line_no, line, header, n_columns) for lines after the header.
+def headed_lines(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """The lines, new or waiting, whose header is known with this batch and was not before it, with that header.
+
+    A batch that is replayed finds the tables of earlier batches as they were and writes its own again.
+    """
+    spark = batch.sparkSession
+    own = ex.headers(batch).select("file_id", "header", F.col("n_columns").cast("int"))
+    sinks.write_batch(own, f"{root}/file_headers", batch_id)
+    known = sinks.read_batches(spark, f"{root}/file_headers", HEADER_SCHEMA, until=batch_id)
+    lines = batch.filter(F.col("line_no") > 1).select("file_id", "line_no", "line")
+    earlier = sinks.read_batches(spark, f"{root}/waiting_lines", WAITING_SCHEMA, until=batch_id - 1)
+    sinks.write_batch(lines.join(known, "file_id", "left_anti").sortWithinPartitions("file_id"), f"{root}/waiting_lines", batch_id)
+    arrived = sinks.read_batches(spark, f"{root}/file_headers", HEADER_SCHEMA, since=batch_id, until=batch_id)
+    return lines.join(known, "file_id").unionByName(earlier.join(arrived, "file_id"))
+
+
+def start(lines: DataFrame, root: str, until_caught_up: bool = True):
+    """Run the ingest stream; sinks ``{root}/ingested_samples`` and ``{root}/ingest_quarantine``.
 
     Repeated (file_id, line_no) rows are copies and are dropped first.
     """
-    distinct = lines.select("file_id", "line_no", "line").dropDuplicates(["file_id", "line_no"])
-    salt_list = F.when(F.col("line_no") == 1, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-        F.array(F.pmod(F.xxhash64("line_no"), F.lit(salts)).cast("int"))
-    )
-    salted = distinct.select("file_id", "line_no", "line", F.explode(salt_list).alias("salt"))
-    return salted.groupBy("file_id", "salt").applyInPandasWithState(
-        attach_header, HEADED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def start(
-    lines: DataFrame,
-    root: str,
-    until_caught_up: bool = True,
-):
-    """Run the ingest stream; sinks ``{root}/ingested_samples`` and ``{root}/ingest_quarantine``."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = ex.classify(batch).persist()
+        batch = batch.persist()
+        parsed = ex.classify(headed_lines(batch, root, batch_id)).persist()
         try:
             sinks.write_batch(ex.valid_rows(parsed), f"{root}/ingested_samples", batch_id)
             sinks.write_batch(ex.quarantined(parsed), f"{root}/ingest_quarantine", batch_id)
         finally:
             parsed.unpersist()
+            batch.unpersist()
 
-    return sinks.run(headed_lines(lines), f"{root}/checkpoint", handle, "append", until_caught_up, None)
+    distinct = lines.select("file_id", "line_no", "line").dropDuplicates(["file_id", "line_no"])
+    return sinks.run(distinct, f"{root}/checkpoint", handle, "append", until_caught_up)
 
 
 def ingested(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 A log_id counts once however often and however late it arrives, so the
 stream keeps the seen log_ids in its state (use the RocksDB state store for
-large logs). Running aggregates are kept in complete mode: each trigger
-rewrites the small result table (one row per group), so a restart from the
-checkpoint never double counts.
+large logs). Running confusion counts are kept in complete mode: each trigger
+rewrites the small result table. Daily metrics are sums that each micro-batch
+writes to its own partition. Either way a restart from the checkpoint never
+double counts.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from cellarml.operators.monitoring import LATE_AFTER_HOURS, delay_hours, scored_
 from cellarml.streaming import sinks
 
 CONFUSION_SCHEMA = "model_version string, label double, prediction double, n bigint"
-WINDOW_SCHEMA = "model_version string, day date, n bigint, n_correct bigint, mse double"
+DAILY_SCHEMA = "model_version string, day date, n bigint, n_correct bigint, sse double"
 LATE_SCHEMA = "log_id bigint, model_version string, scored_at timestamp_ntz, logged_at timestamp_ntz, delay_hours double"
 
 
@@ -44,43 +45,37 @@ def confusion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_window_metrics(log: DataFrame, root: str, until_caught_up: bool = True):
-    """Daily n, correct predictions and MSE per version; late rows go to a side table.
+    """Daily n, correct predictions and squared error per version; late rows go to a side table.
 
-    Two queries share the source: the late rows (logged more than 48 hours
-    after scoring) are appended with their delay, the on-time rows feed the
-    daily aggregate.
+    One query reads the log and keeps one set of seen log_ids. Each micro-batch
+    writes its late rows (logged more than 48 hours after scoring) with their
+    delay, and the daily sums of the others, which ``window_metrics`` adds up.
     """
     rows = distinct_stream(log, ["model_version", "prediction", "label", "scored_at", "logged_at"]).withColumn(
         "delay_hours", delay_hours()
     )
-    late = rows.filter(F.col("delay_hours") > LATE_AFTER_HOURS).select(
-        "log_id", "model_version", "scored_at", "logged_at", "delay_hours"
-    )
-
-    def handle_late(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, f"{root}/late_rows", batch_id)
-
-    sinks.run(late, f"{root}/checkpoint_late", handle_late, "append", until_caught_up)
-
-    on_time = metrics.usable_pairs(rows.filter(~(F.col("delay_hours") > LATE_AFTER_HOURS)))
-    correct = (round_half_even("prediction") == F.col("label")).cast("int")
-    daily = on_time.groupBy("model_version", scored_day().alias("day")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(correct).cast("bigint").alias("n_correct"),
-        F.sum(F.pow(F.col("label") - F.col("prediction"), 2)).alias("sse"),
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.overwrite_table(
-            batch.select("model_version", "day", "n", "n_correct", (F.col("sse") / F.col("n")).alias("mse")),
-            f"{root}/daily_metrics",
+        batch = batch.persist()
+        is_late = F.col("delay_hours") > LATE_AFTER_HOURS
+        correct = F.count_if(round_half_even("prediction") == F.col("label"))
+        squares = F.sum(F.pow(F.col("label") - F.col("prediction"), 2))
+        daily = metrics.usable_pairs(batch.filter(~is_late)).groupBy("model_version", scored_day().alias("day")).agg(
+            F.count(F.lit(1)).alias("n"), correct.alias("n_correct"), squares.alias("sse")
         )
+        try:
+            late = batch.filter(is_late).select("log_id", "model_version", "scored_at", "logged_at", "delay_hours")
+            sinks.write_batch(late, f"{root}/late_rows", batch_id)
+            sinks.write_batch(daily, f"{root}/daily_sums", batch_id)
+        finally:
+            batch.unpersist()
 
-    return sinks.run(daily, f"{root}/checkpoint", handle, "complete", until_caught_up)
+    return sinks.run(rows, f"{root}/checkpoint", handle, "append", until_caught_up)
 
 
 def window_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return sinks.read_batches(spark, f"{root}/daily_metrics", WINDOW_SCHEMA)
+    sums = sinks.read_batches(spark, f"{root}/daily_sums", DAILY_SCHEMA).groupBy("model_version", "day")
+    return sums.agg(F.sum("n").alias("n"), F.sum("n_correct").alias("n_correct"), (F.sum("sse") / F.sum("n")).alias("mse"))
 
 
 def late_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -15,8 +15,8 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All micro-batch partitions of a sink, without the batch_id column.
+def read_batches(spark: SparkSession, table: str, schema: str, since: int = 0, until: int | None = None) -> DataFrame:
+    """The micro-batch partitions of a sink, all or those in a range, without the batch_id column.
 
     The schema is given so an empty sink reads as an empty table.
     """
@@ -28,6 +28,8 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], wanted)
+    if since or until is not None:
+        df = df.where(df["batch_id"] >= since).where(df["batch_id"] <= until if until is not None else "true")
     return df.select(*wanted.fieldNames())
 
 

@@ -49,6 +49,25 @@ def test_ingest_stream_survives_restart_and_late_headers(spark, scratch):
     assert quarantined[(4, 2)] == "bad_file" and quarantined[(1, 9)] == "field_count"
 
 
+def test_waiting_lines_are_written_once(spark, scratch):
+    """A file whose header comes last: every line waits in the partition of the batch it came with."""
+    src, root, values = f"{scratch}/lines", f"{scratch}/ingest", ";".join(["1.5"] * 11)
+
+    def arrive(name, rows):
+        _drop(src, name, rows, LINE_TYPES)
+        ingest.start(spark.readStream.schema(ex.LINE_SCHEMA).parquet(src), root)
+
+    for k in range(3):
+        arrive(f"{k}.parquet", [(1, 2 + 100 * k + i, f"{values};{i % 10}") for i in range(100)])
+    waiting = spark.read.parquet(f"{root}/waiting_lines").groupBy("batch_id").count()
+    assert sorted(r["count"] for r in waiting.collect()) == [100] * 3
+    arrive("header.parquet", [(1, 1, ";".join("abcdefghijkl")), (1, 302, f"{values};7")])
+    arrive("later.parquet", [(1, 303, f"{values};8"), (1, 5, f"{values};3")])
+    files = spark.createDataFrame([(1, "train")], "file_id long, role string")
+    assert sorted(r["line_no"] for r in ingest.ingested(spark, root, files).collect()) == list(range(2, 304))
+    assert spark.read.parquet(f"{root}/waiting_lines").count() == 300
+
+
 LOG_TYPES = [
     ("log_id", pa.int64()), ("sample_id", pa.int64()), ("model_version", pa.string()), ("prediction", pa.float64()),
     ("label", pa.float64()), ("scored_at", pa.timestamp("us")), ("logged_at", pa.timestamp("us")),
@@ -102,6 +121,12 @@ def test_window_metrics_set_late_rows_aside(spark, scratch):
     assert got[0]["mse"] == (0.0 + 0.25) / 2
     late = monitoring.late_rows(spark, root).collect()
     assert [(r["log_id"], r["delay_hours"]) for r in late] == [(2, 50.0)]
+    _drop(src, "b.parquet", [*rows, (4, 13, "v1", 7.0, 5.0, t0, t0)], LOG_TYPES)  # copies and one new row, after a restart
+    query = monitoring.start_window_metrics(spark.readStream.schema(schema).parquet(src), root)
+    got = monitoring.window_metrics(spark, root).collect()
+    assert [(r["n"], r["n_correct"], r["mse"]) for r in got] == [(3, 2, 4.25 / 3)] and monitoring.late_rows(spark, root).count() == 1
+    states = [s.numRowsTotal if hasattr(s, "numRowsTotal") else s["numRowsTotal"] for s in query.lastProgress["stateOperators"]]
+    assert states == [4]  # one set of seen ids
 
 
 def _split_table(src_file, folder, parts):
