@@ -94,6 +94,8 @@ def similar_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that connect all distinct ``fingerprint`` values differing in at most ``max_bits`` (1 or 2) bits."""
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
+    # Each fingerprint becomes 64 entries, so few, large partitions of this small table are spread first.
+    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
     mask = F.element_at(F.array(*map(F.lit, _masks(max_bits))), F.col("bit") + 1)
     entries = prints.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(BITS - 1))).alias("bit")).select(
         "fingerprint", F.xxhash64("bit", F.col("fingerprint").bitwiseAND(mask)).alias("entry")
