@@ -13,7 +13,7 @@ from cellarml.functions import metrics
 from cellarml.operators import training as tr
 from cellarml.operators.catalog import score_models
 from cellarml.operators.models import save_model
-from cellarml.plans.jobs import CLASS_COLUMNS, JobResult, _evaluate
+from cellarml.plans.jobs import JobResult, report_validation
 from cellarml.plans.training import linear_summary_frame
 from cellarml.schema import LABEL
 from cellarml.sources.delimited import usable_samples
@@ -24,17 +24,8 @@ def train_forest_files(spark: SparkSession, train: str, validation: str, model_d
     model, nodes = tr.train_forest(spark, rows, workspace.run_path(spark, "forest-fit"))
     save_model(model, model_dir, overwrite=overwrite)
     train_mse = metrics.squared_error(score_models(rows, [(0, model)], [LABEL]), [], label=LABEL)
-    classes, weighted = _evaluate(score_models(usable_samples(spark, validation), [(0, model)], [LABEL]), round_prediction=False)
-    return JobResult(
-        model,
-        model_dir,
-        {
-            "training_mse": train_mse,
-            "forest_nodes": nodes,
-            "class_metrics": classes.select(*CLASS_COLUMNS).orderBy("label"),
-            "weighted_metrics": weighted,
-        },
-    )
+    reports = report_validation(usable_samples(spark, validation), model, workspace.run_path(spark, "forest-files"))
+    return JobResult(model, model_dir, reports | {"training_mse": train_mse, "forest_nodes": nodes})
 
 
 def train_linear_files(
@@ -48,13 +39,5 @@ def train_linear_files(
 ) -> JobResult:
     model, summary = tr.train_linear(usable_samples(spark, train), iterations=iterations, step=step)
     save_model(model, model_dir, overwrite=overwrite)
-    classes, weighted = _evaluate(score_models(usable_samples(spark, validation), [(0, model)], [LABEL]), round_prediction=True)
-    return JobResult(
-        model,
-        model_dir,
-        {
-            "summary": linear_summary_frame(spark, summary),
-            "class_metrics": classes.select(*CLASS_COLUMNS).orderBy("label"),
-            "weighted_metrics": weighted,
-        },
-    )
+    reports = report_validation(usable_samples(spark, validation), model, workspace.run_path(spark, "linear-files"))
+    return JobResult(model, model_dir, reports | {"summary": linear_summary_frame(spark, summary)})
