@@ -1,8 +1,8 @@
 """Persistable models for the four families.
 
 Each model is a ``pyspark.ml`` ``Model`` whose parameters are plain
-JSON values, so ``model.write().save(path)`` stores it like any Spark ML
-stage and ``load_model(path)`` reads it back in any session. A model scores
+JSON values, written like any Spark ML stage: ``save_model(model, path)``
+stores it and ``load_model(spark, path)`` reads it back in any session. A model scores
 the 11 feature columns by name and adds a ``prediction`` column; its
 ``prediction_expr`` is also used directly to score many models in one pass.
 
@@ -23,6 +23,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultP
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarml import releases
 from cellarml.operators import scoring
 from cellarml.schema import FAMILIES, FEATURES, FOREST, LINEAR, LOGISTIC, NAIVE_BAYES
 
@@ -195,7 +196,7 @@ def check_family(model_type: str | None) -> str:
 
 
 def saved_family(spark: SparkSession, path: str) -> str:
-    return _family(path, DefaultParamsReader.loadMetadata(path, spark.sparkContext))
+    return _family(path, DefaultParamsReader.loadMetadata(releases.current(path), spark.sparkContext))
 
 
 def _family(path: str, meta: dict) -> str:
@@ -208,16 +209,21 @@ def _family(path: str, meta: dict) -> str:
 
 
 def save_model(model: FeatureModel, path: str, overwrite: bool = False) -> None:
-    """Save a model directory; an existing directory is an error unless ``overwrite``."""
-    writer = model.write()
-    if overwrite:
-        writer = writer.overwrite()
-    writer.save(path)
+    """Save a model for ``load_model``; an existing directory is an error unless ``overwrite``.
+
+    A model that is replaced stays readable until the new one is complete.
+    """
+    if not overwrite and releases.is_taken(path):
+        raise FileExistsError(f"{path} already exists")
+    version = releases.new_version(path)
+    model.write().save(version)
+    releases.release(path, version)
 
 
 def load_model(spark: SparkSession, path: str, model_type: str | None = None) -> FeatureModel:
     """Load a saved model; with ``model_type``, refuse a model of another family."""
-    meta = DefaultParamsReader.loadMetadata(path, spark.sparkContext)
+    folder = releases.current(path)
+    meta = DefaultParamsReader.loadMetadata(folder, spark.sparkContext)
     family = _family(path, meta)
     if model_type is not None:
         wanted = check_family(model_type)
@@ -228,4 +234,4 @@ def load_model(spark: SparkSession, path: str, model_type: str | None = None) ->
     cls = {"TermsLinearModel": TermsLinearModel, "ClassScoreModel": ClassScoreModel, "VotingForestModel": VotingForestModel}[
         meta["class"].rsplit(".", 1)[-1]
     ]
-    return cls.read().session(spark).load(path)
+    return cls.read().session(spark).load(folder)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarml import workspace
+from cellarml import releases, workspace
 from cellarml.functions import metrics
 from cellarml.functions.columns import is_finite, round_half_even
 from cellarml.operators import catalog as cat
@@ -24,12 +24,12 @@ def _tables(spark: SparkSession, base: str) -> list[DataFrame]:
     return [read_table(spark, base, name) for name in ("models", "model_terms", "forest_nodes")]
 
 
-def _over_models(spark: SparkSession, base: str, work: Callable[[list[cat.CatalogModel]], DataFrame], families: list[str] | None = None) -> DataFrame:
+def over_models(spark: SparkSession, base: str, work: Callable[[list[cat.CatalogModel]], DataFrame], families: list[str] | None = None) -> DataFrame:
     """``work`` on the catalog's models, group by group."""
     return cat.over_groups(spark, cat.catalog_groups(*_tables(spark, base), families), work, [])
 
 
-def _over_forests(spark: SparkSession, base: str, work: Callable[[dict[int, VotingForestModel]], DataFrame]) -> DataFrame:
+def over_forests(spark: SparkSession, base: str, work: Callable[[dict[int, VotingForestModel]], DataFrame]) -> DataFrame:
     """``work`` on all stored forests by model_id, group by group, whether or not ``models`` names them."""
     _, terms, nodes = _tables(spark, base)
     groups = cat.catalog_groups(cat.stored_forests(nodes), terms, nodes)
@@ -42,18 +42,16 @@ def _scorable(spark: SparkSession, base: str, extra: list[str] | None = None) ->
 
 def _score(spark: SparkSession, base: str, families: list[str] | None, round_linear: bool = False) -> DataFrame:
     samples = _scorable(spark, base)
-    return _over_models(spark, base, lambda group: cat.score_models(samples, cat.catalog_entries(group), ["sample_id"], round_linear), families)
+    return over_models(spark, base, lambda group: cat.score_models(samples, cat.catalog_entries(group), ["sample_id"], round_linear), families)
 
 
 def batch_score_samples(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Every distinct sample scored by every catalog model, written as a table.
 
-    A rerun overwrites the table, so it never holds a second copy.
+    A rerun replaces the table's rows in one step.
     """
     scored = _score(spark, base, None).select("model_id", "sample_id", "prediction")
-    path = output or workspace.table_path(spark, "batch_predictions", base)
-    scored.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(releases.replace_table(scored, output or workspace.table_path(spark, "batch_predictions", base)))
 
 
 def linear_predict(spark: SparkSession, base: str) -> DataFrame:
@@ -73,7 +71,7 @@ def naive_bayes_predict(spark: SparkSession, base: str) -> DataFrame:
 def forest_predict(spark: SparkSession, base: str) -> DataFrame:
     """Hard majority vote of each stored forest's trees, ties to the lowest class."""
     samples = _scorable(spark, base)
-    scored = _over_forests(spark, base, lambda forests: cat.score_models(samples, list(forests.items()), ["sample_id"]))
+    scored = over_forests(spark, base, lambda forests: cat.score_models(samples, list(forests.items()), ["sample_id"]))
     return scored.select("model_id", "sample_id", "prediction")
 
 
@@ -95,7 +93,7 @@ def _class_votes(samples: DataFrame, forests: dict[int, VotingForestModel]) -> D
 def forest_votes(spark: SparkSession, base: str) -> DataFrame:
     """Votes per model, sample and class that received at least one vote."""
     samples = _scorable(spark, base)
-    v = _over_forests(spark, base, lambda forests: _class_votes(samples, forests))
+    v = over_forests(spark, base, lambda forests: _class_votes(samples, forests))
     out = v.select("model_id", "sample_id", "classes", F.posexplode("votes").alias("pos", "votes"))
     return out.filter(F.col("votes") > 0).select(
         "model_id", "sample_id", F.element_at("classes", F.col("pos") + 1).alias("class"), F.col("votes").cast("int")
@@ -109,7 +107,7 @@ def _training_samples(spark: SparkSession, base: str) -> DataFrame:
 def forest_leaf_probabilities(spark: SparkSession, base: str) -> DataFrame:
     """Per leaf of every stored forest: the classes of the training samples that reach it, with their shares."""
     graded = _training_samples(spark, base)
-    return _over_forests(spark, base, lambda forests: leaf_distributions(graded, forests).drop("position"))
+    return over_forests(spark, base, lambda forests: leaf_distributions(graded, forests).drop("position"))
 
 
 def forest_soft_vote_predict(spark: SparkSession, base: str) -> DataFrame:
@@ -119,7 +117,7 @@ def forest_soft_vote_predict(spark: SparkSession, base: str) -> DataFrame:
     each class from 0 to 9 is returned beside the prediction; ties go to the lowest class.
     """
     graded, samples = _training_samples(spark, base), _scorable(spark, base)
-    return _over_forests(spark, base, lambda forests: soft_votes(samples, forests, leaf_distributions(graded, forests)))
+    return over_forests(spark, base, lambda forests: soft_votes(samples, forests, leaf_distributions(graded, forests)))
 
 
 def saved_model_mse(spark: SparkSession, base: str) -> DataFrame:
@@ -130,7 +128,7 @@ def saved_model_mse(spark: SparkSession, base: str) -> DataFrame:
         scored = cat.score_models(valid, cat.catalog_entries(group), ["sample_id", "split", LABEL])
         return metrics.squared_error(scored.filter(F.col("prediction").isNotNull()), ["model_id", "split"], label=LABEL)
 
-    return _over_models(spark, base, errors).select("model_id", "split", "n", "mse")
+    return over_models(spark, base, errors).select("model_id", "split", "n", "mse")
 
 
 def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
@@ -149,7 +147,7 @@ def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
         return summary.join(conf.groupBy("model_id").agg((F.sum("sse") / F.sum("n")).alias("mse")), "model_id")
 
     families = read_table(spark, base, "models").select("model_id", "family")
-    return _over_models(spark, base, rated).join(families, "model_id").select(
+    return over_models(spark, base, rated).join(families, "model_id").select(
         "model_id", "family", "n", "accuracy", "weighted_precision", "weighted_f1", "mse"
     )
 
@@ -168,7 +166,7 @@ def model_feature_importance(spark: SparkSession, base: str) -> DataFrame:
         scored = cat.score_models(rows, cat.catalog_entries(group), ["exchanged", LABEL], round_linear=True)
         return scored.groupBy("model_id", "exchanged").agg(F.count_if(F.col("prediction") == F.col(LABEL)).alias("hits"))
 
-    right = _over_models(spark, base, hits)
+    right = over_models(spark, base, hits)
     whole = right.where("exchanged IS NULL").select("model_id", F.col("hits").alias("right"))
     listed = read_table(spark, base, "models").select("model_id", F.explode(F.array(*map(F.lit, FEATURES))).alias("feature"))
     n = F.lit(rows.where("exchanged IS NULL").count()).cast("bigint")

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarml import workspace
+from cellarml import releases, workspace
 from cellarml.operators.samples import valid_samples
 from cellarml.schema import FEATURES, LABEL
 from cellarml.sources import exports as ex
@@ -36,8 +36,8 @@ def ingest_sample_files(spark: SparkSession, base: str, output: str | None = Non
     One pass writes one table partitioned by kind: ``kind=valid`` holds the
     typed rows (file_id, line_no, role, features, quality) and
     ``kind=quarantine`` the set-aside lines (file_id, line_no, line, reason).
-    Nothing is cached; the write overwrites, so a rerun after a failure
-    leaves each line exactly once.
+    Nothing is cached. A rerun replaces the whole table in one step, so each
+    line is there exactly once.
     """
     root = output or workspace.table_path(spark, "ingest", base)
     parsed = ex.parsed_lines(_lines(spark, base), _files(spark, base))
@@ -52,7 +52,7 @@ def ingest_sample_files(spark: SparkSession, base: str, output: str | None = Non
         "reason",
         F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("kind"),
     )
-    rows.write.mode("overwrite").partitionBy("kind").parquet(root)
+    releases.replace_table(rows, root, "kind")
     return ingested_table(spark, root)
 
 
@@ -72,12 +72,12 @@ def _partition(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def ingested_table(spark: SparkSession, root: str) -> DataFrame:
     """The typed rows written by ``ingest_sample_files``."""
-    return _partition(spark, f"{root}/kind=valid", INGEST_SCHEMA).select(*INGEST_COLUMNS)
+    return _partition(spark, f"{releases.current(root)}/kind=valid", INGEST_SCHEMA).select(*INGEST_COLUMNS)
 
 
 def ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The set-aside lines written by ``ingest_sample_files``."""
-    return _partition(spark, f"{root}/kind=quarantine", QUARANTINE_SCHEMA)
+    return _partition(spark, f"{releases.current(root)}/kind=quarantine", QUARANTINE_SCHEMA)
 
 
 def csv_scan(spark: SparkSession, base: str) -> DataFrame:

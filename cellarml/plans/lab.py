@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarml import workspace
+from cellarml import releases, workspace
 from cellarml.operators import samples as ops
 from cellarml.sources.tables import read_table
 
@@ -21,9 +21,7 @@ def dedup_samples(spark: SparkSession, base: str) -> DataFrame:
 def quarantine_invalid_samples(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Samples unfit for training or evaluation with their first failing check, written as a table."""
     bad = ops.quarantine_invalid(_samples(spark, base))
-    path = output or workspace.table_path(spark, "quarantined_samples", base)
-    bad.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(releases.replace_table(bad, output or workspace.table_path(spark, "quarantined_samples", base)))
 
 
 def labeled_features(spark: SparkSession, base: str) -> DataFrame:

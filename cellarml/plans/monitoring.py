@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarml import workspace
+from cellarml import releases, workspace
 from cellarml.operators import monitoring as mon
 from cellarml.sources.tables import read_table
 
@@ -83,9 +83,8 @@ def class_report(spark: SparkSession, base: str, output: str | None = None) -> D
         .select("model_version", "label", "support", "precision", "recall", "f_measure")
         .orderBy("model_version", "label")
     )
-    path = output or workspace.table_path(spark, "class_report", base)
     # The report has one row per version and class; one ordered file keeps it readable.
-    report.coalesce(1).write.mode("overwrite").parquet(path)
+    path = releases.replace_table(report.coalesce(1), output or workspace.table_path(spark, "class_report", base))
     return spark.read.parquet(path).orderBy("model_version", "label")
 
 
