@@ -198,6 +198,18 @@ def feature_bins(samples: DataFrame, num_bins: int = 32, accuracy: int = 10000)
     )
 
 
+def lower_medians(samples: DataFrame, columns: list[str]) -> dict[str, float]:
+    """Of each column, the smallest value that at least half of the rows do not exceed; nothing without rows.
+
+    Exact: equal values are counted first, and the distinct ones are sorted, which may spill.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])).alias("v")
+    counts = samples.select(values).groupBy("v.column", "v.value").count()
+    every = Window.partitionBy("column")
+    ranked = counts.select("column", "value", F.sum("count").over(every.orderBy("value")).alias("upto"), F.sum("count").over(every).alias("n"))
+    return dict(ranked.where("2 * upto >= n").groupBy("column").agg(F.min("value")).collect())
+
+
 def gram_sums(samples: DataFrame) -> DataFrame:
     """(sum of x_i * x_j) / n for i <= j over features 0..10 and quality (index 11)."""
     from cellarml.operators.training import gram_table

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarml import releases, workspace
 from cellarml.functions import metrics
-from cellarml.functions.columns import is_finite, round_half_even
+from cellarml.functions.columns import features_finite, is_finite, round_half_even
 from cellarml.operators import catalog as cat
 from cellarml.operators.forest_leaves import leaf_distributions, soft_votes
 from cellarml.operators.forest_shape import forest_health, tree_shapes
 from cellarml.operators.importance import exchanged
+from cellarml.operators.model_pairs import outcome_array, pair_counts
 from cellarml.operators.models import VotingForestModel
-from cellarml.operators.samples import scorable_samples, valid_samples
+from cellarml.operators.samples import distinct_samples, lower_medians, scorable_samples, valid_samples
 from cellarml.schema import FEATURES, FOREST, LABEL, LINEAR, LOGISTIC, NAIVE_BAYES
 from cellarml.sources.tables import read_table
 
@@ -75,8 +76,8 @@ def forest_predict(spark: SparkSession, base: str) -> DataFrame:
     return scored.select("model_id", "sample_id", "prediction")
 
 
-def _class_votes(samples: DataFrame, forests: dict[int, VotingForestModel]) -> DataFrame:
-    """(sample_id, model_id, classes, votes) per forest and sample."""
+def _class_votes(samples: DataFrame, forests: dict[int, VotingForestModel], keep: str = "sample_id") -> DataFrame:
+    """(the column ``keep``, model_id, classes, votes) per forest and sample."""
     items = []
     for model_id, model in forests.items():
         classes, votes = model.votes_expr()
@@ -85,9 +86,9 @@ def _class_votes(samples: DataFrame, forests: dict[int, VotingForestModel]) -> D
     if not items:
         nothing = F.lit(None)
         return samples.limit(0).select(
-            "sample_id", nothing.cast("bigint").alias("model_id"), nothing.cast("array<double>").alias("classes"), nothing.cast("array<int>").alias("votes")
+            keep, nothing.cast("bigint").alias("model_id"), nothing.cast("array<double>").alias("classes"), nothing.cast("array<int>").alias("votes")
         )
-    return samples.select("sample_id", F.explode(F.array(*items)).alias("v")).select("sample_id", "v.*")
+    return samples.select(keep, F.explode(F.array(*items)).alias("v")).select(keep, "v.*")
 
 
 def forest_votes(spark: SparkSession, base: str) -> DataFrame:
@@ -100,6 +101,68 @@ def forest_votes(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def forest_confidence_report(spark: SparkSession, base: str) -> DataFrame:
+    """How often each stored forest is right on validation samples, by the number of trees that agree with it.
+
+    ``n`` and ``accuracy`` cover predictions with exactly ``votes`` votes,
+    ``n_at_least`` and ``accuracy_at_least`` those with as many or more.
+    """
+    samples, most = _validation_samples(spark, base), F.array_max("votes")
+
+    def counted(forests: dict[int, VotingForestModel]) -> DataFrame:
+        # The first class with the most votes is the prediction.
+        predicted = F.element_at("classes", F.array_position("votes", most).cast("int"))
+        v = _class_votes(samples, forests, LABEL).select("model_id", most.alias("votes"), (predicted == F.col(LABEL)).alias("right"))
+        return v.groupBy("model_id", "votes").agg(F.count(F.lit(1)).alias("n"), F.count_if("right").alias("hits"))
+
+    up = Window.partitionBy("model_id").orderBy(F.desc("votes"))
+    n, hits = F.sum("n").over(up), F.sum("hits").over(up)
+    return over_forests(spark, base, counted).select(
+        "model_id", "votes", "n", (F.col("hits") / F.col("n")).alias("accuracy"), n.alias("n_at_least"), (hits / n).alias("accuracy_at_least")
+    )
+
+
+def model_pair_significance(spark: SparkSession, base: str) -> DataFrame:
+    """For every two catalogue models, whether their difference on validation samples may be chance (McNemar's test).
+
+    Only samples that exactly one of the two grades right count: ``z`` is their
+    difference in standard deviations, and beyond 1.96 the better model is named.
+    """
+    samples = _validation_samples(spark, base)
+
+    def outcomes(group: list[cat.CatalogModel]) -> DataFrame:
+        wide, names = cat.score_models_wide(samples, cat.catalog_entries(group), ["sample_id", LABEL], round_linear=True)
+        return wide.select("sample_id", F.lit(group[0].model_id if group else 0).cast("bigint").alias("first"), outcome_array(group, names))
+
+    ids = [r["model_id"] for r in read_table(spark, base, "models").select("model_id").orderBy("model_id").collect()]
+    counts = pair_counts(over_models(spark, base, outcomes), ids)
+    later = F.explode(F.filter(F.array(*map(F.lit, ids)).cast("array<bigint>"), lambda b: b > F.col("model_id")))
+    pairs = read_table(spark, base, "models").select(F.col("model_id").alias("model_a"), later.alias("model_b"))
+    found = pairs.join(counts, ["model_a", "model_b"], "left").fillna(0, ["n", "only_a", "only_b"])
+    z = F.try_divide(F.col("only_a") - F.col("only_b"), F.sqrt(F.col("only_a") + F.col("only_b")))
+    better = F.when(F.col("z") > 1.96, F.col("model_a")).when(F.col("z") < -1.96, F.col("model_b"))
+    return found.withColumn("z", z).withColumn("better_model", better)
+
+
+def score_incomplete_samples(spark: SparkSession, base: str) -> DataFrame:
+    """Predictions of every catalogue model for samples that lack measurements, with the training samples' medians in the gaps.
+
+    Without training samples there are no medians and no rows.
+    """
+    middle = lower_medians(_training_samples(spark, base), FEATURES)
+    gap = {f: ~is_finite(f) for f in FEATURES}
+    lacking = distinct_samples(read_table(spark, base, "wine_samples").where(~features_finite()), FEATURES)
+    n_replaced = sum((gap[f].cast("int") for f in FEATURES), F.lit(0)).alias("n_replaced")
+    filled = [F.when(gap[f], F.lit(middle.get(f)).cast("double")).otherwise(F.col(f)).alias(f) for f in FEATURES]
+    samples = lacking.where(F.lit(bool(middle))).select("sample_id", n_replaced, *filled)
+    scored = over_models(spark, base, lambda group: cat.score_models(samples, cat.catalog_entries(group), ["sample_id", "n_replaced"]))
+    return scored.select("model_id", "sample_id", "n_replaced", "prediction")
+
+
+def _validation_samples(spark: SparkSession, base: str) -> DataFrame:
+    return valid_samples(read_table(spark, base, "wine_samples"), ["split"]).filter(F.col("split") == "validation")
+
+
 def _training_samples(spark: SparkSession, base: str) -> DataFrame:
     return valid_samples(read_table(spark, base, "wine_samples"), ["split"]).filter(F.col("split") == "train")
 
@@ -199,8 +262,6 @@ def forest_feature_usage(spark: SparkSession, base: str) -> DataFrame:
         F.min("threshold").alias("min_threshold"),
         F.max("threshold").alias("max_threshold"),
     )
-    from pyspark.sql import Window
-
     share = F.col("n_splits") / F.sum("n_splits").over(Window.partitionBy("model_id"))
     return per.join(F.broadcast(names), "feature").select(
         "model_id", F.col("feature_name").alias("feature"), "n_splits", share.alias("share"), "n_trees",
@@ -468,3 +529,50 @@ SELECT fn.model_id, fn.tree_id, fn.node_id, coalesce(r.class, fn.prediction) AS
 FROM fn LEFT JOIN reached r ON r.model_id = fn.model_id AND r.tree_id = fn.tree_id AND r.node_id = fn.node_id WHERE fn.is_leaf
 """
 )
+
+FOREST_CONFIDENCE_REPORT_SQL = (
+    "WITH RECURSIVE " + ",".join([_SCORABLE_SQL, _FOREST_SQL.replace("AND n.model_id IN (SELECT model_id FROM models WHERE family = 'RandomForestModel')", "")])
+    + """,
+given AS (
+  SELECT t.model_id, t.votes, count(*) AS n, count_if(s.quality = f.prediction) AS hits
+  FROM forest f JOIN top t ON t.model_id = f.model_id AND t.sample_id = f.sample_id AND t.class = f.prediction JOIN s ON s.sample_id = f.sample_id
+  WHERE s.quality BETWEEN 0 AND 9 AND s.split = 'validation' GROUP BY ALL
+)
+SELECT a.model_id, a.votes, a.n, a.hits / a.n AS accuracy, CAST(sum(b.n) AS BIGINT) AS n_at_least, sum(b.hits) / sum(b.n) AS accuracy_at_least
+FROM given a JOIN given b ON a.model_id = b.model_id AND b.votes >= a.votes GROUP BY ALL
+"""
+)
+
+MODEL_PAIR_SIGNIFICANCE_SQL = _ALL_SQL.rstrip() + "," + _VALID_JOIN + """,
+r AS (
+  SELECT p.model_id, p.sample_id, round_even(p.prediction, 0) = v.quality AS ok
+  FROM allp p JOIN v USING (sample_id) WHERE v.split = 'validation' AND p.prediction IS NOT NULL
+),
+c AS (
+  SELECT a.model_id AS model_a, b.model_id AS model_b, count(*) AS n, count_if(a.ok AND NOT b.ok) AS only_a, count_if(b.ok AND NOT a.ok) AS only_b
+  FROM r a JOIN r b ON a.sample_id = b.sample_id AND a.model_id < b.model_id GROUP BY ALL
+),
+z AS (
+  SELECT a.model_id AS model_a, b.model_id AS model_b, coalesce(n, 0) AS n, CAST(coalesce(only_a, 0) AS BIGINT) AS only_a,
+         CAST(coalesce(only_b, 0) AS BIGINT) AS only_b, CASE WHEN only_a + only_b > 0 THEN (only_a - only_b) / sqrt(only_a + only_b) END AS z
+  FROM models a JOIN models b ON a.model_id < b.model_id LEFT JOIN c ON c.model_a = a.model_id AND c.model_b = b.model_id
+)
+SELECT *, CASE WHEN z > 1.96 THEN model_a WHEN z < -1.96 THEN model_b END AS better_model FROM z
+"""
+
+_GAP = "coalesce(isfinite({f}), false)"
+_MEDIANS_SQL = (
+    _SCORABLE_SQL.replace("s AS", "known AS", 1) + ", med AS (SELECT count(*) AS n, " + ", ".join(f"quantile_disc({f}, 0.5) AS {f}" for f in _F)
+    + " FROM known WHERE split = 'train' AND quality BETWEEN 0 AND 9)"
+)
+SCORE_INCOMPLETE_SAMPLES_SQL = (
+    "WITH RECURSIVE " + _MEDIANS_SQL + ", s AS (SELECT w.sample_id, "
+    + ", ".join(f"CASE WHEN {_GAP.format(f='w.' + f)} THEN w.{f} ELSE med.{f} END AS {f}" for f in _F)
+    + ", " + " + ".join(f"(NOT {_GAP.format(f='w.' + f)})::INTEGER" for f in _F) + " AS n_replaced"
+    + " FROM (SELECT DISTINCT ON (sample_id) * FROM wine_samples) w, med WHERE med.n > 0 AND NOT ("
+    + " AND ".join(_GAP.format(f="w." + f) for f in _F) + ")), "
+    + ",".join([_TERMS_SQL, _FAMILY_SQL, _LINEAR_SQL, _CLASS_SQL, _FOREST_SQL])
+    + """, allp AS (SELECT * FROM lin UNION ALL SELECT * FROM cls UNION ALL SELECT * FROM forest)
+SELECT p.model_id, p.sample_id, CAST(s.n_replaced AS INTEGER) AS n_replaced, p.prediction FROM allp p JOIN s USING (sample_id)
+"""
+)

@@ -80,6 +80,34 @@ def ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return _partition(spark, f"{releases.current(root)}/kind=quarantine", QUARANTINE_SCHEMA)
 
 
+def validation_leakage_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Per validation file, its rows whose 11 measurements also stand in the training files, which flatter every model.
+
+    ``n_same_quality`` counts those with the same grade there. All validation
+    rows are written as a table with a mark; ``clean_validation_rows`` reads those that are new to a model.
+    """
+    stored = workspace.run_path(spark, "graded-lines")
+    ingested(spark, base)[0].where("role IN ('train', 'validation')").write.partitionBy("role").parquet(stored)
+    rows = spark.read.schema(INGEST_SCHEMA).parquet(stored)
+    # Repeated training rows become one before they meet the validation rows.
+    known = rows.where("role = 'train'").groupBy(*FEATURES).agg(F.collect_set("quality").alias("grades"))
+    marked = rows.where("role = 'validation'").join(known, FEATURES, "left").select(
+        *[c for c in INGEST_COLUMNS if c != "role"],
+        F.coalesce(F.array_contains("grades", F.col("quality")), F.lit(False)).alias("same_quality"),
+        F.col("grades").isNotNull().alias("leaked"),
+    )
+    root = releases.replace_table(marked, output or workspace.table_path(spark, "validation_rows", base), "leaked")
+    return spark.read.schema("file_id long, same_quality boolean, leaked boolean").parquet(root).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("leaked").alias("n_leaked"), F.count_if("same_quality").alias("n_same_quality")
+    )
+
+
+def clean_validation_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The validation rows written by ``validation_leakage_job`` that no training file holds."""
+    rows = _partition(spark, f"{releases.current(root)}/leaked=false", INGEST_SCHEMA)
+    return rows.select(*[c for c in INGEST_COLUMNS if c != "role"])
+
+
 def csv_scan(spark: SparkSession, base: str) -> DataFrame:
     """Export data lines read with a fixed 12-column numeric schema; bad fields are null."""
     return ex.scan_fixed_schema(_lines(spark, base))
@@ -190,6 +218,14 @@ INGEST_SAMPLE_FILES_SQL = (
     + " USING (file_id) WHERE p.reason IS NULL"
 )
 
+VALIDATION_LEAKAGE_SQL = (
+    "WITH r AS (" + INGEST_SAMPLE_FILES_SQL + "), t AS (SELECT DISTINCT " + ", ".join(_NAMES) + ", quality FROM r WHERE role = 'train'),\n"
+    + "u AS (SELECT DISTINCT " + ", ".join(_NAMES) + ", true AS found FROM t)\n"
+    + "SELECT r.file_id, count(*) AS n, count(u.found) AS n_leaked, count(t.quality) AS n_same_quality FROM r LEFT JOIN u ON "
+    + " AND ".join(f"r.{n} = u.{n}" for n in _NAMES) + " LEFT JOIN t ON r.quality = t.quality AND " + " AND ".join(f"r.{n} = t.{n}" for n in _NAMES)
+    + " WHERE r.role = 'validation' GROUP BY ALL"
+)
+
 QUARANTINE_REPORT_SQL = "WITH " + _PARSED_SQL + "\nSELECT file_id, reason, count(*) AS n FROM p WHERE reason IS NOT NULL GROUP BY ALL"
 
 FILE_HEADER_CHECK_SQL = "WITH " + _PARSED_SQL + """,

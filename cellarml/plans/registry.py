@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from cellarml.plans import catalog, exports, jobs, lab, monitoring, streams, training, tuning
+from cellarml.plans import catalog, exports, jobs, lab, monitoring, refresh, streams, training, tuning
 
 JOBS = {
     "ingest_sample_files": exports.ingest_sample_files,
+    "forest_refresh_job": refresh.forest_refresh_job,
+    "forest_backtest_job": refresh.forest_backtest_job,
+    "forest_confidence_report": catalog.forest_confidence_report,
+    "model_pair_significance": catalog.model_pair_significance,
+    "score_incomplete_samples": catalog.score_incomplete_samples,
+    "validation_leakage_job": exports.validation_leakage_job,
     "csv_scan": exports.csv_scan,
     "export_file_drift": exports.export_file_drift,
     "forest_leaf_probabilities": catalog.forest_leaf_probabilities,

@@ -45,8 +45,16 @@ def _shared_default(spark: SparkSession) -> bool:
 
 def table_path(spark: SparkSession, name: str, source: str) -> str:
     """Location of the output table ``name`` made from the folder ``source``; rewriting it replaces its rows."""
-    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
-    return f"{shared_root(spark)}/tables/{name}-{tag}"
+    return f"{shared_root(spark)}/tables/{name}-{_tag(source)}"
+
+
+def service_path(spark: SparkSession, name: str, source: str) -> str:
+    """Where the model that is in service for the folder ``source`` is saved and loaded."""
+    return f"{shared_root(spark)}/service/{name}-{_tag(source)}"
+
+
+def _tag(source: str) -> str:
+    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
 
 
 def run_path(spark: SparkSession, name: str) -> str:
