@@ -87,25 +87,36 @@ def _crowded_links(prints: DataFrame, max_bits: int) -> DataFrame:
     own = F.when(F.col("fingerprint") == F.col("value"), F.col("fingerprint"))
     hub = F.min("fingerprint") if max_bits == 2 else F.max(own)
     hubs = near.groupBy("value").agg(hub.alias("hub"), F.count("*").alias("n")).where("n > 1 AND hub IS NOT NULL")
-    return near.join(hubs, "value").select(F.col("fingerprint").alias("a"), F.col("hub").alias("b")).where("a <> b")
+    return near.join(hubs.hint("merge"), "value").select(F.col("fingerprint").alias("a"), F.col("hub").alias("b")).where("a <> b")
 
 
-def similar_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links (a, b) that connect all distinct ``fingerprint`` values differing in at most ``max_bits`` (1 or 2) bits."""
-    if max_bits not in (1, 2):
-        raise ValueError("max_bits must be 1 or 2")
-    # Each fingerprint becomes 64 entries, so few, large partitions of this small table are spread first.
-    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+def _shared_segments(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(entry, fingerprint, n): the index entries that n > 1 fingerprints share.
+
+    Each fingerprint becomes 64 entries, which Spark's size estimates do not
+    foresee: it would send them all through the driver to join them. So these
+    joins are sorted ones, and few, large partitions are spread first, by a key
+    of their own, as one they are dealt by already would change nothing.
+    """
+    spread = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prints = prints.repartition(spread, F.xxhash64("fingerprint"))
     mask = F.element_at(F.array(*map(F.lit, _masks(max_bits))), F.col("bit") + 1)
     entries = prints.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(BITS - 1))).alias("bit")).select(
         "fingerprint", F.xxhash64("bit", F.col("fingerprint").bitwiseAND(mask)).alias("entry")
     )
     shared = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(entries.join(shared, "entry"), "shared-segments")
+    return entries.join(shared.hint("merge"), "entry")
+
+
+def similar_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links (a, b) that connect all distinct ``fingerprint`` values differing in at most ``max_bits`` (1 or 2) bits."""
+    if max_bits not in (1, 2):
+        raise ValueError("max_bits must be 1 or 2")
+    members = stored(_shared_segments(prints, max_bits), "shared-segments")
     few = members.where(F.col("n") <= PAIRED)
     left = few.select("entry", F.col("fingerprint").alias("a"))
     right = few.select("entry", F.col("fingerprint").alias("b"))
-    pairs = left.join(right, "entry").where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
+    pairs = left.join(right.hint("merge"), "entry").where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
     crowded = members.where(F.col("n") > PAIRED).select("fingerprint").distinct()
     return pairs.select("a", "b").union(_crowded_links(crowded, max_bits))
 

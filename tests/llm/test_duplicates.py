@@ -2,6 +2,7 @@ import random
 
 import pytest
 from helpers import documents, groups, simhash, without_repeats
+from pyspark.sql import functions as F
 
 from cellarml.llm import near_duplicates as nd
 from cellarml.llm.components import connected_components
@@ -41,6 +42,14 @@ def test_fingerprint_links_find_the_groups_of_all_pairs(spark, monkeypatch, max_
     assert groups(got, values) == groups(close, values)
 
 
+def test_index_entries_are_not_joined_through_the_driver(spark, tmp_path):
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{tmp_path}/prints")
+    prints = spark.read.parquet(f"{tmp_path}/prints")  # a small file, of which 64 times as many entries are made
+    for found in (nd._shared_segments(prints, 2), nd._crowded_links(prints, 2)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_of_odd_rows(spark):
     r = random.Random(3)
     base = [r.choice("sand lime clay moss fern reed") + str(r.randrange(50)) for _ in range(400)]
