@@ -28,10 +28,10 @@ from cellarml.sources.tables import read_table
 
 #: Documents per label that a classifier learns from; bounds what the driver holds.
 SAMPLE_PER_LABEL = 1000
-#: Findings per label that the secret model learns from, and the size of its dictionary, made from a tenth as many documents.
-SECRET_SAMPLE, DICTIONARY_WORDS = 20_000, 5_000
-#: Invented findings that it learns from as well.
-INVENTED = 6_000
+#: Size of the secret model's dictionary.
+DICTIONARY_WORDS = 5_000
+#: Invented findings that it learns from, half of them secrets, and their least weight as a part of that of the corpus's own.
+INVENTED, INVENTED_PART = 6_000, 0.15
 #: Least score of a document that counts as good.
 GOOD = 0.7
 
@@ -108,23 +108,25 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fit_secrets(docs: DataFrame) -> SecretModel:
-    """Secret model from invented findings and about SECRET_SAMPLE certain ones of each label, sought in all documents.
+    """Secret model from all certain findings in all documents, and invented ones.
 
     Known forms of keys and mixed values in places made for credentials are
     secrets; numbers, common identifiers and dictionary words elsewhere are not.
-    Other candidates are left out. Frequent words are the dictionary. An empty
-    corpus gives a model of invented findings alone.
+    Other candidates are left out. The most frequent words of all documents are
+    the dictionary. Invented findings weigh at least INVENTED_PART of the
+    corpus's own of the same label, so that a large corpus does not drown the
+    kinds that it lacks. An empty corpus gives a model of invented findings alone.
     """
-    part = SECRET_SAMPLE / 10 / max(1, docs.count())
-    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("findings")), 11) * F.lit(2.0**-53)
     counted = (
-        docs.where(place < part).select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word")).where(F.length("word") > 2)
+        docs.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word")).where(F.length("word") > 2)
         .groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)
     )
     known = frozenset(r["word"] for r in counted.collect())
-    certain = stored(certain_findings(docs, "source", known), "certain-findings")
-    learnt = labelled_sample(certain, "label", F.col("place"), SECRET_SAMPLE).select("features", "label")
-    invented = [(describe(*finding, known), label) for *finding, label in invented_findings(known, INVENTED)]
+    certain = stored(certain_findings(docs, "source", known).select("features", "label"), "certain-findings")
+    found = {r["label"]: r["count"] for r in certain.groupBy("label").count().collect()}
+    weight = {label: max(1.0, INVENTED_PART * found.get(label, 0) / (INVENTED / 2)) for label in (0.0, 1.0)}
+    invented = [(describe(*finding, known), label, weight[label]) for *finding, label in invented_findings(known, INVENTED)]
+    learnt = certain.withColumn("weight", F.lit(1.0))
     return train_secret_model(learnt.union(docs.sparkSession.createDataFrame(invented, learnt.schema)), known)
 
 

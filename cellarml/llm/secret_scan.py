@@ -200,26 +200,22 @@ def find_candidates(docs: DataFrame, path: str, doc_id: str = "doc_id", text: st
     return docs.select(F.col(doc_id), F.col(text).alias("text"), where).mapInArrow(scan, schema)
 
 
-def certain_findings(docs: DataFrame, path: str, known: frozenset[str], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(place, label, features) of the candidates whose nature a rule can tell; ``place`` is a hash of document and position."""
+def certain_findings(docs: DataFrame, path: str, known: frozenset[str], text: str = "text") -> DataFrame:
+    """(label, features) of the candidates whose nature a rule can tell."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, starts, labels, features = [], [], [], []
-            for row, start, _, value, before, after in candidates(batch.column("text")):
+            labels, features = [], []
+            for row, _, _, value, before, after in candidates(batch.column("text")):
                 label = certain_label(value, before, known)
                 if label is not None:
-                    rows.append(row)
-                    starts.append(start)
                     labels.append(label)
                     features.append(describe(value, before, after, batch.column("path")[row].as_py(), known))
-            columns = [batch.column("id").take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(labels, pa.float64()), pa.array(features, pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "label", "features"])
+            columns = [pa.array(labels, pa.float64()), pa.array(features, pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["label", "features"])
 
     where = F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path")
-    rows = docs.select(F.xxhash64(doc_id).alias("id"), F.col(text).alias("text"), where)
-    found = rows.mapInArrow(scan, "id long, start long, label double, features array<double>")
-    return found.select(F.xxhash64("id", "start").alias("place"), "label", "features")
+    return docs.select(F.col(text).alias("text"), where).mapInArrow(scan, "label double, features array<double>")
 
 
 class SecretModel:
@@ -239,13 +235,15 @@ class SecretModel:
 def train_secret_model(examples: DataFrame, known: frozenset[str] = frozenset(), trees: int = 40, depth: int = 9) -> SecretModel:
     """Fit the forest on (features, label), where label 1 is a secret; both labels weigh the same, however many rows they have.
 
+    Within a label, rows weigh as much as their ``weight`` says, if there is such a column.
     ``known`` is the dictionary that the features were made with. Without
     examples of each label every candidate counts as a secret, the safe side.
     """
-    counts = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
-    if len(counts) < 2:
+    own = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
+    totals = {r["label"]: r["total"] for r in examples.groupBy("label").agg(F.sum(own).alias("total")).collect()}
+    if len(totals) < 2:
         return SecretModel(None, known)
-    weight = F.when(F.col("label") == 1, 1 / counts[1.0]).otherwise(1 / counts[0.0]) * sum(counts.values())
+    weight = own * F.when(F.col("label") == 1, 1 / totals[1.0]).otherwise(1 / totals[0.0]) * sum(totals.values())
     rows = examples.select(array_to_vector("features").alias("features"), "label", weight.alias("weight"))
     fitted = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, weightCol="weight").fit(rows)
     path = run_path(examples.sparkSession, "secret-forest")
