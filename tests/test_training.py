@@ -123,6 +123,16 @@ def test_forest_rejects_labels_outside_classes(spark, scratch):
         tr.train_forest(spark, spark.createDataFrame(rows, COLS), f"{scratch}/fit")
 
 
+def test_forests_learn_in_no_more_tasks_than_rows_or_cores_call_for(spark, scratch, monkeypatch):
+    parts, fit, cores = [], tr.RandomForestClassifier.fit, spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(tr.RandomForestClassifier, "fit", lambda self, data: parts.append(data.rdd.getNumPartitions()) or fit(self, data))
+    rows = _data(spark)[1].repartition(4 * cores)
+    tr.train_forest(spark, rows, f"{scratch}/small", num_trees=2)
+    monkeypatch.setattr(tr, "FOREST_TASK_ROWS", math.ceil(300 / (2 * cores)))
+    tr.train_forest(spark, rows, f"{scratch}/large", num_trees=2)
+    assert parts[0] == cores and cores < parts[1] <= 2 * cores
+
+
 def test_forest_train_laws(spark, tables):
     out = jobs.forest_train(spark, tables).collect()
     assert out
