@@ -281,10 +281,12 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     held = F.count("*").over(Window.partitionBy("phrase"))
     shared = _phrases(texts).withColumn("n", held).where((F.col("n") > 1) | (F.size("ids") > 1))
-    marks = shared.select(F.explode("ids").alias("id"), "phrase").groupBy("id").agg(F.collect_set("phrase").alias("marks"))
+    # Each step is stored, so that the disks hold the shuffled rows of one step at a time.
+    marks = stored(shared.select(F.explode("ids").alias("id"), "phrase").groupBy("id").agg(F.collect_set("phrase").alias("marks")), "shared-phrases")
     stretches = stored(_stretches(texts.join(marks, "id")), "shared-stretches")
     distinct = stored(stretches.groupBy("phrase", "stretch").agg(F.min("id").alias("owner")), "distinct-stretches")
-    found = stretches.select("id", "slot", "start", "key").join(_first_matches(distinct), "key")
+    matches = stored(_first_matches(distinct), "first-matches")
+    found = stretches.select("id", "slot", "start", "key").join(matches, "key")
     every = F.expr("shiftleft(1L, CAST(strings AS INT)) - 1")
     found = found.withColumn("mask", F.when(F.col("id") > F.col("owner"), every).otherwise(F.col("mask")))
     spans = _spans(found.where("mask <> 0"))
