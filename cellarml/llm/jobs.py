@@ -17,7 +17,7 @@ from cellarml.llm.licenses import find_licenses, word_rarity
 from cellarml.llm.line_rules import apply_line_rules
 from cellarml.llm.mixing import mix_sources, repetition_rates, tempered_weights
 from cellarml.llm.near_duplicates import near_duplicate_groups
-from cellarml.llm.quality import QualityModel, quality_score, train_quality_model
+from cellarml.llm.quality import QualityModel, quality_score, train_on_documents
 from cellarml.llm.repeated_bytes import remove_repeated_bytes
 from cellarml.llm.repeated_passages import remove_repeated_passages
 from cellarml.llm.samples import labelled_sample
@@ -26,8 +26,8 @@ from cellarml.llm.secret_scan import SecretModel, certain_findings, describe, sc
 from cellarml.llm.vector_codes import codebook_digest, compress_vectors
 from cellarml.sources.tables import read_table
 
-#: Documents per label that a classifier learns from; bounds what the driver holds.
-SAMPLE_PER_LABEL = 1000
+#: Documents per language that the language model learns from; bounds what the driver holds.
+SAMPLE_PER_LANGUAGE = 500
 #: Size of the secret model's dictionary.
 DICTIONARY_WORDS = 5_000
 #: Invented findings that it learns from, half of them secrets, and their least weight as a part of that of the corpus's own.
@@ -49,12 +49,9 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """Quality model from a bounded sample of the labelled documents that are not held out; None if there are none."""
-    usable = labels.where(~is_held_out(F.col("doc_id"))).dropDuplicates(["doc_id"])
-    chosen = labelled_sample(usable, "quality", F.col("doc_id"), SAMPLE_PER_LABEL).select("doc_id", "quality", "weight")
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text")
-    found = rows.toPandas()
-    return train_quality_model(found["text"].tolist(), found["quality"].tolist(), found["weight"].tolist()) if len(found) else None
+    """Quality model from all labelled documents that are not held out; None if there are none."""
+    usable = labels.where(~is_held_out(F.col("doc_id"))).dropDuplicates(["doc_id"]).where("quality IS NOT NULL")
+    return train_on_documents(docs.where(~is_held_out(F.col("doc_id"))), usable, "quality")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
@@ -70,7 +67,7 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def fit_languages(spark: SparkSession, tables: str) -> LanguageModel | None:
     """Language model from a bounded sample of the documents with a language that are not held out; None if there are none."""
     known = read_table(spark, tables, "documents").where("text IS NOT NULL AND lang IS NOT NULL").where(~is_held_out(F.col("doc_id")))
-    rows = labelled_sample(known.select("doc_id", "text", "lang"), "lang", F.col("doc_id"), SAMPLE_PER_LABEL // 2).orderBy("doc_id")
+    rows = labelled_sample(known.select("doc_id", "text", "lang"), "lang", F.col("doc_id"), SAMPLE_PER_LANGUAGE).orderBy("doc_id")
     found = rows.select("text", "lang").toPandas()
     return train_language_model(found["text"].tolist(), found["lang"].tolist()) if len(found) else None
 

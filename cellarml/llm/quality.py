@@ -9,13 +9,18 @@ together on whole documents.
 
 from __future__ import annotations
 
+import math
 import sys
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarml.functions.shipping import ship_by_value
@@ -100,32 +105,21 @@ class QualityModel:
         return out
 
 
-def train_quality_model(
-    texts: list[str], labels: list[int], weights: list[float], codes: int = 16, gates: int = 8, steps: int = 400, rate: float = 0.02
-) -> QualityModel:
-    """Fit encoder, attention and score together by Adam on all passages of the labelled texts.
-
-    ``weights`` says how many documents each text stands for, so that scores
-    keep the labels' true shares. Needs at least one text.
-    """
-    if not texts:
-        raise ValueError("no labelled texts to learn quality from")
-    blocks, owners = [], []
-    for at, rows, data in text_blocks(pa.array(texts, pa.string())):
-        x, owner = encode_passages(data, rows)
-        blocks.append(x)
-        owners.append(owner + at)
-    x, owner, y = np.concatenate(blocks), np.concatenate(owners), np.array(labels, dtype=float)
-    share = np.array(weights, dtype=float) / sum(weights)
+def _untrained(mean: np.ndarray, scale: np.ndarray, codes: int = 16, gates: int = 8) -> QualityModel:
     random = np.random.default_rng(3)
     new = lambda *shape: random.normal(0, 1 / np.sqrt(shape[0]), shape)
-    w = {
+    weights = {
         "encode": new(FEATURES, codes), "encode_bias": np.zeros(codes), "signal": new(codes, gates), "gate": new(codes, gates),
         "attend": new(gates), "score": new(codes), "score_bias": np.zeros(1),
     }
-    model = QualityModel(x.mean(axis=0), x.std(axis=0) + 0.01, w)
+    return QualityModel(mean, scale, weights)
+
+
+def _train(model: QualityModel, blocks: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]], rate: float) -> None:
+    """Improve all layers together by Adam, one step for each block (passages, their documents, labels, shares of the documents)."""
+    w = model.weights
     slope, square = {k: 0 * v for k, v in w.items()}, {k: 0 * v for k, v in w.items()}
-    for step in range(1, steps + 1):
+    for step, (x, owner, y, share) in enumerate(blocks, 1):
         o = model.forward(x, owner)
         d_score = (o["score"] - y) * share
         d_bag = np.outer(d_score, w["score"])[owner]
@@ -146,9 +140,113 @@ def train_quality_model(
             slope[k] = 0.9 * slope[k] + 0.1 * g
             square[k] = 0.999 * square[k] + 0.001 * g**2
             w[k] -= rate * slope[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.999**step)) + 1e-8)
+
+
+def _encoded(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, passages, their rows from the first) of each block of texts."""
+    for at, rows, data in text_blocks(texts):
+        yield at, *encode_passages(data, rows)
+
+
+def train_quality_model(
+    texts: list[str], labels: list[int], weights: list[float], codes: int = 16, gates: int = 8, steps: int = 400, rate: float = 0.02
+) -> QualityModel:
+    """Fit encoder, attention and score together by Adam on all passages of the labelled texts.
+
+    ``weights`` says how many documents each text stands for, so that scores
+    keep the labels' true shares. Needs at least one text.
+    """
+    if not texts:
+        raise ValueError("no labelled texts to learn quality from")
+    blocks = list(_encoded(pa.array(texts, pa.string())))
+    x, owner = np.concatenate([x for _, x, _ in blocks]), np.concatenate([owner + at for at, _, owner in blocks])
+    share = np.array(weights, dtype=float) / sum(weights)
+    model = _untrained(x.mean(axis=0), x.std(axis=0) + 0.01, codes, gates)
+    _train(model, repeat((x, owner, np.array(labels, dtype=float), share), steps), rate)
     return model
 
 
+#: Documents of one step and of one task, rounds of training, and the fewest steps of a task in a round.
+STEP_DOCS, TASK_DOCS, ROUNDS, LEAST_STEPS = 512, 20_000, 8, 50
+
+
+def train_on_documents(docs: DataFrame, labels: DataFrame, label: str, doc_id: str = "doc_id", text: str = "text", rate: float = 0.02) -> QualityModel | None:
+    """Fit the model on every document that has a row in ``labels`` (doc_id and a label of 0 or 1); None if there are none.
+
+    In each round every task goes on from the same model with its own part of
+    the documents, and the next round starts from the mean of what they
+    found. The driver only sees that mean.
+    """
+    n = labels.count()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, x, owner in _encoded(batch.column(1)):
+                first = np.searchsorted(owner, np.arange(owner[-1] + 2))
+                bags = [x[a:b].tobytes() for a, b in zip(first, first[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(bags)), pa.array(bags, pa.binary())], names=[doc_id, "bag"])
+
+    id_type = docs.schema[doc_id].dataType.simpleString()
+    bags = docs.select(doc_id, text).mapInArrow(encode, f"`{doc_id}` {id_type}, bag binary").join(labels.select(doc_id, label), doc_id)
+    order = F.xxhash64(F.col(doc_id))
+    dealt = bags.repartition(max(1, math.ceil(n / TASK_DOCS)), doc_id).sortWithinPartitions(order, doc_id, "bag")
+    dealt = dealt.select("bag", F.col(label).cast("double").alias("label")).persist(StorageLevel.DISK_ONLY)
+    try:
+        moments = _mean_of(dealt, _moments)
+        if moments is None:
+            return None
+        mean, square = moments.reshape(2, FEATURES)
+        model = _untrained(mean, np.sqrt(np.maximum(0, square - mean**2)) + 0.01)
+        for k in range(ROUNDS):
+            found = _mean_of(dealt, partial(_round, model, rate * (1 - k / ROUNDS), k))
+            ends = np.cumsum([w.size for w in model.weights.values()])
+            model.weights = {name: part.reshape(w.shape) for (name, w), part in zip(model.weights.items(), np.split(found, ends[:-1]))}
+        return model
+    finally:
+        dealt.unpersist()
+
+
+def _mean_of(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, np.ndarray]]]) -> np.ndarray | None:
+    """The mean of the arrays that ``work`` finds in the tasks, by the number that comes with each; None without any."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for n, values in work(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([float(n)]), pa.array([values.tolist()], pa.list_(pa.float64()))], names=["n", "found"])
+
+    found = rows.mapInArrow(task, "n double, found array<double>").select("n", F.posexplode("found"))
+    mean = found.groupBy("pos").agg((F.sum(F.col("n") * F.col("col")) / F.sum("n")).alias("mean")).orderBy("pos").collect()
+    return np.array([r["mean"] for r in mean]) if mean else None
+
+
+def _passages(bags: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    parts = bags.to_pylist()
+    x = np.frombuffer(b"".join(parts), dtype=np.float32).reshape(-1, FEATURES)
+    return x, np.repeat(np.arange(len(parts)), [len(part) // (4 * FEATURES) for part in parts])
+
+
+def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        if batch.num_rows:
+            x = _passages(batch.column(0))[0].astype(float)
+            yield len(x), np.concatenate([x.mean(axis=0), (x**2).mean(axis=0)])
+
+
+def _round(model: QualityModel, rate: float, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """A task's documents and its weights after it went through all of them, more than once if they are few."""
+    blocks, n = [], 0
+    for batch in batches:
+        for at in range(0, batch.num_rows, STEP_DOCS):
+            part = batch.slice(at, STEP_DOCS)
+            y = part.column(1).to_numpy()
+            blocks.append((*_passages(part.column(0)), y, np.full(len(y), 1 / len(y))))
+            n += len(y)
+    if blocks:
+        mine = QualityModel(model.mean, model.scale, {name: w.copy() for name, w in model.weights.items()})
+        order = np.random.default_rng(k).permutation(len(blocks))
+        _train(mine, (blocks[order[step % len(blocks)]] for step in range(max(LEAST_STEPS, len(blocks)))), rate)
+        yield n, np.concatenate([w.ravel() for w in mine.weights.values()])
+
+
 def quality_score(model: QualityModel | None, text: Column) -> Column:
     """The likelihood, 0 to 1, that a document is good. Null and empty texts are scored as empty bags.
 

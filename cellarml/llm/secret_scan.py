@@ -232,26 +232,67 @@ class SecretModel:
         return votes[:, self.forest.classes == 1].sum(axis=1) / votes.sum(axis=1)
 
 
+#: Thresholds at which the forest may split a feature.
+THRESHOLDS = 31
+#: Part of all splits that a node of a tree chooses from.
+SPLITS_TRIED = 0.2
+
+
+def possible_splits(examples: DataFrame) -> list[tuple[int, float]]:
+    """(feature, threshold) of every split that a forest may use, by the values and weights of all (features, weight) rows.
+
+    Thresholds lie between values. Where there are too many values, each
+    threshold parts off an equal weight of what is left, so rare values have theirs too.
+    Values count to two decimals, which bounds how many there are.
+    """
+    value = F.round("col", 2).alias("value")
+    counted = examples.select("weight", F.posexplode("features")).groupBy("pos", value).agg(F.sum("weight").alias("weight"))
+    of_feature: dict[int, list[tuple[float, float]]] = {}
+    for r in counted.orderBy("pos", "value").collect():
+        of_feature.setdefault(r["pos"], []).append((r["value"], r["weight"]))
+    splits = []
+    for feature, values in of_feature.items():
+        rest, since, free = sum(weight for _, weight in values), 0.0, THRESHOLDS
+        for (value, weight), (following, _) in zip(values, values[1:]):
+            since += weight
+            if len(values) <= THRESHOLDS + 1 or free and since >= rest / (free + 1):
+                splits.append((feature, (value + following) / 2))
+                rest, since, free = rest - since, 0.0, free - 1
+    return splits
+
+
 def train_secret_model(examples: DataFrame, known: frozenset[str] = frozenset(), trees: int = 40, depth: int = 9) -> SecretModel:
     """Fit the forest on (features, label), where label 1 is a secret; both labels weigh the same, however many rows they have.
 
     Within a label, rows weigh as much as their ``weight`` says, if there is such a column.
     ``known`` is the dictionary that the features were made with. Without
-    examples of each label every candidate counts as a secret, the safe side.
+    examples of each label, or any difference between examples, every candidate counts as a secret, the safe side.
+
+    Spark's forest takes the thresholds of numbers from a sample of the rows, which
+    can miss rare values. So it gets the answers to ``possible_splits``, yes or no, which need no thresholds.
     """
     own = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
     totals = {r["label"]: r["total"] for r in examples.groupBy("label").agg(F.sum(own).alias("total")).collect()}
     if len(totals) < 2:
         return SecretModel(None, known)
     weight = own * F.when(F.col("label") == 1, 1 / totals[1.0]).otherwise(1 / totals[0.0]) * sum(totals.values())
-    rows = examples.select(array_to_vector("features").alias("features"), "label", weight.alias("weight"))
-    fitted = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, weightCol="weight").fit(rows)
+    rows = examples.select("features", "label", weight.alias("weight"))
+    splits = possible_splits(rows)
+    if not splits:
+        return SecretModel(None, known)
+    asked = F.array(*[F.struct(F.lit(feature).alias("feature"), F.lit(threshold).alias("threshold")) for feature, threshold in splits])
+    answers = F.transform(asked, lambda split: (F.get("features", split["feature"]) > split["threshold"]).cast("double"))
+    yes_or_no = {"ml_attr": {"attrs": {"binary": [{"idx": k} for k in range(len(splits))]}, "num_attrs": len(splits)}}
+    rows = rows.select(array_to_vector(answers).alias("features", metadata=yes_or_no), "label", "weight")
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, weightCol="weight", featureSubsetStrategy=str(SPLITS_TRIED))
     path = run_path(examples.sparkSession, "secret-forest")
-    fitted.write().save(path)
-    forest: dict[int, dict] = {}
+    forest.fit(rows).write().save(path)
+    nodes: dict[int, dict] = {}
     for r in node_table(examples.sparkSession.read.parquet(f"{path}/data")).collect():  # bounded by trees and depth
-        forest.setdefault(r["tree_id"], {})[r["node_id"]] = (r["feature"], r["threshold"], r["left_id"], r["right_id"], r["prediction"])
-    return SecretModel(NodeArrays(list(forest.values())), known)
+        feature, threshold = (None, None) if r["is_leaf"] else splits[r["feature"]]
+        below, above = (r["left_id"], r["right_id"]) if r["threshold"] == 0 else (r["right_id"], r["left_id"])  # the answer that goes left
+        nodes.setdefault(r["tree_id"], {})[r["node_id"]] = (feature, threshold, below, above, r["prediction"])
+    return SecretModel(NodeArrays(list(nodes.values())), known)
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, path: str, text: str = "text", least: float = 0.5, mask: str = "[secret]") -> DataFrame:
