@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import sys
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -45,38 +46,54 @@ KINDS = int(BYTE_KIND.max()) + 1
 FEATURES = KINDS + 4 + WORD_BUCKETS
 
 
-def encode_passages(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Features of every passage of a block of texts, and each passage's row; a text without words is one empty passage."""
+def count_passages(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts behind the features of every passage of a block of texts, and each passage's row; a text without words is one empty passage."""
     starts, ends, first = split_words(data, rows)
     per_row = np.diff(first)
     passages = np.maximum(1, -(-per_row // PASSAGE_WORDS))
     first_passage = np.cumsum(passages) - passages
     owner = np.repeat(np.arange(len(per_row)), passages)
-    x = np.zeros((len(owner), FEATURES), dtype=np.float32)
+    counts = np.zeros((len(owner), FEATURES), dtype=np.uint32)
     if not len(starts):
-        return x, owner
+        return counts, owner
     row_of_word = np.repeat(np.arange(len(per_row)), per_row)
     of_word = first_passage[row_of_word] + (np.arange(len(starts)) - first[row_of_word]) // PASSAGE_WORDS
     total = len(owner)
-    n = np.maximum(np.bincount(of_word, minlength=total), 1)
     # A word's bytes and the gap before it count for its passage.
     reach = np.diff(np.concatenate(([0], ends)))
     of_byte = np.repeat(of_word, reach)
-    kinds = np.bincount(of_byte * KINDS + BYTE_KIND[data[: len(of_byte)]], minlength=total * KINDS).reshape(total, KINDS)
-    x[:, :KINDS] = kinds / np.maximum(kinds.sum(axis=1, keepdims=True), 1)
+    kinds = np.bincount(of_byte * KINDS + BYTE_KIND[data[: len(of_byte)]], minlength=total * KINDS)
+    counts[:, :KINDS] = kinds.reshape(total, KINDS)
     h = word_hashes(data, starts, ends)
     again = np.zeros(len(h), dtype=bool)
     again[1:] = (h[1:] == h[:-1]) & (of_word[1:] == of_word[:-1])
-    x[:, KINDS] = np.bincount(of_word[again], minlength=total) / n
+    counts[:, KINDS] = np.bincount(of_word[again], minlength=total)
     order = np.lexsort((h, of_word))
     new = np.ones(len(h), dtype=bool)
     new[1:] = (h[order][1:] != h[order][:-1]) | (of_word[order][1:] != of_word[order][:-1])
-    x[:, KINDS + 1] = np.bincount(of_word[order][new], minlength=total) / n
-    x[:, KINDS + 2] = np.bincount(of_word, weights=ends - starts, minlength=total) / n / 10
-    x[:, KINDS + 3] = n / PASSAGE_WORDS
+    counts[:, KINDS + 1] = np.bincount(of_word[order][new], minlength=total)
+    counts[:, KINDS + 2] = np.bincount(of_word, weights=ends - starts, minlength=total)
+    counts[:, KINDS + 3] = np.maximum(np.bincount(of_word, minlength=total), 1)
     buckets = np.bincount(of_word * WORD_BUCKETS + (h >> np.uint64(59)).astype(np.int64), minlength=total * WORD_BUCKETS)
-    x[:, KINDS + 4 :] = buckets.reshape(total, WORD_BUCKETS) / n[:, None]
-    return x, owner
+    counts[:, KINDS + 4 :] = buckets.reshape(total, WORD_BUCKETS)
+    return counts, owner
+
+
+def passage_features(counts: np.ndarray) -> np.ndarray:
+    """The features of passages: their counts as shares of the passage's bytes or words."""
+    x = np.empty(counts.shape, dtype=np.float32)
+    n = np.maximum(counts[:, KINDS + 3 : KINDS + 4], 1)
+    x[:, :KINDS] = counts[:, :KINDS] / np.maximum(counts[:, :KINDS].sum(axis=1, keepdims=True), 1)
+    x[:, KINDS:] = counts[:, KINDS:] / n
+    x[:, KINDS + 2] = counts[:, KINDS + 2] / n[:, 0] / 10
+    x[:, KINDS + 3] = counts[:, KINDS + 3] / PASSAGE_WORDS
+    return x
+
+
+def encode_passages(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Features of every passage of a block of texts, and each passage's row."""
+    counts, owner = count_passages(data, rows)
+    return passage_features(counts), owner
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -170,24 +187,34 @@ def train_quality_model(
 STEP_DOCS, TASK_DOCS, ROUNDS, LEAST_STEPS = 512, 20_000, 8, 50
 
 
-def train_on_documents(docs: DataFrame, labels: DataFrame, label: str, doc_id: str = "doc_id", text: str = "text", rate: float = 0.02) -> QualityModel | None:
-    """Fit the model on every document that has a row in ``labels`` (doc_id and a label of 0 or 1); None if there are none.
+def packed_bags(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Each document's passages (``bag``), for ``_passages`` to read.
 
-    In each round every task goes on from the same model with its own part of
-    the documents, and the next round starts from the mean of what they
-    found. The driver only sees that mean.
+    They are kept as counts: small whole numbers, which take a fraction of the
+    features' room once compressed, when they are sorted to their labels.
     """
-    n = labels.count()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, x, owner in _encoded(batch.column(1)):
+            for at, rows, data in text_blocks(batch.column(1)):
+                counts, owner = count_passages(data, rows)
                 first = np.searchsorted(owner, np.arange(owner[-1] + 2))
-                bags = [x[a:b].tobytes() for a, b in zip(first, first[1:])]
+                bags = [zlib.compress(counts[a:b].tobytes(), 1) for a, b in zip(first, first[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(bags)), pa.array(bags, pa.binary())], names=[doc_id, "bag"])
 
     id_type = docs.schema[doc_id].dataType.simpleString()
-    bags = docs.select(doc_id, text).mapInArrow(encode, f"`{doc_id}` {id_type}, bag binary").join(labels.select(doc_id, label), doc_id)
+    return docs.select(doc_id, text).mapInArrow(encode, f"`{doc_id}` {id_type}, bag binary")
+
+
+def train_on_documents(docs: DataFrame, labels: DataFrame, label: str, doc_id: str = "doc_id", text: str = "text", rate: float = 0.02) -> QualityModel | None:
+    """Fit the model on every document that has a row in ``labels`` (doc_id and a label of 0 or 1); None if there are none.
+
+    In each round every task goes on from the same model with its own part of
+    the documents, and the next round starts from the mean of what they
+    found. The driver only sees that mean.
+    """
+    n = labels.count()
+    bags = packed_bags(docs, doc_id, text).join(labels.select(doc_id, label), doc_id)
     order = F.xxhash64(F.col(doc_id))
     dealt = bags.repartition(max(1, math.ceil(n / TASK_DOCS)), doc_id).sortWithinPartitions(order, doc_id, "bag")
     dealt = dealt.select("bag", F.col(label).cast("double").alias("label")).persist(StorageLevel.DISK_ONLY)
@@ -219,9 +246,9 @@ def _mean_of(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterato
 
 
 def _passages(bags: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    parts = bags.to_pylist()
-    x = np.frombuffer(b"".join(parts), dtype=np.float32).reshape(-1, FEATURES)
-    return x, np.repeat(np.arange(len(parts)), [len(part) // (4 * FEATURES) for part in parts])
+    parts = [zlib.decompress(bag) for bag in bags.to_pylist()]
+    counts = np.frombuffer(b"".join(parts), dtype=np.uint32).reshape(-1, FEATURES)
+    return passage_features(counts), np.repeat(np.arange(len(parts)), [len(part) // (4 * FEATURES) for part in parts])
 
 
 def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
