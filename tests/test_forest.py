@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cellarml.operators import forest_udf
 from cellarml.operators.catalog import build_model, score_models
 from cellarml.operators.forest_udf import NodeArrays
 from cellarml.operators.models import VotingForestModel
@@ -143,3 +144,11 @@ def test_soft_vote_can_differ_from_the_hard_vote(spark):
     hard = {r["sample_id"]: r["prediction"] for r in forest.transform(samples).collect()}
     assert hard[15] == 5.0 and got[15]["prediction"] == 6.0
     assert abs(got[15]["probability"][6] - (2 * 9 / 20 + 1) / 3) < 1e-12
+
+
+def test_rows_walk_the_trees_in_blocks(monkeypatch):
+    leaf = lambda grade: (None, None, None, None, grade)
+    arrays = NodeArrays([{0: (1, 0.5, 1, 2, None), 1: leaf(5.0), 2: (0, 2.0, 3, 4, None), 3: leaf(6.0), 4: leaf(7.0)}, {0: leaf(7.0)}, {0: (0, 2.0, 2, 1, None), 1: leaf(7.0), 2: leaf(6.0)}])
+    x = np.array([[1.0, 0.5], [2.0, 0.6], [3.0, 0.6], [np.nan, np.nan], [3.0, 0.1]])
+    monkeypatch.setattr(forest_udf, "BLOCK_ROWS", 2)
+    assert arrays.predict(x).tolist() == [5.0, 6.0, 7.0, 7.0, 7.0] and arrays.predict(x[:0]).tolist() == []
