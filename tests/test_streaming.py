@@ -172,3 +172,19 @@ def test_sample_stream_scores_each_sample_once(spark, tables, scratch):
     assert len(got) == scoring.predictions(spark, root).count()
     want = {r["sample_id"]: r["prediction"] for r in forest_predict(spark, tables).filter("model_id = 201").collect()}
     assert got == want
+
+
+def test_request_server_parses_each_export_line_before_it_drops_invalid_ones(spark, scratch):
+    from cellarml.plans.jobs import RequestServer
+
+    base = f"{scratch}/tables"
+    spark.createDataFrame(LINES, "file_id long, line_no int, line string").write.parquet(f"{base}/sample_lines.parquet")
+    spark.createDataFrame([], "model_id long, path string, family string").write.parquet(f"{base}/models.parquet")
+    for unused in ("model_terms", "forest_nodes"):
+        spark.createDataFrame([], "model_id long").write.parquet(f"{base}/{unused}.parquet")
+    server = RequestServer(spark, base, materialize_to=f"{scratch}/served")
+    parsed = ex.parsed_lines(spark.createDataFrame(LINES, "file_id long, line_no int, line string"))
+    stored = spark.read.parquet(f"{scratch}/served/rows")
+    assert stored.where("reason IS NOT NULL").count() == ex.quarantined(parsed).count() > 0
+    want = ex.valid_rows(parsed).select(*server.rows.columns)
+    assert sorted(map(tuple, server.rows.collect())) == sorted(map(tuple, want.collect()))
